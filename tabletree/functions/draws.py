@@ -43,15 +43,16 @@ def bernoulli(u: Column, p: float | Column) -> Column:
     return u < (p if isinstance(p, Column) else F.lit(float(p)))
 
 
-def poisson_thresholds(mean: float, tail: float = 1e-16) -> list[float]:
+def poisson_thresholds(mean: float) -> list[float]:
     """Cumulative Poisson(mean) probabilities P(X <= k) for k = 0, 1, ...
 
-    The list stops once the remaining tail is below ``tail``, so its length
-    grows like ``mean + 10 * sqrt(mean)``.  It is a parameter of the draw, not
-    of the data.
+    A draw ``u`` has a resolution of 2**-32, so the list stops once the
+    remaining tail is below that: its length grows like
+    ``mean + 7 * sqrt(mean)``.  It is a parameter of the draw, not of the data.
     """
     if mean <= 0:
         raise ValueError("the Poisson mean must be positive")
+    resolution = 2.0**-33
     log_p = -mean
     cdf = 0.0
     out: list[float] = []
@@ -59,7 +60,7 @@ def poisson_thresholds(mean: float, tail: float = 1e-16) -> list[float]:
     while True:
         cdf += math.exp(log_p)
         out.append(min(cdf, 1.0))
-        if 1.0 - cdf < tail or k > mean + 40 * math.sqrt(mean) + 40:
+        if k >= mean and 1.0 - cdf < resolution:
             break
         k += 1
         log_p += math.log(mean) - math.log(k)
@@ -67,9 +68,16 @@ def poisson_thresholds(mean: float, tail: float = 1e-16) -> list[float]:
 
 
 def poisson(u: Column, mean: float) -> Column:
-    """Poisson(mean) count by inverting the CDF at the uniform draw ``u``."""
-    thresholds = F.array(*[F.lit(t) for t in poisson_thresholds(mean)])
-    return F.size(F.filter(thresholds, lambda t: t <= u)).cast("int")
+    """Poisson(mean) count by inverting the CDF at the uniform draw ``u``.
+
+    The count is the number of cumulative probabilities at or below ``u``,
+    written as a flat sum of comparisons so it stays in generated code.
+    ``u`` should be a column reference (computed once per row).
+    """
+    total = F.lit(0)
+    for t in poisson_thresholds(mean):
+        total = total + (u >= F.lit(t)).cast("int")
+    return total.cast("int")
 
 
 def poisson_sql(u_sql: str, mean: float) -> str:

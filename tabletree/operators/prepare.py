@@ -79,19 +79,19 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*order_by).limit(int(n))
 
 
-def trip_attributes(trips: DataFrame, tip_threshold: float = 0.0) -> DataFrame:
+def trip_attributes(trips: DataFrame, tip_threshold: float = 0.0, extra: Sequence[str] = ()) -> DataFrame:
     """Trip key plus A1..A5 and class, with the tip amount binarized, before cleaning."""
-    renamed = rename_columns(trips, TRIP_SOURCE_COLUMNS, DECISION_COLUMNS, keep=(TRIP_KEY,))
+    renamed = rename_columns(trips, TRIP_SOURCE_COLUMNS, DECISION_COLUMNS, keep=(TRIP_KEY, *extra))
     return renamed.withColumn("A4", binarize(F.col("A4"), tip_threshold))
 
 
-def trip_decision_rows(trips: DataFrame, tip_threshold: float = 0.0) -> DataFrame:
+def trip_decision_rows(trips: DataFrame, tip_threshold: float = 0.0, extra: Sequence[str] = ()) -> DataFrame:
     """One complete decision row per trip id.
 
     Re-sent copies of a trip are identical, so incomplete rows are dropped
     first (a narrow filter) and only the survivors are de-duplicated, which
     is the one shuffle, keyed by trip id and combined map-side.
     """
-    rows = trip_attributes(trips, tip_threshold)
+    rows = trip_attributes(trips, tip_threshold, extra)
     rows = drop_incomplete(rows, DECISION_COLUMNS)
     return rows.dropDuplicates([TRIP_KEY])

@@ -48,8 +48,13 @@ def sample_with_replacement(df: DataFrame, key: str, fraction: float, seed: int,
     """Each key gets a Poisson(``fraction``) number of copies; keys with none are left out."""
     if fraction <= 0:
         raise ValueError("fraction must be positive")
-    counted = df.withColumn(copies, poisson(uniform(SAMPLE, seed, key), fraction))
-    return counted.where(F.col(copies) >= 1)
+    import math
+
+    drawn = df.withColumn("__u", uniform(SAMPLE, seed, key))
+    # At least one copy exactly when u >= P(X = 0); filtering on that single
+    # comparison keeps the threshold sum out of the pushed-down filter.
+    kept = drawn.where(F.col("__u") >= F.lit(math.exp(-fraction)))
+    return kept.withColumn(copies, poisson(F.col("__u"), fraction)).drop("__u")
 
 
 def class_histogram(df: DataFrame, label: str, weight: str | None = None) -> dict:

@@ -40,6 +40,12 @@ class Evaluation:
 
     @property
     def accuracy(self) -> float | None:
+        """n_correct / n_test; None when there are no test rows."""
+        return self.n_correct / self.n_test if self.n_test else None
+
+    @property
+    def accuracy_rounded(self) -> float | None:
+        """The accuracy rounded half away from zero to 5 places, as the run table keeps it."""
         return python_accuracy(self.n_correct, self.n_test)
 
 
@@ -136,7 +142,7 @@ def log_evaluation(
     path = store.save_model(evaluation.fitted, models_dir, run_id) if models_dir else None
     row = store.run_row(
         run_id,
-        evaluation.accuracy,
+        evaluation.accuracy_rounded,
         evaluation.fitted.params.depth,
         evaluation.fitted.params.criterion,
         seed,
