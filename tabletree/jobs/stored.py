@@ -40,14 +40,27 @@ def tree_node_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.check_trees(_saved_runs(spark, data_dir), _nodes(spark, data_dir), _labels(spark, data_dir))
 
 
-def default_run_id(spark: SparkSession, data_dir: str) -> str:
-    """The newest saved run whose stored tree is well formed."""
-    checked = tree_node_check(spark, data_dir).where(F.col("problem").isNull()).select("run_id")
-    candidates = newest_first(_saved_runs(spark, data_dir).join(checked, ["run_id"], "left_semi"))
-    first = candidates.select("run_id").limit(1).collect()
-    if not first:
-        raise stored.StoredModelError("the store holds no well-formed saved tree")
-    return first[0]["run_id"]
+def default_run_id(spark: SparkSession, data_dir: str, candidates: int = 8) -> str:
+    """The newest saved run whose stored tree is well formed.
+
+    Only the newest few saved runs that have nodes and labels are checked,
+    with the node and label tables filtered to those runs.
+    """
+    nodes, labels = _nodes(spark, data_dir), _labels(spark, data_dir)
+    saved = _saved_runs(spark, data_dir)
+    stored_runs = saved.join(nodes.select("run_id").distinct(), ["run_id"], "left_semi").join(
+        labels.select("run_id").distinct(), ["run_id"], "left_semi"
+    )
+    order = [r["run_id"] for r in newest_first(stored_runs).select("run_id").limit(candidates).collect()]
+    if not order:
+        raise stored.StoredModelError("the store holds no saved tree")
+    picked = F.col("run_id").isin(order)
+    checked = explain.check_trees(saved.where(picked), nodes.where(picked), labels.where(picked))
+    good = {r["run_id"] for r in checked.where(F.col("problem").isNull()).collect()}
+    for run_id in order:
+        if run_id in good:
+            return run_id
+    raise stored.StoredModelError("none of the newest saved trees is well formed")
 
 
 def _compiled(spark: SparkSession, data_dir: str, run_id: str | None) -> stored.CompiledTree:

@@ -52,15 +52,13 @@ def category_index_map(counts: DataFrame) -> DataFrame:
 def learn_labels(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, list[str]]:
     """Per column, its value texts in code order (what a StringIndexer would learn)."""
     counts = category_counts(df, columns, weight)
-    rows = (
-        counts.orderBy("column_name", F.col("n").desc(), F.col("label").asc())
-        .limit(MAX_CATEGORIES * len(columns) + 1)
-        .collect()
-    )
+    # One row per distinct value, capped before it reaches the driver; the
+    # code order is then a sort of that short list.
+    rows = counts.limit(MAX_CATEGORIES * len(columns) + 1).collect()
     if len(rows) > MAX_CATEGORIES * len(columns):
         raise ValueError("too many categories to index")
     labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in sorted(rows, key=lambda r: (r["column_name"], -r["n"], r["label"].encode("utf-8"))):
         labels[r["column_name"]].append(r["label"])
     return labels
 

@@ -64,28 +64,57 @@ def _distinct_input(df: DataFrame, name: str) -> Column:
 
 
 def profile_table(df: DataFrame) -> DataFrame:
-    """Rows, nulls, NaN and exact distinct non-null values (NaN as one value) per column."""
+    """Rows, nulls, NaN and exact distinct non-null values (NaN as one value) per column.
+
+    The plain counts and the distinct counts are two aggregates: distinct
+    counts expand every row once per column, and carrying the plain counts
+    through that expansion would multiply their cost too.  Each aggregate is
+    one row; both are turned into per-column rows and merged by column name.
+    """
     names = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    plain = [F.count(F.lit(1)).cast("bigint").alias("__rows")]
     for name in names:
-        aggs.append(F.count_if(F.col(name).isNull()).alias(f"{name}__n_null"))
-        if _floating(df, name):
-            aggs.append(F.count_if(F.isnan(F.col(name))).alias(f"{name}__n_nan"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"{name}__n_nan"))
-        aggs.append(F.count_distinct(_distinct_input(df, name)).alias(f"{name}__n_distinct"))
-    one = df.agg(*aggs).withColumn("__rows", F.col("__rows").cast("bigint"))
-    structs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("__rows").alias("n_rows"),
-            F.col(f"`{name}__n_null`").cast("bigint").alias("n_null"),
-            F.col(f"`{name}__n_nan`").cast("bigint").alias("n_nan"),
-            F.col(f"`{name}__n_distinct`").cast("bigint").alias("n_distinct"),
+        plain.append(F.count_if(F.col(name).isNull()).cast("bigint").alias(f"{name}__n_null"))
+        nan = F.count_if(F.isnan(F.col(name))) if _floating(df, name) else F.lit(0)
+        plain.append(nan.cast("bigint").alias(f"{name}__n_nan"))
+    counts = df.agg(*plain).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        F.col("__rows").alias("n_rows"),
+                        F.col(f"`{name}__n_null`").alias("n_null"),
+                        F.col(f"`{name}__n_nan`").alias("n_nan"),
+                        F.lit(None).cast("bigint").alias("n_distinct"),
+                    )
+                    for name in names
+                ]
+            )
         )
-        for name in names
-    ]
-    return one.select(F.inline(F.array(*structs)))
+    )
+    distinct = df.agg(*[F.count_distinct(_distinct_input(df, n)).cast("bigint").alias(f"{n}__n_distinct") for n in names])
+    distinct_rows = distinct.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        F.lit(None).cast("bigint").alias("n_rows"),
+                        F.lit(None).cast("bigint").alias("n_null"),
+                        F.lit(None).cast("bigint").alias("n_nan"),
+                        F.col(f"`{name}__n_distinct`").alias("n_distinct"),
+                    )
+                    for name in names
+                ]
+            )
+        )
+    )
+    return (
+        counts.unionByName(distinct_rows)
+        .groupBy("column_name")
+        .agg(*[F.max(c).alias(c) for c in ("n_rows", "n_null", "n_nan", "n_distinct")])
+    )
 
 
 def _sketch_input(df: DataFrame, name: str) -> Column:

@@ -42,6 +42,7 @@ from .encode import indexers, learn_labels
 DEFAULT_DEPTH = 5
 MAX_DEPTH = 30
 FEATURES_COL = "features"
+PATTERNS_PER_PARTITION = 200_000
 PREDICTED_LABEL = "predicted_label"
 
 
@@ -119,47 +120,52 @@ def fit_tree(
 
     ``count`` is the number of training rows in a pattern and decides the
     category codes; ``weight`` is the number of copies the fit sees (``count``
-    itself when not given, i.e. without rebalancing).
+    itself when not given, i.e. without rebalancing).  The pattern table is
+    read two or three times, so callers should pass a cached one.
     """
     features = tuple(features)
     weight = weight or count
-    patterns = patterns.persist()
+    if feature_labels is None or class_labels is None:
+        learned = learn_labels(patterns, [*features, label], weight=count)
+        feature_labels = feature_labels if feature_labels is not None else {c: learned[c] for c in features}
+        class_labels = class_labels if class_labels is not None else learned[label]
+    feature_labels = {c: list(feature_labels[c]) for c in features}
+    class_labels = list(class_labels)
+    if not class_labels:
+        raise ValueError("no training rows to fit a tree on")
+    check_bins(feature_labels, params.max_bins)
+
+    feature_indexers = indexers(feature_labels)
+    label_indexer = StringIndexerModel.from_labels(
+        class_labels, inputCol=label, outputCol="__label_index", handleInvalid="error"
+    )
+    assembler = VectorAssembler(inputCols=[f"{c}_index" for c in features], outputCol=FEATURES_COL)
+    fit_input = patterns.where(F.col(weight) > 0).select(*features, label, F.col(weight).cast("double").alias("__w"))
+    for stage in (*feature_indexers, label_indexer, assembler):
+        fit_input = stage.transform(fit_input)
+    # The input is read once per tree level; it is small, so it is built
+    # once, packed into few partitions and cached for the fit.
+    fit_input = fit_input.select(FEATURES_COL, "__label_index", "__w").persist()
+    n_patterns = fit_input.count()
+    prepared = fit_input.coalesce(max(1, n_patterns // PATTERNS_PER_PARTITION))
+    if n_patterns < params.max_bins:
+        prepared = _pieces(prepared, "__w", params.max_bins)
+    classifier = DecisionTreeClassifier(
+        featuresCol=FEATURES_COL,
+        labelCol="__label_index",
+        weightCol="__w",
+        maxDepth=params.depth,
+        maxBins=params.max_bins,
+        impurity=params.criterion,
+        seed=0,
+    )
     try:
-        if feature_labels is None:
-            feature_labels = learn_labels(patterns, features, weight=count)
-        if class_labels is None:
-            class_labels = learn_labels(patterns, [label], weight=count)[label]
-        feature_labels = {c: list(feature_labels[c]) for c in features}
-        class_labels = list(class_labels)
-        if not class_labels:
-            raise ValueError("no training rows to fit a tree on")
-        check_bins(feature_labels, params.max_bins)
-
-        feature_indexers = indexers(feature_labels)
-        label_indexer = StringIndexerModel.from_labels(
-            class_labels, inputCol=label, outputCol="__label_index", handleInvalid="error"
-        )
-        assembler = VectorAssembler(inputCols=[f"{c}_index" for c in features], outputCol=FEATURES_COL)
-        fit_input = patterns.where(F.col(weight) > 0).select(*features, label, F.col(weight).cast("double").alias("__w"))
-        if fit_input.count() < params.max_bins:
-            fit_input = _pieces(fit_input, "__w", params.max_bins)
-        for stage in (*feature_indexers, label_indexer, assembler):
-            fit_input = stage.transform(fit_input)
-        classifier = DecisionTreeClassifier(
-            featuresCol=FEATURES_COL,
-            labelCol="__label_index",
-            weightCol="__w",
-            maxDepth=params.depth,
-            maxBins=params.max_bins,
-            impurity=params.criterion,
-            seed=0,
-        )
-        tree = classifier.fit(fit_input)
-        decoder = IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL, labels=class_labels)
-        model = PipelineModel([*feature_indexers, assembler, tree, decoder])
-        return FittedTree(model, features, label, feature_labels, class_labels, params)
+        tree = classifier.fit(prepared)
     finally:
-        patterns.unpersist()
+        fit_input.unpersist()
+    decoder = IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL, labels=class_labels)
+    model = PipelineModel([*feature_indexers, assembler, tree, decoder])
+    return FittedTree(model, features, label, feature_labels, class_labels, params)
 
 
 def scored(fitted: FittedTree, df: DataFrame) -> DataFrame:
