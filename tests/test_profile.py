@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tabletree.operators import profile, splits
 
-from .fixtures import heart
+from .sample_tables import heart
 
 
 def test_null_profile_of_an_empty_table_is_zero(spark):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabletree.operators import sampling
 
-from .fixtures import class_sizes
+from .sample_tables import class_sizes
 
 
 def test_split_is_disjoint_complete_and_partition_independent(spark):

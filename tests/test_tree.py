@@ -7,7 +7,7 @@ from tabletree.operators import encode
 from tabletree.operators.tree import TreeParams, check_bins, evaluate_patterns, fit_tree, scored
 from tabletree.plans.training import DecisionTable, classify, compare_samplings
 
-from .fixtures import heart
+from .sample_tables import heart
 
 FEATURES = ("A1", "A2", "A3", "A4", "A5")
 
