@@ -11,7 +11,7 @@ from ..operators.sampling import SAMPLINGS
 from ..operators.tree import PREDICTED_LABEL, TreeParams, correct, evaluate_patterns, fit_tree, scored
 from ..operators.tree import accuracy as accuracy_expr
 from ..plans import store
-from ..plans.training import Evaluation, classify, compare_samplings, log_evaluation, part, split_rows
+from ..plans.training import Evaluation, classify, compare_samplings, log_evaluation, part, split_patterns, split_rows
 from ..session import new_run_id
 from ..sources.tables import RUNS_SCHEMA
 from .common import METRICS_SCHEMA, frame, trip_table, work
@@ -45,12 +45,18 @@ def classify_trips(
 
 
 def _split_fit(spark: SparkSession, data_dir: str, seed: int, params: TreeParams):
-    """Decision rows with their split, the test patterns, and a tree fitted on the training part."""
+    """The decision table and a tree fitted on its training part.
+
+    The pattern table is cached only for the fit; results built afterwards
+    are fresh plans over the source tables.
+    """
     table = trip_table(spark, data_dir)
-    rows = split_rows(table, seed).persist()
-    patterns = rows.groupBy("part", *table.features, table.label).agg(F.count(F.lit(1)).alias("n")).persist()
-    fitted = fit_tree(part(patterns, "train"), table.features, table.label, params)
-    return table, rows, patterns, fitted
+    patterns = split_patterns(table, seed).persist()
+    try:
+        fitted = fit_tree(part(patterns, "train"), table.features, table.label, params)
+    finally:
+        patterns.unpersist()
+    return table, fitted
 
 
 def _label_type(table) -> str:
@@ -59,8 +65,8 @@ def _label_type(table) -> str:
 
 def predict(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | None = 5, criterion: str = "gini") -> DataFrame:
     """Predicted company and its leaf share for every test trip of a freshly fitted tree."""
-    table, rows, _, fitted = _split_fit(spark, data_dir, seed, TreeParams(depth, criterion))
-    test = rows.where(F.col("part") == "test")
+    table, fitted = _split_fit(spark, data_dir, seed, TreeParams(depth, criterion))
+    test = split_rows(table, seed).where(F.col("part") == "test")
     out = scored(fitted, test)
     return out.select(
         TRIP_KEY,
@@ -70,8 +76,8 @@ def predict(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | Non
 
 
 def _test_metrics(spark: SparkSession, data_dir: str, seed: int, params: TreeParams):
-    table, _, patterns, fitted = _split_fit(spark, data_dir, seed, params)
-    return table, fitted, fitted.transform(part(patterns, "test"))
+    table, fitted = _split_fit(spark, data_dir, seed, params)
+    return table, fitted, fitted.transform(part(split_patterns(table, seed), "test"))
 
 
 def accuracy(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | None = 5, criterion: str = "gini") -> DataFrame:
@@ -96,8 +102,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str, seed: int = 42, depth:
 
 def weighted_tree_fit(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | None = 5, criterion: str = "gini") -> DataFrame:
     """Predictions per distinct test pattern of a tree fitted on weighted training patterns."""
-    table, _, patterns, fitted = _split_fit(spark, data_dir, seed, TreeParams(depth, criterion))
-    test = part(patterns, "test").groupBy(*table.features).agg(F.sum("n").cast("bigint").alias("n"))
+    table, fitted = _split_fit(spark, data_dir, seed, TreeParams(depth, criterion))
+    test = part(split_patterns(table, seed), "test").groupBy(*table.features).agg(F.sum("n").cast("bigint").alias("n"))
     out = fitted.transform(test)
     return out.select(*table.features, F.col(PREDICTED_LABEL).cast(_label_type(table)).alias("predicted"), "n")
 
@@ -114,7 +120,7 @@ def _node_table(spark: SparkSession, fitted, model_path: str, run_id: str) -> Da
 def _tree_fit(spark: SparkSession, data_dir: str, seed: int, depth: int | None, criterion: str, work_dir: str | None) -> DataFrame:
     params = TreeParams(depth, criterion)
     out = work(spark, f"tree_fit_{criterion}", work_dir)
-    _, _, _, fitted = _split_fit(spark, data_dir, seed, params)
+    _, fitted = _split_fit(spark, data_dir, seed, params)
     run_id = new_run_id()
     path = store.save_model(fitted, f"{out}/models", run_id)
     return _node_table(spark, fitted, path, run_id)
@@ -138,9 +144,9 @@ def model_save(spark: SparkSession, data_dir: str, seed: int = 42, depth: int |
     """
     params = TreeParams(depth, "gini")
     out = work(spark, "model_save", work_dir)
-    table, _, patterns, fitted = _split_fit(spark, data_dir, seed, params)
+    table, fitted = _split_fit(spark, data_dir, seed, params)
     evaluation = Evaluation(fitted, 0, 0, 0)
-    result = evaluate_patterns(fitted, part(patterns, "test")).collect()[0]
+    result = evaluate_patterns(fitted, part(split_patterns(table, seed), "test")).collect()[0]
     evaluation.n_test, evaluation.n_correct = int(result["n_test"]), int(result["n_correct"])
     row = log_evaluation(spark, evaluation, seed, "none", f"{out}/runs", f"{out}/models")
     reloaded = store.load_model(row["model_path"])

@@ -192,13 +192,13 @@ def sample_without_replacement(spark: SparkSession, data_dir: str, fraction: flo
 
 def oversample(spark: SparkSession, data_dir: str, seed: int = 42, mode: str = "even") -> DataFrame:
     """Copies per trip id so that every class reaches about the commonest class's size."""
-    rows = _decision_rows(spark, data_dir).persist()
+    rows = _decision_rows(spark, data_dir)
     return sampling.oversample(rows, TRIP_KEY, LABEL, seed, mode)
 
 
 def undersample(spark: SparkSession, data_dir: str, seed: int = 42, mode: str = "even") -> DataFrame:
     """Trip ids kept so that every class shrinks to about the rarest class's size."""
-    rows = _decision_rows(spark, data_dir).persist()
+    rows = _decision_rows(spark, data_dir)
     return sampling.undersample(rows, TRIP_KEY, LABEL, seed, mode).select(TRIP_KEY, LABEL)
 
 
@@ -208,7 +208,7 @@ def rebalance_training_set(
     """Split, then rebalance only the training part: (trip_id, class, copies) per kept row."""
     if sampling_name not in ("oversampling", "undersampling"):
         raise ValueError("sampling must be 'oversampling' or 'undersampling'")
-    train = split_rows(trip_table(spark, data_dir), seed).where(F.col("part") == "train").persist()
+    train = split_rows(trip_table(spark, data_dir), seed).where(F.col("part") == "train")
     counts = sampling.class_histogram(train, LABEL)
     copies = sampling.rebalance_copies(LABEL, TRIP_KEY, counts, seed, sampling_name, mode)
     out = train.select(TRIP_KEY, LABEL, copies.alias("copies"))
@@ -216,7 +216,7 @@ def rebalance_training_set(
 
 
 def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _decision_rows(spark, data_dir).persist()
+    rows = _decision_rows(spark, data_dir)
     return encode.index_categories(rows, DECISION_COLUMNS)
 
 
@@ -241,7 +241,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_unseen_keep(spark: SparkSession, data_dir: str, cut: str = "2026-03-22 00:00:00") -> DataFrame:
     """Codes learned before the cut time applied to later trips; unseen values get code k."""
     trips = read_trips(spark, data_dir)
-    rows = prepare.trip_decision_rows(trips, extra=("tpep_pickup_datetime",)).persist()
+    rows = prepare.trip_decision_rows(trips, extra=("tpep_pickup_datetime",))
     cut_ts = F.lit(dt.datetime.fromisoformat(cut)).cast("timestamp_ntz")
     earlier = rows.where(F.col("tpep_pickup_datetime") < cut_ts)
     later = rows.where(F.col("tpep_pickup_datetime") >= cut_ts)

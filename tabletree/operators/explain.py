@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 FEATURE_NAMES = ("A1", "A2", "A3", "A4", "A5")
 CLASS_NAME = "class"
 UNSEEN = "<unseen>"
@@ -76,8 +78,11 @@ def _jump(linked: DataFrame) -> DataFrame:
         .withColumn("broken", F.col("anc").isNotNull() & F.col("__known").isNull())
         .withColumn("anc", F.when(F.col("broken"), F.lit(None)).otherwise(F.col("anc")))
         .drop("__known")
-    ).persist()
-    previous = None
+    )
+    # Each round joins the table with itself; a checkpoint in the shared
+    # checkpoint folder cuts the lineage so later rounds do not replay earlier ones.
+    checkpoint_root(linked.sparkSession)
+    cur = cur.checkpoint(eager=True)
     for _ in range(MAX_JUMP_ROUNDS):
         if cur.where(F.col("anc").isNotNull()).isEmpty():
             break
@@ -95,11 +100,8 @@ def _jump(linked: DataFrame) -> DataFrame:
             F.when(F.col("anc").isNotNull(), F.col("anc2")).alias("anc"),
             (F.col("dist") + F.when(F.col("anc").isNotNull(), F.col("dist2")).otherwise(0)).alias("dist"),
             (F.col("broken") | F.coalesce(F.col("broken2"), F.lit(False))).alias("broken"),
-        ).persist()
-        nxt.count()
-        if previous is not None:
-            previous.unpersist()
-        previous, cur = cur, nxt
+        )
+        cur = nxt.checkpoint(eager=True)
     result = cur.select(
         "run_id",
         "id",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.impurity import check_criterion
 from ..functions.text import label_text
+from ..session import checkpoint_root
 
 # 2**(k-1) candidate masks per feature; beyond this many values the
 # exhaustive search is refused rather than approximated.
@@ -60,8 +61,10 @@ def best_first_splits(
             )
         )
     )
-    # The (feature, value, class) histogram is small; every later step reads it.
-    hist = pairs.groupBy("feature", "value", "cls").agg(F.count(F.lit(1)).cast("double").alias("n")).persist()
+    # The (feature, value, class) histogram is small and every later step reads
+    # it, so it is computed once and checkpointed in the shared folder.
+    checkpoint_root(df.sparkSession)
+    hist = pairs.groupBy("feature", "value", "cls").agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint(eager=True)
     values = hist.select("feature", "value").distinct()
     ranked = values.withColumn(
         "r", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int")

@@ -116,12 +116,11 @@ def compare_samplings(
         test = test.persist()
         counts = class_histogram(train_rows, table.label)
         weights = training_weights(table, train_rows, counts, seed, samplings, mode).persist()
-        out = {}
-        for s in samplings:
-            out[s] = fit_and_evaluate(weights, test, table, params, weight=f"w_{s}")
-        weights.unpersist()
-        test.unpersist()
-        return out
+        try:
+            return {s: fit_and_evaluate(weights, test, table, params, weight=f"w_{s}") for s in samplings}
+        finally:
+            weights.unpersist()
+            test.unpersist()
     finally:
         rows.unpersist()
 
