@@ -2,10 +2,11 @@
 
 The tree of one run is compiled into a single row: its nodes as an array
 indexed by node id, and per column a map from label text to category code.
-That row is the model; its size is bounded by the tree (checked before use),
-and it is broadcast to the rows, which are then routed by a higher-order
-``aggregate`` that walks from the root to a leaf.  No Python runs per row and
-the rows are never shuffled.
+That row is the model; its size is bounded by the tree (checked before use).
+It enters the scoring plan as one scalar subquery, evaluated once and shipped
+with the tasks, and each row is routed by a higher-order ``aggregate`` that
+walks from the root to a leaf.  No Python runs per row, no join is planned
+and the rows are never shuffled.
 
 Routing follows the stored layout: a value's code is the position of its text
 among the column's labels, an unknown value gets the column's label count, and
@@ -105,10 +106,10 @@ def compile_tree(
     return CompiledTree(run_id, row, n_nodes, steps, feature_names)
 
 
-def _codes(columns: Sequence[str], feature_names: Sequence[str]) -> Column:
+def _codes(model: Column, columns: Sequence[str], feature_names: Sequence[str]) -> Column:
     return F.array(
         *[
-            F.coalesce(F.try_element_at(F.col(f"codes_{name}"), label_text(F.col(column))), F.col(f"n_{name}"))
+            F.coalesce(F.try_element_at(model[f"codes_{name}"], label_text(F.col(column))), model[f"n_{name}"])
             for column, name in zip(columns, feature_names)
         ]
     )
@@ -135,6 +136,12 @@ def _walk(codes: Column, nodes: Column, steps: int, with_path: bool) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
 
 
+def model_column(tree: CompiledTree) -> Column:
+    """The compiled tree as one struct-valued scalar subquery."""
+    fields = [c for c in tree.row.columns if c != "run_id"]
+    return tree.row.select(F.struct(*fields).alias("model")).scalar()
+
+
 def route(
     rows: DataFrame,
     tree: CompiledTree,
@@ -145,13 +152,14 @@ def route(
 
     ``columns`` are the row columns holding the tree's features, in order.
     """
-    model = F.broadcast(tree.row)
-    joined = rows.withColumn("run_id", F.lit(tree.run_id)).join(model, ["run_id"])
-    walked = _walk(_codes(columns, tree.feature_names), F.col("nodes"), tree.steps, with_path)
-    out = joined.withColumn("__walk", walked)
-    leaf = F.get(F.col("nodes"), F.col("__walk.node"))
+    model = model_column(tree)
+    staged = rows.withColumn("__model", model)
+    m = F.col("__model")
+    walked = _walk(_codes(m, columns, tree.feature_names), m["nodes"], tree.steps, with_path)
+    out = staged.withColumn("__walk", walked)
+    leaf = F.get(m["nodes"], F.col("__walk.node"))
     out = out.withColumn("leaf_id", F.when(leaf["left"] < 0, F.col("__walk.node")).cast("int")).withColumn(
-        "predicted", F.when(leaf["left"] < 0, F.try_element_at(F.col("class_labels"), leaf["prediction"]))
+        "predicted", F.when(leaf["left"] < 0, F.try_element_at(m["class_labels"], leaf["prediction"]))
     )
     if with_path:
         out = out.withColumn("path", F.col("__walk.path"))

@@ -38,9 +38,9 @@ def test_no_python_in_row_paths(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_stored_tree_is_broadcast(spark, sf001):
+def test_stored_tree_enters_as_one_subquery_without_a_join(spark, sf001):
     plan = _plan(stored.model_load_score(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Subquery" in plan and "Join" not in plan.split("Subquery")[0]
 
 
 def test_attribute_names_are_broadcast(spark, sf001):

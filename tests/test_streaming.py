@@ -54,3 +54,15 @@ def test_run_log_stream_equals_batch_parse(spark, sf001, scratch):
     batch = runlog.parse_lines(lines).where("ok").select(*runlog.PARSED_COLUMNS)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert dt.datetime(2000, 1, 1) < streamed.agg(F.min("run_ts")).collect()[0][0]
+
+
+def test_streamed_scores_equal_batch_scores_of_valid_trips(spark, sf001, scratch):
+    from tabletree.jobs import stored as stored_jobs
+    from tabletree.operators import ingest
+
+    run_id = stored_jobs.default_run_id(spark, sf001)
+    tree = stored_jobs._compiled(spark, sf001, run_id)
+    streamed = trip_streams.stream_score_trips(spark, sf001, f"{scratch}/score", tree)
+    valid = ingest.one_per_trip(spark.read.parquet(f"{sf001}/trips.parquet")).where(ingest.invalid_reason("2026-03").isNull())
+    batch = stored_jobs.model_load_score(spark, sf001, run_id).join(valid.select("trip_id"), ["trip_id"], "left_semi")
+    assert sorted(streamed.collect()) == sorted(batch.select("trip_id", "leaf_id", "predicted").collect())
