@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..operators import encode, prepare, profile, sampling, splits
 from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY, TRIP_SOURCE_COLUMNS
-from ..operators.tree import bins_needed
 from ..plans.training import split_rows
 from ..sources.tables import read_trips
 from .common import trip_table, work
@@ -249,7 +248,3 @@ def encode_unseen_keep(spark: SparkSession, data_dir: str, cut: str = "2026-03-2
     coded = encode.index_categories(later, ATTRIBUTES, labels)
     return coded.select(TRIP_KEY, *[f"{c}_index" for c in ATTRIBUTES])
 
-
-def bins_required(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    labels = encode.learn_labels(_decision_rows(spark, data_dir), ATTRIBUTES)
-    return bins_needed(labels)

@@ -60,14 +60,6 @@ def first_accepted_per_id(
     return best.select(F.col(f"__b.{row_id}").alias(row_id))
 
 
-def too_long(widths: Mapping[str, int]) -> Column:
-    """True when some value has more characters than its declared width."""
-    out = F.lit(False)
-    for column, width in widths.items():
-        out = out | F.coalesce(F.char_length(F.col(column)) > F.lit(width), F.lit(False))
-    return out
-
-
 def rule_violations(cases: DataFrame, key: str = "id", widths: Mapping[str, int] = CASE_WIDTHS) -> DataFrame:
     """Violations per declared rule: null id, repeated id, and each column's width."""
     row_counts = cases.agg(

@@ -139,9 +139,3 @@ def undersample(df: DataFrame, key: str, label: str, seed: int, mode: str = "eve
     counts = counts if counts is not None else class_histogram(df, label)
     kept = rebalance_copies(label, key, counts, seed, "undersampling", mode)
     return df.where(kept == 1)
-
-
-def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """One output row per copy (for consumers that need physical rows)."""
-    return df.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("__copy")
-
