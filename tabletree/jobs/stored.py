@@ -160,3 +160,8 @@ def unseen_categories(spark: SparkSession, data_dir: str, run_id: str | None = N
 def tree_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored tree as a table of nodes with readable rules."""
     return explain.explain_trees(_nodes(spark, data_dir), _labels(spark, data_dir))
+
+
+def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf of every stored tree with its full rule from the root as text."""
+    return explain.leaf_rules(_nodes(spark, data_dir), _labels(spark, data_dir))

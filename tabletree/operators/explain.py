@@ -231,3 +231,94 @@ def check_trees(
         .when(~(ids_ok & F.col("nodes_ok")), F.lit("bad_structure"))
     )
     return out.select("run_id", n_nodes.alias("n_nodes"), problem.alias("problem"))
+
+
+def _edge_conditions(distinct: DataFrame, maps: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """(run_id, id, parent_id, cond): the test on the edge from a node's parent."""
+    feature = _feature_name(F.col("split.featureIndex"), feature_names)
+    feature_maps = maps.select(
+        "run_id", F.col("column_name").alias("feature"), F.col("by_position").alias("f_by_position"), F.col("n_labels").alias("f_n_labels")
+    )
+    internal = (
+        distinct.where(F.col("leftChild") >= 0)
+        .withColumn("feature", feature)
+        .join(feature_maps, ["run_id", "feature"], "left")
+        .withColumn("values", decode_codes(F.col("split.leftCategoriesOrThreshold"), F.col("f_by_position"), F.col("f_n_labels")))
+    )
+    sides = F.array(
+        F.struct(F.col("leftChild").alias("child"), F.lit("in").alias("op")),
+        F.struct(F.col("rightChild").alias("child"), F.lit("not in").alias("op")),
+    )
+    return internal.select(
+        "run_id",
+        F.col("id").alias("parent_id"),
+        F.inline(
+            F.transform(
+                sides,
+                lambda s: F.struct(
+                    s["child"].alias("id"),
+                    F.struct(F.col("feature").alias("feature"), s["op"].alias("op"), F.col("values").alias("values")).alias("cond"),
+                ),
+            )
+        ),
+    )
+
+
+def leaf_rules(
+    nodes: DataFrame,
+    labels: DataFrame,
+    feature_names: Sequence[str] = FEATURE_NAMES,
+    class_name: str = CLASS_NAME,
+) -> DataFrame:
+    """One row per stored leaf: the conjunction of tests from the root, as text.
+
+    Every node starts with the test on its own incoming edge and a pointer to
+    its parent; each round prepends the pointed-to node's tests and jumps the
+    pointer, so a leaf at depth 30 has its whole path after 5 rounds.
+    """
+    distinct = distinct_nodes(nodes)
+    maps = label_maps(labels)
+    edges = _edge_conditions(distinct, maps, feature_names).dropDuplicates(["run_id", "id"])
+    cond_type = "array<struct<feature:string,op:string,values:array<string>>>"
+    cur = distinct.select("run_id", "id").join(edges, ["run_id", "id"], "left").select(
+        "run_id",
+        "id",
+        F.col("parent_id").alias("anc"),
+        F.when(F.col("cond").isNotNull(), F.array(F.col("cond"))).otherwise(F.array().cast(cond_type)).alias("conds"),
+    )
+    checkpoint_root(nodes.sparkSession)
+    cur = cur.checkpoint(eager=True)
+    for _ in range(MAX_JUMP_ROUNDS):
+        if cur.where(F.col("anc").isNotNull()).isEmpty():
+            break
+        target = cur.select("run_id", F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("conds").alias("conds2"))
+        cur = (
+            cur.join(target, ["run_id", "anc"], "left")
+            .select(
+                "run_id",
+                "id",
+                F.when(F.col("anc").isNotNull(), F.col("anc2")).alias("anc"),
+                F.when(F.col("anc").isNotNull(), F.concat(F.coalesce(F.col("conds2"), F.array().cast(cond_type)), F.col("conds")))
+                .otherwise(F.col("conds"))
+                .alias("conds"),
+            )
+            .checkpoint(eager=True)
+        )
+    text = F.transform(
+        F.col("conds"),
+        lambda c: F.concat(c["feature"], F.lit(" "), c["op"], F.lit(" {"), F.array_join(c["values"], ", "), F.lit("}")),
+    )
+    class_maps = maps.where(F.col("column_name") == class_name).select("run_id", F.col("by_position").alias("c_by_position"))
+    leaves = distinct.where(F.col("leftChild") == -1).select("run_id", "id", "prediction", "rawCount")
+    return (
+        leaves.join(cur, ["run_id", "id"], "left")
+        .join(class_maps, ["run_id"], "left")
+        .select(
+            "run_id",
+            F.col("id").cast("int").alias("leaf_id"),
+            F.when(F.col("anc").isNull(), F.size("conds")).cast("int").alias("depth"),
+            F.when(F.col("anc").isNull(), F.array_join(text, " and ")).alias("rule"),
+            F.try_element_at(F.col("c_by_position"), F.col("prediction").cast("int")).alias("prediction"),
+            F.col("rawCount").cast("bigint").alias("n_rows"),
+        )
+    )

@@ -106,3 +106,27 @@ def test_deep_chain_depths(spark):
     rows.append(("c", 80, 1.0, 0.0, [0.0, 1.0], 1, -1.0, -1, -1, (-1, [], -1)))
     depths = {r.id: r.depth for r in explain.depths_from(_tree(spark, rows)).collect()}
     assert depths[80] == 40 and depths[79] == 40 and depths[0] == 0
+
+
+def test_leaf_rules_spell_out_the_path(spark):
+    nodes = _tree(spark, _good_nodes("t"))
+    out = {r.leaf_id: r for r in explain.leaf_rules(nodes, _labels(spark, "t")).collect()}
+    assert out[1].rule == "A1 in {v0}" and out[2].rule == "A1 not in {v0}"
+    assert out[1].depth == 1 and out[1].prediction == "c0" and out[2].n_rows == 4
+
+
+def test_leaf_rules_agree_with_routing(spark, sf001):
+    run_id = stored_jobs.default_run_id(spark, sf001)
+    rules = {r.leaf_id: r.rule for r in stored_jobs.leaf_rules(spark, sf001).where(F.col("run_id") == run_id).collect()}
+    rows = stored_jobs.trip_table(spark, sf001).rows
+    scored = stored_jobs.model_load_score(spark, sf001, run_id).join(rows, ["trip_id"]).limit(300).collect()
+    labels = {(r.column_name, r.position): r.label for r in spark.read.parquet(f"{sf001}/index_labels.parquet").where(F.col("run_id") == run_id).collect()}
+    known = {c: {lab for (cc, _), lab in labels.items() if cc == c} for c in ("A1", "A2", "A3", "A4", "A5")}
+    for r in scored:
+        text = {"A1": repr(r.A1), "A2": repr(r.A2), "A3": str(r.A3), "A4": str(r.A4), "A5": repr(r.A5)}
+        for clause in rules[r.leaf_id].split(" and "):
+            feature, rest = clause.split(" ", 1)
+            op, values = rest.rsplit(" {", 1)
+            allowed = set(values.rstrip("}").split(", ")) if values != "}" else set()
+            value = text[feature] if text[feature] in known[feature] else "<unseen>"
+            assert (value in allowed) == (op == "in")
