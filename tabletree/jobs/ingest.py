@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +38,17 @@ def ingest_trip_files(
     """Read raw trip files with the declared schema, drop copies, quarantine invalid rows.
 
     Files whose column types differ from the declared schema are rejected
-    whole before any row is read.  Valid trips are written partitioned by
-    pickup date, invalid ones to quarantine with their reason.  Both writes
-    replace only what this run produces (dynamic partition overwrite), so a
-    rerun or a restart gives the same table.  Returns the clean table.
+    whole before any row is read.  Each run writes a new version folder
+    (``<work>/ingest-<id>``) holding the clean table partitioned by pickup
+    date and the quarantine with reasons; nothing earlier is touched, and a
+    rerun or a restart produces an equal table with one row per trip id.
+    Returns the clean table of this run.
     """
-    out = work(spark, "ingest_trip_files", work_dir)
+    out = f"{work(spark, 'ingest_trip_files', work_dir)}/ingest-{uuid.uuid4().hex[:12]}"
     source = source or table_path(data_dir, "trips")
     good, bad = ingest.check_files(spark, source)
     if bad:
-        spark.createDataFrame([(f,) for f in bad], "file string").write.mode("overwrite").parquet(f"{out}/rejected_files")
+        spark.createDataFrame([(f,) for f in bad], "file string").write.parquet(f"{out}/rejected_files")
     if not good:
         raise ValueError(f"no trip file under {source} has the declared schema")
     trips = spark.read.schema(TRIPS_SCHEMA).parquet(*good)
@@ -54,11 +57,6 @@ def ingest_trip_files(
     tagged = tagged.withColumn("pickup_date", F.to_date(F.col(ingest.PICKUP)))
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clean.sortWithinPartitions("pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(f"{out}/clean")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    clean.sortWithinPartitions("pickup_date").write.partitionBy("pickup_date").parquet(f"{out}/clean")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean").select(*TRIP_COLUMNS, "pickup_date")

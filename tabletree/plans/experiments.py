@@ -149,14 +149,18 @@ def seed_repeats(
         .persist()
     )
 
+    sizes = {
+        r["seed"]: int(r["n"] or 0)
+        for r in patterns.where(F.col("train")).groupBy("seed").agg(F.sum("n").alias("n")).collect()
+    }
+
     def one(s: int) -> Evaluation:
         mine = patterns.where(F.col("seed") == s)
         train = mine.where(F.col("train")).drop("seed", "train")
         test = mine.where(~F.col("train")).drop("seed", "train")
         fitted = fit_tree(train, table.features, table.label, params)
         r = evaluate_patterns(fitted, test).collect()[0]
-        n_train = int(train.agg(F.sum("n")).collect()[0][0] or 0)
-        return Evaluation(fitted, n_train, int(r["n_test"]), int(r["n_correct"]))
+        return Evaluation(fitted, sizes.get(s, 0), int(r["n_test"]), int(r["n_correct"]))
 
     try:
         results = run_parallel([lambda s=s: one(s) for s in seeds], parallelism)

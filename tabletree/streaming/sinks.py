@@ -1,10 +1,10 @@
 """Exactly-once file output from ``foreachBatch``.
 
-Each micro-batch writes its rows to ``<table>/batch=<epoch>`` with overwrite.
-A batch that is replayed after a failure has the same epoch id and, because
-the streaming state is versioned per epoch, the same rows, so it replaces its
-own folder instead of adding a second copy.  Readers read ``<table>`` and drop
-the ``batch`` column.
+Each micro-batch writes its rows to ``<table>/batch=<epoch>``.  A batch that
+is replayed after a failure has the same epoch id; when its folder already
+holds a committed write (a ``_SUCCESS`` marker) the replay writes nothing, so
+no batch is stored twice and nothing is ever deleted.  Readers read
+``<table>`` and drop the ``batch`` column.
 """
 
 from __future__ import annotations
@@ -12,11 +12,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={int(epoch_id)}")
+    path = f"{table.rstrip('/')}/batch={int(epoch_id)}"
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
 
 
 def batch_writer(outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -41,6 +51,13 @@ def read_output(spark: SparkSession, table: str, schema: str | None = None) -> D
     return df.drop("batch") if "batch" in df.columns else df
 
 
+def latest_epoch(spark: SparkSession, table: str) -> DataFrame:
+    """The output of the newest committed epoch of a complete-mode stream."""
+    df = spark.read.parquet(table)
+    newest = df.agg(F.max("batch")).collect()[0][0]
+    return df.where(F.col("batch") == newest).drop("batch")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, prepare, stored
 from ..sources.tables import TRIPS_SCHEMA
-from .sinks import batch_writer, read_output, run_to_end, stream_path
+from .sinks import batch_writer, latest_epoch, read_output, run_to_end, stream_path, write_epoch
 
 CLEAN_COLUMNS = ("trip_id", "VendorID", "tpep_pickup_datetime", "PULocationID", "payment_type", "total_amount")
 
@@ -51,7 +51,7 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, out: str, month: str
 
 
 def class_count_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1, available_now: bool = True):
-    """Start the hourly counts stream; each batch rewrites the (small) complete result."""
+    """Start the hourly counts stream; each batch writes the (small) complete result of its epoch."""
     counts = (
         ingest.one_per_trip(trip_stream(spark, source, files_per_batch))
         .groupBy(F.window(F.col(ingest.PICKUP), "1 hour").start.alias("hour_start"), "VendorID")
@@ -59,7 +59,7 @@ def class_count_stream(spark: SparkSession, source: str, out: str, files_per_bat
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+        write_epoch(batch, f"{out}/counts", epoch_id)
 
     builder = (
         counts.writeStream.outputMode("complete")
@@ -73,7 +73,7 @@ def class_count_stream(spark: SparkSession, source: str, out: str, files_per_bat
 def stream_class_counts(spark: SparkSession, data_dir: str, out: str, source: str | None = None) -> DataFrame:
     """Hourly trips per company as the stream is read; copies count once."""
     run_to_end(class_count_stream(spark, source or stream_path(data_dir, "trips"), out))
-    return spark.read.parquet(f"{out}/counts")
+    return latest_epoch(spark, f"{out}/counts")
 
 
 def score_stream(

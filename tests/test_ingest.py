@@ -51,7 +51,10 @@ def test_ingest_rejects_a_mismatched_file_and_reruns_the_same(spark, tmp_path, s
     first = ingest_jobs.ingest_trip_files(spark, str(tmp_path), source=str(source), work_dir=scratch).collect()
     again = ingest_jobs.ingest_trip_files(spark, str(tmp_path), source=str(source), work_dir=scratch).collect()
     assert sorted(r.trip_id for r in first) == [1, 5] == sorted(r.trip_id for r in again)
-    assert spark.read.parquet(f"{scratch}/rejected_files").count() == 1
+    import glob
+
+    rejected = glob.glob(f"{scratch}/ingest-*/rejected_files")
+    assert len(rejected) == 2 and all(spark.read.parquet(p).count() == 1 for p in rejected)
     assert {r.pickup_date for r in first} == {dt.date(2026, 3, 5)}
 
 
