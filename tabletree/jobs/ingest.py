@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +55,13 @@ def ingest_trip_files(
     trips = spark.read.schema(TRIPS_SCHEMA).parquet(*good)
     distinct = ingest.one_per_trip(trips)
     tagged = distinct.withColumn("reason", ingest.invalid_reason(month))
-    tagged = tagged.withColumn("pickup_date", F.to_date(F.col(ingest.PICKUP)))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    clean.sortWithinPartitions("pickup_date").write.partitionBy("pickup_date").parquet(f"{out}/clean")
-    quarantine.write.parquet(f"{out}/quarantine")
+    # Both outputs come from one de-duplicating shuffle: the tagged rows are
+    # kept (spilling to disk as needed) for the two writes, then released.
+    tagged = tagged.withColumn("pickup_date", F.to_date(F.col(ingest.PICKUP))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = tagged.where(F.col("reason").isNull()).drop("reason")
+        clean.sortWithinPartitions("pickup_date").write.partitionBy("pickup_date").parquet(f"{out}/clean")
+        tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(f"{out}/clean").select(*TRIP_COLUMNS, "pickup_date")
