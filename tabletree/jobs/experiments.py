@@ -128,3 +128,21 @@ def seed_stability(
         runs.append(store.run_row(new_run_id(), e.accuracy_rounded, params.depth, params.criterion, s, "none", None))
     store.append_runs(spark, f"{out}/runs", runs)
     return frame(spark, rows, "seed bigint, n_train bigint, n_test bigint, n_correct bigint, accuracy double")
+
+
+def compare_sampling_extremes(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    depth: int | None = 5,
+    criterion: str = "gini",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The sampling comparison with extreme-class rebalancing.
+
+    Oversampling adds about as many copies of the rarest training class as the
+    commonest class has rows, and undersampling keeps only the rarest class and
+    a sample of the commonest; other classes are left alone (oversampling) or
+    dropped (undersampling).
+    """
+    return compare_sampling(spark, data_dir, seed, depth, criterion, "extremes", work_dir)

@@ -85,3 +85,11 @@ def test_predictions_are_leaf_shares(spark, sf001):
 def test_grid_with_too_few_bins_names_the_feature(spark, sf001, scratch):
     with pytest.raises(ValueError, match="'A1'"):
         experiments.cv_grid_search(spark, sf001, depths=(2,), bins=(5,), work_dir=scratch)
+
+
+def test_extreme_rebalancing_comparison(spark, sf001, scratch):
+    rows = {r.sampling: r for r in experiments.compare_sampling_extremes(spark, sf001, work_dir=scratch).collect()}
+    plain = {r.sampling: r for r in experiments.compare_sampling(spark, sf001, work_dir=f"{scratch}/even").collect()}
+    assert rows["none"] == plain["none"]
+    assert rows["oversampling"].n_train > rows["none"].n_train > rows["undersampling"].n_train
+    assert len({r.n_test for r in rows.values()}) == 1
