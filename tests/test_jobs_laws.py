@@ -93,3 +93,33 @@ def test_extreme_rebalancing_comparison(spark, sf001, scratch):
     assert rows["none"] == plain["none"]
     assert rows["oversampling"].n_train > rows["none"].n_train > rows["undersampling"].n_train
     assert len({r.n_test for r in rows.values()}) == 1
+
+
+def test_classification_does_not_depend_on_partitioning(spark, sf001):
+    from tabletree.operators.tree import TreeParams
+    from tabletree.plans.training import DecisionTable, classify as classify_table
+
+    table = classify.trip_table(spark, sf001)
+    spread = DecisionTable(table.rows.repartition(13), table.key, table.features, table.label)
+    a, b = classify_table(table, 9, TreeParams(4)), classify_table(spread, 9, TreeParams(4))
+    assert (a.n_train, a.n_test, a.n_correct) == (b.n_train, b.n_test, b.n_correct)
+
+
+def test_sketch_profile_is_close_to_exact(spark, sf01):
+    exact = {r.column_name: r.n_distinct for r in trips.profile_table(spark, sf01).collect()}
+    approx = {r.column_name: r.approx_distinct for r in trips.approx_distinct_profile(spark, sf01).collect()}
+    for column, n in exact.items():
+        if n < 100:
+            assert approx[column] == n
+        else:
+            assert abs(approx[column] - n) <= 0.05 * n
+
+
+def test_sampled_class_shares_are_within_bounds(spark, sf01):
+    f = 0.05
+    shares = {r["class"]: r.share for r in trips.approx_class_share(spark, sf01, fraction=f).collect()}
+    counts = {r["class"]: r.n for r in trips.class_counts(spark, sf01).collect()}
+    total = sum(counts.values())
+    for c, share in shares.items():
+        p = counts[c] / total
+        assert abs(share - p) <= 4 * math.sqrt(p * (1 - p) / (f * total)) + 1 / (f * total)
