@@ -117,7 +117,10 @@ def compare_samplings(
         counts = class_histogram(train_rows, table.label)
         weights = training_weights(table, train_rows, counts, seed, samplings, mode).persist()
         try:
-            return {s: fit_and_evaluate(weights, test, table, params, weight=f"w_{s}") for s in samplings}
+            from .experiments import run_parallel
+
+            results = run_parallel([lambda s=s: fit_and_evaluate(weights, test, table, params, weight=f"w_{s}") for s in samplings])
+            return dict(zip(samplings, results))
         finally:
             weights.unpersist()
             test.unpersist()
