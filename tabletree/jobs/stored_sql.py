@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from .trips_sql import DECISION_ROWS
+
 _NODES = "(SELECT DISTINCT ON (run_id, id) * FROM tree_nodes)"
 _FEATURE = "CASE WHEN n.split.featureIndex BETWEEN 0 AND 4 THEN 'A' || CAST(n.split.featureIndex + 1 AS VARCHAR) END"
 
@@ -66,3 +68,93 @@ SELECT s.run_id, CAST(coalesce(per.n_nodes, 0) AS BIGINT) AS n_nodes,
             WHEN NOT (per.mn = 0 AND per.mx = per.n_nodes - 1 AND per.ok) THEN 'bad_structure' END AS problem
 FROM saved s LEFT JOIN per ON per.run_id = s.run_id LEFT JOIN has ON has.run_id = s.run_id
 """
+
+# The run the scoring queries use when none is given: the newest saved run
+# (by run time, then run id) whose stored tree passes the store check.
+DEFAULT_RUN = f"""
+SELECT r.run_id FROM (SELECT DISTINCT run_id, run_ts FROM runs WHERE model_path IS NOT NULL) r
+JOIN ({TREE_NODE_CHECK}) c ON c.run_id = r.run_id
+WHERE c.problem IS NULL
+ORDER BY r.run_ts DESC, r.run_id ASC LIMIT 1
+"""
+
+
+def _routed(decision_rows: str) -> str:
+    """Every decision row walked from the root to a leaf of the default run's tree."""
+    return f"""
+WITH RECURSIVE
+pick AS ({DEFAULT_RUN}),
+n AS (SELECT DISTINCT ON (id) * FROM tree_nodes WHERE run_id = (SELECT run_id FROM pick)),
+lab AS (SELECT DISTINCT ON (column_name, position) column_name, position, label
+        FROM index_labels WHERE run_id = (SELECT run_id FROM pick)),
+code AS (SELECT column_name, label, min(position) AS position FROM lab GROUP BY column_name, label),
+k AS (SELECT column_name, count(*) AS k FROM lab GROUP BY column_name),
+d AS ({decision_rows}),
+vals AS (SELECT trip_id, CAST(class AS VARCHAR) AS actual,
+                [CAST(A1 AS VARCHAR), CAST(A2 AS VARCHAR), CAST(A3 AS VARCHAR), CAST(A4 AS VARCHAR), CAST(A5 AS VARCHAR)] AS v
+         FROM d),
+per_feature AS (SELECT trip_id, actual, v, unnest(range(5)) AS i FROM vals),
+codes AS (
+  SELECT p.trip_id, p.actual,
+         list(coalesce(c.position, kk.k, 0) ORDER BY p.i) AS codes
+  FROM per_feature p
+  LEFT JOIN code c ON c.column_name = 'A' || CAST(p.i + 1 AS VARCHAR) AND c.label = p.v[p.i + 1]
+  LEFT JOIN k kk ON kk.column_name = 'A' || CAST(p.i + 1 AS VARCHAR)
+  GROUP BY p.trip_id, p.actual),
+walk(trip_id, node, path) AS (
+  SELECT trip_id, 0, [0] FROM codes
+  UNION ALL
+  SELECT w.trip_id, s.nxt, list_append(w.path, s.nxt)
+  FROM walk w
+  JOIN (SELECT w2.trip_id, w2.node,
+               CASE WHEN list_contains(n.split.leftCategoriesOrThreshold, CAST(c.codes[n.split.featureIndex + 1] AS DOUBLE))
+                    THEN n.leftChild ELSE n.rightChild END AS nxt
+        FROM walk w2 JOIN n ON n.id = w2.node JOIN codes c ON c.trip_id = w2.trip_id
+        WHERE n.leftChild <> -1) s ON s.trip_id = w.trip_id AND s.node = w.node),
+leaf AS (SELECT w.trip_id, w.node AS leaf_id, w.path FROM walk w JOIN n ON n.id = w.node WHERE n.leftChild = -1)
+SELECT leaf.trip_id, CAST(leaf.leaf_id AS INTEGER) AS leaf_id, CAST(leaf.path AS INTEGER[]) AS path,
+       cl.label AS predicted, codes.actual
+FROM leaf JOIN n ON n.id = leaf.leaf_id JOIN codes ON codes.trip_id = leaf.trip_id
+LEFT JOIN lab cl ON cl.column_name = 'class' AND cl.position = CAST(n.prediction AS INTEGER)
+"""
+
+
+ROUTED = _routed(DECISION_ROWS)
+
+MODEL_LOAD_SCORE = f"SELECT trip_id, leaf_id, predicted, actual FROM ({ROUTED}) r"
+
+PREDICTION_PATH = f"SELECT trip_id, path, predicted FROM ({ROUTED}) r"
+
+LEAF_PROFILE = f"""
+SELECT leaf_id, actual, predicted, CAST(count(*) AS BIGINT) AS n_rows FROM ({ROUTED}) r GROUP BY leaf_id, actual, predicted
+"""
+
+STORED_MODEL_ACCURACY = f"""
+SELECT (SELECT run_id FROM ({DEFAULT_RUN}) p) AS run_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count_if(predicted = actual) AS BIGINT) AS n_correct,
+       CASE WHEN count(*) > 0 THEN CAST(round(CAST(count_if(predicted = actual) AS DECIMAL(38, 10)) / count(*), 5) AS DOUBLE) END AS accuracy
+FROM ({ROUTED}) r
+"""
+
+UNSEEN_CATEGORIES = f"""
+WITH pick AS ({DEFAULT_RUN}),
+d AS ({DECISION_ROWS}),
+p AS (SELECT 'A1' AS column_name, CAST(A1 AS VARCHAR) AS value FROM d
+      UNION ALL SELECT 'A2', CAST(A2 AS VARCHAR) FROM d UNION ALL SELECT 'A3', CAST(A3 AS VARCHAR) FROM d
+      UNION ALL SELECT 'A4', CAST(A4 AS VARCHAR) FROM d UNION ALL SELECT 'A5', CAST(A5 AS VARCHAR) FROM d
+      UNION ALL SELECT 'class', CAST(class AS VARCHAR) FROM d),
+known AS (SELECT DISTINCT column_name, label FROM index_labels WHERE run_id = (SELECT run_id FROM pick))
+SELECT p.column_name, p.value, CAST(count(*) AS BIGINT) AS n_rows FROM p
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.column_name = p.column_name AND k.label = p.value)
+GROUP BY p.column_name, p.value
+"""
+
+_VALID_TRIPS = """
+SELECT DISTINCT trip_id FROM trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2026-03-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2026-04-01 00:00:00'
+  AND NOT (tpep_dropoff_datetime < tpep_pickup_datetime)
+"""
+
+STREAM_SCORE_TRIPS = f"""
+SELECT trip_id, leaf_id, predicted FROM ({ROUTED}) r WHERE trip_id IN ({_VALID_TRIPS})
+"""

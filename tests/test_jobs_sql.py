@@ -66,6 +66,12 @@ PAIRS = {
     "stream_run_log": (streams.stream_run_log, runs_sql.STREAM_RUN_LOG),
     "tree_explain": (stored.tree_explain, stored_sql.TREE_EXPLAIN),
     "tree_node_check": (stored.tree_node_check, stored_sql.TREE_NODE_CHECK),
+    "model_load_score": (stored.model_load_score, stored_sql.MODEL_LOAD_SCORE),
+    "prediction_path": (stored.prediction_path, stored_sql.PREDICTION_PATH),
+    "leaf_profile": (stored.leaf_profile, stored_sql.LEAF_PROFILE),
+    "stored_model_accuracy": (stored.stored_model_accuracy, stored_sql.STORED_MODEL_ACCURACY),
+    "unseen_categories": (stored.unseen_categories, stored_sql.UNSEEN_CATEGORIES),
+    "stream_score_trips": (streams.stream_score_trips, stored_sql.STREAM_SCORE_TRIPS),
 }
 
 
