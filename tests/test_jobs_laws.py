@@ -123,3 +123,20 @@ def test_sampled_class_shares_are_within_bounds(spark, sf01):
     for c, share in shares.items():
         p = counts[c] / total
         assert abs(share - p) <= 4 * math.sqrt(p * (1 - p) / (f * total)) + 1 / (f * total)
+
+
+def test_training_share_at_scale(spark, data_root, scratch):
+    r = classify.classify_trips(spark, f"{data_root}/sf0.1", work_dir=scratch).collect()[0]
+    total = r.n_train + r.n_test
+    assert total > 100_000 and abs(r.n_train / total - 0.7) <= 0.005
+
+
+def test_depth_zero_counts_the_commonest_training_label(spark, sf001, scratch):
+    from tabletree.plans.training import split_rows
+
+    rows = {(r.depth, r.criterion): r for r in experiments.depth_criterion_sweep(spark, sf001, max_depth=0, work_dir=scratch).collect()}
+    split = split_rows(classify.trip_table(spark, sf001), 42)
+    train = {r["class"]: r["count"] for r in split.where("part = 'train'").groupBy("class").count().collect()}
+    commonest = min(train, key=lambda c: (-train[c], c))
+    expected = split.where(f"part = 'test' AND class = {commonest}").count()
+    assert rows[(0, "gini")].n_correct == rows[(0, "entropy")].n_correct == expected
