@@ -161,11 +161,14 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tex
         raise ValueError("the labelled texts have no letters")
     models = fit_counts(counts)
     shown = entropies(sample.where("calibrates").select("text", "lang"), models, "text").where("n_letters > 0")
-    own = F.element_at("entropies", F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang")).cast("int"))
-    seen = shown.groupBy("lang").agg(F.max(own), F.stddev_pop(own)).collect()
-    highest = {lang: top + 4 * spread for lang, top, spread in seen}
-    most = max(highest.values(), default=np.inf)
-    models.limits = np.array([highest.get(lang, most) for lang in models.languages])
+    names = models.languages
+    own = F.element_at("entropies", F.array_position(F.array(*map(F.lit, names)), F.col("lang")).cast("int"))
+    medians = [F.median(F.col("entropies")[k]) for k in range(len(names))]
+    seen = {lang: rest for lang, *rest in shown.groupBy("lang").agg(F.max(own), F.stddev_pop(own), *medians).collect()}
+    # A language's limit lies above its own texts and not below what texts of other languages reach.
+    highest = [seen[k][0] + 4 * seen[k][1] if k in seen else np.inf for k in names]
+    foreign = [min((m[2 + i] for lang, m in seen.items() if lang != k), default=0.0) for i, k in enumerate(names)]
+    models.limits = np.maximum(highest, foreign)
     return models
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import bpe, exact_dedup, fingerprints, language_id, packing, sharding
+from . import bpe, exact_dedup, fingerprints, language_id, near_dedup, packing, personal_data, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,23 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their groups of three words."""
+    return near_dedup.link_documents(_documents(spark, data_dir), words=3, percent=85)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the places of all spans."""
+    found = personal_data.find_personal_data(_documents(spark, data_dir))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def places(spans):
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    everything = F.concat("base", "added")
+    kind_names = F.transform(everything, lambda s: s["kind"])
+    counts = [(F.size(everything) - F.size(F.array_remove(kind_names, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(F.col("base")), 256).alias("base_sha256"), places(everything).alias("spans"))
