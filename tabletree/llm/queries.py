@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import bpe, exact_dedup, fingerprints, language_id, near_dedup, packing, personal_data, sharding
+from . import (
+    bpe,
+    exact_dedup,
+    fingerprints,
+    language_id,
+    lm_scoring,
+    near_dedup,
+    packing,
+    personal_data,
+    repeats,
+    sharding,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +111,21 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     kind_names = F.transform(everything, lambda s: s["kind"])
     counts = [(F.size(everything) - F.size(F.array_remove(kind_names, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(places(F.col("base")), 256).alias("base_sha256"), places(everything).alias("spans"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its passages of 200 bytes that occur more than once."""
+    left = repeats.remove_repeats(_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from six sevenths of them."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = lm_scoring.fit(docs.where(~held_out))
+    scored = lm_scoring.score(docs, model)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
