@@ -44,7 +44,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).alias("id"),
         F.monotonically_increasing_id().alias("row"),
         F.when(same_size & same_head, F.sha2(text, 256)).alias("digest"),
-        *[column.alias(name) for name, column in (carry or {}).items()],
+        F.struct(F.lit(0), *[column.alias(name) for name, column in (carry or {}).items()]).alias("carried"),
     )
     # Rows that have no partner get a key of their own, so that they are spread over the tasks.
     rows = rows.withColumn("digest", F.coalesce("digest", F.col("row").cast("string")))
@@ -59,5 +59,5 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.when(F.col("last").isNull(), F.col("id")).otherwise(F.col("last.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("last.row") == F.col("row"), F.lit(True)).alias("kept"),
-        *(carry or {}),
+        *[F.col(f"carried.{name}") for name in carry or {}],
     )
