@@ -3,7 +3,7 @@
 A text's set holds its distinct groups of consecutive words. The sketch puts the
 set's members into bins, round after round with new hashes, until every bin is
 filled; a bin keeps its smallest value of the earliest round. Sets that agree on
-a band of bins meet in a bucket. There they are compared with one leader at a
+a band of bins meet in a bucket. There they are compared with a few leaders at a
 time instead of each with each, and a bucket is done once all its sets are
 joined or every set that isn't has been a leader. So no link is lost between
 sets that share a bucket, however large the bucket is.
@@ -26,6 +26,8 @@ from .storage import stored
 #: Two sets of similarity 0.85 miss each other in all bands once in a million times, those of 0.8 once in 16,000.
 BANDS, BINS_PER_BAND = 36, 7
 BINS = BANDS * BINS_PER_BAND
+#: How many times as many leaders a bucket may have from turn to turn.
+LEADERS = 16
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
@@ -146,19 +148,22 @@ def _join_members(rows: DataFrame, members: DataFrame, words: int, percent: int)
     wanted = members.select("id").distinct()
     sets = rows.where(may_hold(bitmap(wanted), F.col("id"))).mapInArrow(full_sets, "id long, members array<long>")
     sets = stored(sets, "sets")
-    links = labels = None
+    links = rows.sparkSession.createDataFrame([], "a long, b long")
+    labels = rows.sparkSession.createDataFrame([], "node long, label long")
+    most = 1
     while True:
-        if labels is None:
-            open_ = members.withColumn("label", F.col("id"))
-        else:
-            open_ = members.join(labels, members.id == labels.node, "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label"))
-        # The next leader comes from the smallest group of a bucket; what it isn't linked with stays.
+        open_ = members.join(labels, members.id == labels.node, "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label"))
+        # Leaders come from the smallest groups of a bucket: one at first, which joins what is alike, then ever more.
         groups = open_.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("first"))
-        leaders = groups.groupBy("bucket").agg(F.min(F.struct("size", "first", "label")).alias("leader"), F.count("*").alias("groups")).where("groups > 1")
-        leaders = leaders.select("bucket", F.col("leader.first.id").alias("leader"), F.col("leader.first.n").alias("leader_n"), F.col("leader.label").alias("leader_label"))
-        met = stored(open_.join(leaders, "bucket"), "met")
-        pairs = met.where("label != leader_label").where(f"100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)")
-        pairs = pairs.select(F.col("leader").alias("a"), F.col("id").alias("b"), "n", "leader_n").distinct()
+        part = F.pmod(F.xxhash64("label"), F.lit(most))
+        leaders = groups.groupBy("bucket", part.alias("part")).agg(
+            F.min(F.struct("size", "first", "label")).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high")
+        )
+        leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
+        met = stored(open_.join(leaders.where("low != high").select("bucket", "leaders"), "bucket"), "met")
+        pairs = met.select("id", "n", "label", F.explode("leaders").alias("leader")).where("label != leader.label")
+        pairs = pairs.select(F.col("leader.first.id").alias("a"), F.col("id").alias("b"), "n", F.col("leader.first.n").alias("leader_n"))
+        pairs = pairs.where(f"100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)").distinct()
         common = F.size(F.array_intersect("a_set", "b_set"))
         checked = (
             pairs.join(sets.select(F.col("id").alias("b"), F.col("members").alias("b_set")), "b")
@@ -166,9 +171,11 @@ def _join_members(rows: DataFrame, members: DataFrame, words: int, percent: int)
             .where(100 * common >= percent * (F.col("n") + F.col("leader_n") - common))
             .select("a", "b")
         )
-        new = checked if links is None else checked.union(links)
-        links = stored(new.distinct(), "links")
-        labels = components(links)
-        members = met.where("id != leader").select("bucket", "id", "n")
+        new = stored(checked, "links")
+        if new.limit(1).count():
+            links = links.union(new)
+            labels = components(links)
+        members = met.where("not exists(leaders, x -> x.first.id = id)").select("bucket", "id", "n")
         if not members.limit(1).count():
             return labels
+        most *= LEADERS
