@@ -56,6 +56,7 @@ def upsert_cases(spark: SparkSession, data_dir: str, batches: int = 3, work_dir:
     out = work(spark, "upsert_cases", work_dir)
     store = CaseStore(spark, out)
     raw = _cases(spark, data_dir)
+    store.reject(raw.where(F.col("id").isNull()))
     for _ in range(2):
         for b in range(batches):
             batch = raw.where(F.pmod(F.coalesce(F.col("id"), F.lit(0)), F.lit(batches)) == b)
@@ -68,7 +69,7 @@ class CaseStore:
 
     Each merge writes the merged table to a new folder and then points the
     table at it, so a failed merge leaves the previous version in place and a
-    repeated merge is a no-op.  Null-id rows are written to ``rejected``.
+    repeated merge is a no-op.  Null-id rows are left out; ``reject`` reports rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,8 +82,10 @@ class CaseStore:
         spark.createDataFrame([], CASES_SCHEMA).write.parquet(first)
         spark.sql(f"CREATE TABLE {self.table} USING parquet LOCATION '{first}'")
 
+    def reject(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/rejected")
+
     def merge(self, batch: DataFrame) -> None:
-        batch.where(F.col("id").isNull()).write.mode("append").parquet(f"{self.root}/rejected")
         current = self.spark.table(self.table)
         merged = case_ops.latest_per_id(current.unionByName(batch.select(*current.columns)))
         target = f"{self.root}/cases/v-{uuid.uuid4().hex[:12]}"

@@ -31,9 +31,9 @@ def docs_table(spark: SparkSession, data_dir: str) -> DecisionTable:
         "doc_id",
         "lang",
         "source",
-        F.when(F.col("n_chars") < 500, "short").when(F.col("n_chars") < 3000, "medium").otherwise("long").alias("size_band"),
-        F.when(F.instr(F.col("text"), "@") > 0, 1).otherwise(0).alias("has_at"),
-        F.when(F.instr(F.col("text"), ". ") > 0, 1).otherwise(0).alias("has_sentence"),
+        F.when(F.col("n_chars") < 500, "short").when(F.col("n_chars") < 3000, "medium").when(F.col("n_chars") >= 3000, "long").alias("size_band"),
+        (F.instr("text", "@") > 0).cast("int").alias("has_at"),
+        (F.instr("text", ". ") > 0).cast("int").alias("has_sentence"),
     )
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("string").alias("quality"))
     rows = drop_incomplete(documents.join(labels, ["doc_id"]), [*DOC_FEATURES, "quality"])

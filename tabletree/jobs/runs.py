@@ -65,7 +65,7 @@ def latest_model_per_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     saved = _saved(spark, data_dir)
     key = F.struct(
-        (-F.unix_micros(F.col("run_ts").cast("timestamp"))).alias("neg_ts"),
+        (F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) - F.col("run_ts").cast("timestamp_ntz")).alias("neg_ts"),
         F.col("run_id"),
         F.col("run_ts"),
         F.col("model_path"),

@@ -8,8 +8,6 @@ dropped.  Raw-table jobs read every row, re-sent copies included.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,7 +239,7 @@ def encode_unseen_keep(spark: SparkSession, data_dir: str, cut: str = "2026-03-2
     """Codes learned before the cut time applied to later trips; unseen values get code k."""
     trips = read_trips(spark, data_dir)
     rows = prepare.trip_decision_rows(trips, extra=("tpep_pickup_datetime",))
-    cut_ts = F.lit(dt.datetime.fromisoformat(cut)).cast("timestamp_ntz")
+    cut_ts = F.to_timestamp_ntz(F.lit(cut))
     earlier = rows.where(F.col("tpep_pickup_datetime") < cut_ts)
     later = rows.where(F.col("tpep_pickup_datetime") >= cut_ts)
     labels = encode.learn_labels(earlier, ATTRIBUTES)

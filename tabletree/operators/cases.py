@@ -27,8 +27,9 @@ def clean_case_values(cases: DataFrame, columns: Sequence[str] = CASE_VALUES) ->
     return cases.select(*[clean_category(F.col(c)).alias(c) if c in columns else F.col(c) for c in cases.columns])
 
 
-def _time_key(ts: str) -> Column:
-    return F.unix_micros(F.col(ts).cast("timestamp"))
+def _newest_first(ts: str) -> Column:
+    """An interval that falls as the time rises, whatever the session's time zone."""
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) - F.col(ts).cast("timestamp_ntz")
 
 
 def latest_per_id(
@@ -39,7 +40,7 @@ def latest_per_id(
 ) -> DataFrame:
     """One row per non-null id: latest ``ts``; ties to the smallest values, nulls first."""
     order = F.struct(
-        (-_time_key(ts)).alias("__neg_ts"),
+        _newest_first(ts).alias("__neg_ts"),
         *[F.col(v) for v in values],
         F.col(ts),
     )
@@ -55,7 +56,7 @@ def first_accepted_per_id(
     values: Sequence[str] = CASE_VALUES,
 ) -> DataFrame:
     """Per id, the row taken first in time order (ties: smallest values); returns ``row_id``s."""
-    order = F.struct(_time_key(ts).alias("__ts"), *[F.col(v) for v in values], F.col(row_id))
+    order = F.struct(F.col(ts).alias("__ts"), *[F.col(v) for v in values], F.col(row_id))
     best = cases.groupBy(key).agg(F.min(order).alias("__b"))
     return best.select(F.col(f"__b.{row_id}").alias(row_id))
 

@@ -30,8 +30,9 @@ def month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
 def invalid_reason(month: str) -> Column:
     """'pickup_outside_month', else 'dropoff_before_pickup', else null (valid)."""
     start, end = month_bounds(month)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    # From text: a datetime literal would be read in the session's time zone.
+    lo = F.to_timestamp_ntz(F.lit(start.isoformat(" ")))
+    hi = F.to_timestamp_ntz(F.lit(end.isoformat(" ")))
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     outside = pickup.isNull() | (pickup < lo) | (pickup >= hi)
     return F.when(outside, F.lit("pickup_outside_month")).when(dropoff < pickup, F.lit("dropoff_before_pickup"))

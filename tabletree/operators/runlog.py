@@ -73,7 +73,7 @@ def format_line(run_ts: Column, accuracy: Column, depth: Column, criterion: Colu
     """A run row as one text log line (five-place accuracy, 'nan' and 'None' for nulls)."""
     acc = F.when(accuracy.isNull() | F.isnan(accuracy), F.lit("nan")).otherwise(F.format_string("%.5f", accuracy))
     return F.concat(
-        F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss"),
+        F.substring(run_ts.cast("string"), 1, 19),
         F.lit(" | accuracy = "),
         acc,
         F.lit(" | depth = "),

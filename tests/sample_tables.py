@@ -2,44 +2,32 @@
 
 from __future__ import annotations
 
-# The 18 attribute patterns of a 63-row heart-disease decision table, with
-# their healthy and ill counts: (A1 age, A2 sex, A3 pulse, A4 SAP, A5 DAP, healthy, ill).
-HEART_PATTERNS = [
-    ("middle_aged", "female", "low", "high", "high", 1, 0),
-    ("middle_aged", "female", "low", "normal", "normal", 1, 0),
-    ("middle_aged", "female", "normal", "high", "high", 3, 0),
-    ("middle_aged", "female", "normal", "high", "normal", 8, 1),
-    ("middle_aged", "male", "high", "high", "normal", 2, 1),
-    ("middle_aged", "male", "normal", "high", "normal", 4, 0),
-    ("senior", "female", "high", "high", "high", 3, 3),
-    ("senior", "female", "high", "high", "normal", 0, 1),
-    ("senior", "female", "high", "normal", "high", 1, 0),
-    ("senior", "female", "low", "high", "high", 1, 0),
-    ("senior", "female", "normal", "high", "high", 8, 3),
-    ("senior", "female", "normal", "high", "normal", 8, 3),
-    ("senior", "female", "normal", "normal", "normal", 1, 1),
-    ("senior", "male", "high", "high", "normal", 2, 0),
-    ("senior", "male", "low", "high", "high", 1, 0),
-    ("senior", "male", "low", "high", "normal", 1, 0),
-    ("senior", "male", "normal", "high", "normal", 4, 0),
-    ("youth", "female", "normal", "high", "normal", 1, 0),
+# Made up for the tests: parcels by size, area, weather, carrier and weekday,
+# with how many came on time and how many late.
+PARCEL_PATTERNS = [
+    ("small", "city", "dry", "van", "week", 9, 0),
+    ("small", "city", "rain", "bike", "week", 5, 2),
+    ("small", "village", "snow", "van", "weekend", 1, 6),
+    ("medium", "city", "dry", "bike", "weekend", 7, 1),
+    ("medium", "village", "rain", "van", "week", 4, 4),
+    ("medium", "village", "snow", "van", "week", 0, 3),
+    ("large", "city", "dry", "van", "week", 6, 0),
+    ("large", "village", "rain", "van", "weekend", 2, 5),
+    ("large", "village", "dry", "van", "weekend", 3, 2),
 ]
+N_PARCELS = sum(p[-2] + p[-1] for p in PARCEL_PATTERNS)
 
 
-def heart_rows() -> list[tuple]:
-    """The 63 rows, ids 1..63, as (id, A1, A2, A3, A4, A5, class)."""
+def parcel_rows() -> list[tuple]:
+    """The rows as (id, A1, A2, A3, A4, A5, class), ids from 1."""
     rows = []
-    for a1, a2, a3, a4, a5, healthy, ill in HEART_PATTERNS:
-        rows += [(a1, a2, a3, a4, a5, "healthy")] * healthy
-        rows += [(a1, a2, a3, a4, a5, "ill")] * ill
+    for *values, on_time, late in PARCEL_PATTERNS:
+        rows += [(*values, "on_time")] * on_time + [(*values, "late")] * late
     return [(i + 1, *r) for i, r in enumerate(rows)]
 
 
-HEART_SCHEMA = "id long, A1 string, A2 string, A3 string, A4 string, A5 string, class string"
-
-
-def heart(spark):
-    return spark.createDataFrame(heart_rows(), HEART_SCHEMA)
+def parcels(spark):
+    return spark.createDataFrame(parcel_rows(), "id long, A1 string, A2 string, A3 string, A4 string, A5 string, class string")
 
 
 def class_sizes(spark, sizes: dict, key: str = "id", label: str = "class"):

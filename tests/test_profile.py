@@ -1,8 +1,10 @@
+import math
+
 from pyspark.sql import functions as F
 
 from tabletree.operators import profile, splits
 
-from .sample_tables import heart
+from .sample_tables import N_PARCELS, PARCEL_PATTERNS, parcel_rows, parcels
 
 
 def test_null_profile_of_an_empty_table_is_zero(spark):
@@ -35,11 +37,13 @@ def test_minority_and_majority_break_ties_in_opposite_directions(spark):
     assert profile.minority_class(counts).collect()[0]["class"] == "b"
 
 
-def test_root_impurity_of_the_heart_table(spark):
-    counts = profile.class_counts(heart(spark), "class")
+def test_root_impurity_matches_its_definition(spark):
+    counts = profile.class_counts(parcels(spark), "class")
     r = profile.root_impurity(counts).collect()[0]
-    assert r.n_rows == 63 and r.n_classes == 2
-    assert abs(r.gini - 0.327538) < 1e-6 and abs(r.entropy - 0.734446) < 1e-6
+    late = sum(p[-1] for p in PARCEL_PATTERNS) / N_PARCELS
+    assert r.n_rows == N_PARCELS and r.n_classes == 2
+    assert abs(r.gini - 2 * late * (1 - late)) < 1e-6
+    assert abs(r.entropy + late * math.log2(late) + (1 - late) * math.log2(1 - late)) < 1e-6
 
 
 def test_root_impurity_is_null_when_empty(spark):
@@ -49,25 +53,37 @@ def test_root_impurity_is_null_when_empty(spark):
 
 
 def test_pattern_conflicts_bound_training_accuracy(spark):
-    df = heart(spark)
+    df = parcels(spark)
     patterns = profile.pattern_weights(df, ["A1", "A2", "A3", "A4", "A5"], "class")
     conflicts = profile.pattern_conflicts(patterns, ["A1", "A2", "A3", "A4", "A5"], "class").collect()
     lost = sum(r.n_rows - r.n_majority for r in conflicts)
-    assert len(conflicts) == 6 and 63 - lost == 51
+    assert len(conflicts) == sum(min(p[-2:]) > 0 for p in PARCEL_PATTERNS)
+    assert lost == sum(min(p[-2:]) for p in PARCEL_PATTERNS)
+
+
+def test_best_first_split_of_each_feature_beats_every_other_cut(spark):
+    import itertools
+
+    out = splits.best_first_splits(parcels(spark), ["A1", "A2", "A3", "A4", "A5"], "class").where("criterion = 'gini'").collect()
 
+    def gini(labels):
+        late = labels.count("late") / len(labels)
+        return 2 * late * (1 - late)
 
-def test_best_first_split_of_the_heart_table(spark):
-    out = {(r.feature, r.criterion): r for r in splits.best_first_splits(heart(spark), ["A1", "A2", "A3", "A4", "A5"], "class").collect()}
-    best_gini = max((r for r in out.values() if r.criterion == "gini"), key=lambda r: r.gain)
-    best_entropy = max((r for r in out.values() if r.criterion == "entropy"), key=lambda r: r.gain)
-    assert best_gini.feature == "A3" and abs(best_gini.gain - 0.016525) < 1e-6
-    assert sorted(best_gini.left_values) == ["high"] or sorted(best_gini.left_values) == ["low", "normal"]
-    assert best_entropy.feature == "A1" and abs(best_entropy.gain - 0.034953) < 1e-6
+    rows = parcel_rows()
+    for r in out:
+        column = int(r.feature[1:])
+        values, gains = sorted({x[column] for x in rows}), []
+        for k in range(1, len(values)):
+            for left in itertools.combinations(values, k):
+                sides = [[x[-1] for x in rows if (x[column] in left) == side] for side in (True, False)]
+                gains.append(gini([x[-1] for x in rows]) - sum(len(s) / len(rows) * gini(s) for s in sides))
+        assert abs(r.gain - max(gains)) < 1e-9
+    assert len(out) == 5
 
 
 def test_best_first_split_matches_brute_force(spark):
     import itertools
-    import math
 
     # Made-up three-class rows over a four-valued feature.
     rows = [("a", "x")] * 5 + [("a", "y")] * 2 + [("b", "y")] * 4 + [("c", "z")] * 3 + [("c", "x")] + [("d", "z")] * 2

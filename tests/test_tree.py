@@ -7,7 +7,7 @@ from tabletree.operators import encode
 from tabletree.operators.tree import TreeParams, check_bins, evaluate_patterns, fit_tree, scored
 from tabletree.plans.training import DecisionTable, classify, compare_samplings
 
-from .sample_tables import heart
+from .sample_tables import N_PARCELS, PARCEL_PATTERNS, parcels
 
 FEATURES = ("A1", "A2", "A3", "A4", "A5")
 
@@ -49,19 +49,19 @@ def test_weighted_fit_equals_row_fit_with_few_patterns(spark):
     assert fitted.tree.toDebugString.split("\n", 1)[1] == row_model.toDebugString.split("\n", 1)[1]
 
 
-def test_heart_table_depth_one_accuracy(spark):
-    df = heart(spark)
-    for depth in (0, 1):
+def test_accuracy_without_splits_and_with_all(spark):
+    df = parcels(spark)
+    commonest = max(sum(p[-2] for p in PARCEL_PATTERNS), sum(p[-1] for p in PARCEL_PATTERNS))
+    for depth, correct in ((0, commonest), (10, sum(max(p[-2:]) for p in PARCEL_PATTERNS))):
         fitted = fit_tree(_patterns(df), FEATURES, "class", TreeParams(depth))
         r = evaluate_patterns(fitted, _patterns(df)).collect()[0]
-        assert (r.n_test, r.n_correct) == (63, 50)
-        assert fitted.tree.numNodes == 1
+        assert (r.n_test, r.n_correct) == (N_PARCELS, correct)
 
 
 def test_one_class_gives_one_leaf(spark):
-    df = heart(spark).withColumn("class", F.lit("healthy"))
+    df = parcels(spark).withColumn("class", F.lit("late"))
     fitted = fit_tree(_patterns(df), FEATURES, "class", TreeParams(5))
-    assert fitted.tree.numNodes == 1 and fitted.class_labels == ["healthy"]
+    assert fitted.tree.numNodes == 1 and fitted.class_labels == ["late"]
 
 
 def test_unseen_values_are_scored_and_unseen_labels_count_as_wrong(spark):
@@ -91,11 +91,11 @@ def test_bins_check_names_the_feature():
 
 
 def test_classify_and_compare_samplings_share_the_test_part(spark):
-    rows = heart(spark)
+    rows = parcels(spark)
     table = DecisionTable(rows, "id", FEATURES, "class")
     plain = classify(table, 7, TreeParams(3))
     results = compare_samplings(table, 7, TreeParams(3))
     assert results["none"].n_test == plain.n_test == results["oversampling"].n_test == results["undersampling"].n_test
     assert results["none"].n_correct == plain.n_correct
     assert results["oversampling"].n_train >= results["none"].n_train >= results["undersampling"].n_train
-    assert plain.n_train + plain.n_test == 63
+    assert plain.n_train + plain.n_test == N_PARCELS
