@@ -1,32 +1,41 @@
 """Exactly-once file output from ``foreachBatch``.
 
-Each micro-batch writes its rows to ``<table>/batch=<epoch>``.  A batch that
-is replayed after a failure has the same epoch id; when its folder already
-holds a committed write (a ``_SUCCESS`` marker) the replay writes nothing, so
-no batch is stored twice and nothing is ever deleted.  Readers read
-``<table>`` and drop the ``batch`` column.
+Each attempt at a micro-batch writes its rows to a folder of its own below
+``<table>`` and is then recorded by an empty file in ``<table>/_commits``, named
+for the epoch and the attempt.  Readers read recorded attempts only, so what an
+interrupted attempt left behind never counts, and a replay of a recorded epoch
+writes nothing.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def _commits(table: str) -> str:
+    return f"{table.rstrip('/')}/_commits"
+
+
+def recorded(spark: SparkSession, table: str, epoch_id: int | None = None) -> dict[int, str]:
+    """The folder that counts for each recorded epoch, or for the one given."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_commits(table)}/{'*' if epoch_id is None else int(epoch_id)}.*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted((f.getPath().getName() for f in found or []), reverse=True)
+    return {int(name.split(".")[0]): f"{table.rstrip('/')}/epoch-{name}" for name in names}
 
 
 def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
-    path = f"{table.rstrip('/')}/batch={int(epoch_id)}"
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    spark = df.sparkSession
+    if recorded(spark, table, epoch_id):
+        return
+    attempt = f"{int(epoch_id)}.{uuid.uuid4().hex}"
+    df.write.parquet(f"{table.rstrip('/')}/epoch-{attempt}")
+    commit = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_commits(table)}/{attempt}")
+    commit.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(commit, False).close()
 
 
 def batch_writer(outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -44,18 +53,15 @@ def batch_writer(outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Cal
 
 
 def read_output(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    df = reader.parquet(table)
-    return df.drop("batch") if "batch" in df.columns else df
+    """The rows of all recorded epochs."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*(recorded(spark, table).values() or [table]))
 
 
 def latest_epoch(spark: SparkSession, table: str) -> DataFrame:
-    """The output of the newest committed epoch of a complete-mode stream."""
-    df = spark.read.parquet(table)
-    newest = df.agg(F.max("batch")).collect()[0][0]
-    return df.where(F.col("batch") == newest).drop("batch")
+    """The output of the newest recorded epoch of a complete-mode stream."""
+    epochs = recorded(spark, table)
+    return spark.read.parquet(epochs[max(epochs)] if epochs else table)
 
 
 def run_to_end(query: StreamingQuery) -> None:

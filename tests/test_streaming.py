@@ -6,7 +6,7 @@ from tabletree.jobs import ingest as ingest_jobs
 from tabletree.operators import runlog
 from tabletree.streaming import runlog as runlog_stream
 from tabletree.streaming import trips as trip_streams
-from tabletree.streaming.sinks import read_output, run_to_end
+from tabletree.streaming.sinks import latest_epoch, read_output, run_to_end, write_epoch
 
 
 def _split_into_files(spark, df, folder, parts, order):
@@ -66,3 +66,14 @@ def test_streamed_scores_equal_batch_scores_of_valid_trips(spark, sf001, scratch
     valid = ingest.one_per_trip(spark.read.parquet(f"{sf001}/trips.parquet")).where(ingest.invalid_reason("2026-03").isNull())
     batch = stored_jobs.model_load_score(spark, sf001, run_id).join(valid.select("trip_id"), ["trip_id"], "left_semi")
     assert sorted(streamed.collect()) == sorted(batch.select("trip_id", "leaf_id", "predicted").collect())
+
+
+def test_replayed_epochs_count_once(spark, scratch):
+    table = f"{scratch}/out"
+    write_epoch(spark.range(5), table, 0)
+    # An attempt that stopped before it was recorded left its rows behind.
+    spark.range(5, 10).write.parquet(f"{table}/epoch-1.interrupted")
+    write_epoch(spark.range(5, 10), table, 1)
+    write_epoch(spark.range(5, 10), table, 1)
+    assert sorted(r.id for r in read_output(spark, table).collect()) == list(range(10))
+    assert sorted(r.id for r in latest_epoch(spark, table).collect()) == list(range(5, 10))
