@@ -70,7 +70,7 @@ def predict(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | Non
     out = scored(fitted, test)
     return out.select(
         TRIP_KEY,
-        F.col(PREDICTED_LABEL).cast(_label_type(table)).alias("predicted"),
+        F.col(PREDICTED_LABEL).try_cast(_label_type(table)).alias("predicted"),
         F.col("probability_max").alias("probability"),
     )
 
@@ -96,7 +96,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, seed: int = 42, depth:
     table, _, test = _test_metrics(spark, data_dir, seed, TreeParams(depth, criterion))
     return test.groupBy(
         F.col(table.label).alias("actual"),
-        F.col(PREDICTED_LABEL).cast(_label_type(table)).alias("predicted"),
+        F.col(PREDICTED_LABEL).try_cast(_label_type(table)).alias("predicted"),
     ).agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -105,7 +105,7 @@ def weighted_tree_fit(spark: SparkSession, data_dir: str, seed: int = 42, depth:
     table, fitted = _split_fit(spark, data_dir, seed, TreeParams(depth, criterion))
     test = part(split_patterns(table, seed), "test").groupBy(*table.features).agg(F.sum("n").cast("bigint").alias("n"))
     out = fitted.transform(test)
-    return out.select(*table.features, F.col(PREDICTED_LABEL).cast(_label_type(table)).alias("predicted"), "n")
+    return out.select(*table.features, F.col(PREDICTED_LABEL).try_cast(_label_type(table)).alias("predicted"), "n")
 
 
 def _node_table(spark: SparkSession, fitted, model_path: str, run_id: str) -> DataFrame:

@@ -148,8 +148,8 @@ def pattern_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bins_check(spark: SparkSession, data_dir: str, max_bins: int = 32) -> DataFrame:
     """Per feature: categories, bins needed (one extra for unseen values), and whether they fit."""
     counts = encode.category_counts(_decision_rows(spark, data_dir), ATTRIBUTES)
-    per = counts.groupBy(F.col("column_name").alias("feature")).agg(F.count(F.lit(1)).cast("bigint").alias("n_categories"))
-    return per.select(
+    found = F.array(*[F.struct(F.lit(a).alias("feature"), F.count_if(F.col("column_name") == a).alias("n_categories")) for a in ATTRIBUTES])
+    return counts.agg(found.alias("found")).select(F.inline("found")).select(
         "feature",
         "n_categories",
         (F.col("n_categories") + 1).alias("bins_needed"),

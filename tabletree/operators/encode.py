@@ -16,6 +16,7 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ..functions.text import label_text
 
@@ -49,8 +50,15 @@ def category_index_map(counts: DataFrame) -> DataFrame:
     return counts.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
 
 
-def learn_labels(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, list[str]]:
-    """Per column, its value texts in code order (what a StringIndexer would learn)."""
+def learn_labels(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None, by_value: Sequence[str] = ()
+) -> dict[str, list[str]]:
+    """Per column, its value texts in code order (what a StringIndexer would learn).
+
+    Equally frequent values follow each other by text, or by number in the
+    numeric columns of ``by_value``.
+    """
+    numeric = {c for c in by_value if isinstance(df.schema[c].dataType, NumericType)}
     counts = category_counts(df, columns, weight)
     # One row per distinct value, capped before it reaches the driver; the
     # code order is then a sort of that short list.
@@ -58,7 +66,11 @@ def learn_labels(df: DataFrame, columns: Sequence[str], weight: str | None = Non
     if len(rows) > MAX_CATEGORIES * len(columns):
         raise ValueError("too many categories to index")
     labels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r["column_name"], -r["n"], r["label"].encode("utf-8"))):
+
+    def place(r):
+        return r["column_name"], -r["n"], float(r["label"]) if r["column_name"] in numeric else 0.0, r["label"].encode("utf-8")
+
+    for r in sorted(rows, key=place):
         labels[r["column_name"]].append(r["label"])
     return labels
 

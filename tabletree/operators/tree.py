@@ -10,10 +10,10 @@ concentrates in one task.
 
 Two details keep the weighted fit identical to a row fit:
 
-* MLlib caps the number of bins at the number of input rows.  When there are
-  fewer patterns than ``max_bins`` each pattern is split into up to
-  ``max_bins`` pieces of whole-number weight, so the cap is the same as for
-  the rows.
+* MLlib caps the number of bins at the number of input rows, so each pattern is
+  split into as many equal pieces as it takes to reach ``max_bins`` rows.  Even
+  a table of one row can then be fitted; one of none gives a single leaf that
+  predicts no class.
 * Patterns whose weight is 0 (rows dropped by undersampling) are left out,
   because MLlib still counts zero-weight instances.
 
@@ -42,8 +42,10 @@ from .encode import indexers, learn_labels
 DEFAULT_DEPTH = 5
 MAX_DEPTH = 30
 FEATURES_COL = "features"
-PATTERNS_PER_PARTITION = 200_000
+PATTERNS_PER_PARTITION = 20_000
 PREDICTED_LABEL = "predicted_label"
+# What a tree without training rows predicts; no label equals it.
+NO_CLASS = ""
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,15 @@ def check_bins(feature_labels: Mapping[str, Sequence[str]], max_bins: int) -> No
             )
 
 
-def _pieces(patterns: DataFrame, weight: str, max_bins: int) -> DataFrame:
-    """Split each pattern into min(weight, max_bins) whole-number pieces of equal total."""
-    w = F.col(weight).cast("bigint")
-    m = F.least(w, F.lit(max_bins).cast("bigint"))
-    exploded = patterns.withColumn("__m", m).withColumn("__j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__m") - 1)))
-    share = F.floor(w / F.col("__m")) + F.when(F.col("__j") < F.pmod(w, F.col("__m")), 1).otherwise(0)
-    return exploded.withColumn(weight, share.cast("double")).drop("__m", "__j")
+def _pieces(patterns: DataFrame, weight: str, n_patterns: int, max_bins: int) -> DataFrame:
+    """Split each pattern into equal pieces, so that there are at least ``max_bins`` rows.
+
+    The number of pieces is a power of two (one for most tables), so the
+    weights still add up exactly.
+    """
+    pieces = 1 << (-(-max_bins // max(1, n_patterns)) - 1).bit_length()
+    split = patterns.withColumn("__piece", F.explode(F.array_repeat(F.lit(0), pieces)))
+    return split.withColumn(weight, F.col(weight) / pieces).drop("__piece")
 
 
 def fit_tree(
@@ -126,13 +130,15 @@ def fit_tree(
     features = tuple(features)
     weight = weight or count
     if feature_labels is None or class_labels is None:
-        learned = learn_labels(patterns, [*features, label], weight=count)
+        learned = learn_labels(patterns, [*features, label], weight=count, by_value=[label])
         feature_labels = feature_labels if feature_labels is not None else {c: learned[c] for c in features}
         class_labels = class_labels if class_labels is not None else learned[label]
     feature_labels = {c: list(feature_labels[c]) for c in features}
     class_labels = list(class_labels)
     if not class_labels:
-        raise ValueError("no training rows to fit a tree on")
+        class_labels = [NO_CLASS]
+        blank = [F.lit(None).cast("string").alias(c) for c in features]
+        patterns = patterns.sparkSession.range(1).select(*blank, F.lit(NO_CLASS).alias(label), F.lit(1).alias(weight))
     check_bins(feature_labels, params.max_bins)
 
     feature_indexers = indexers(feature_labels)
@@ -148,8 +154,7 @@ def fit_tree(
     fit_input = fit_input.select(FEATURES_COL, "__label_index", "__w").persist()
     n_patterns = fit_input.count()
     prepared = fit_input.coalesce(max(1, n_patterns // PATTERNS_PER_PARTITION))
-    if n_patterns < params.max_bins:
-        prepared = _pieces(prepared, "__w", params.max_bins)
+    prepared = _pieces(prepared, "__w", n_patterns, params.max_bins)
     classifier = DecisionTreeClassifier(
         featuresCol=FEATURES_COL,
         labelCol="__label_index",

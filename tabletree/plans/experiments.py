@@ -61,7 +61,7 @@ def cross_validate(
     rows = with_fold(rows, table.key, seed, folds)
     patterns = rows.groupBy("fold", *table.features, table.label).agg(F.count(F.lit(1)).alias("n")).persist()
     feature_labels = learn_labels(patterns, table.features, weight="n")
-    class_labels = learn_labels(patterns, [table.label], weight="n")[table.label]
+    class_labels = learn_labels(patterns, [table.label], weight="n", by_value=[table.label])[table.label]
     for b in bins:
         check_bins(feature_labels, b)
     grid = [(d, b) for d in depths for b in bins]
@@ -108,7 +108,7 @@ def sweep(
     train = patterns.where(F.col("part") == "train").drop("part")
     test = patterns.where(F.col("part") == "test").drop("part")
     feature_labels = learn_labels(train, table.features, weight="n")
-    class_labels = learn_labels(train, [table.label], weight="n")[table.label]
+    class_labels = learn_labels(train, [table.label], weight="n", by_value=[table.label])[table.label]
     n_train = int(train.agg(F.sum("n")).collect()[0][0] or 0)
 
     def one(params: TreeParams) -> Evaluation:

@@ -99,3 +99,20 @@ def test_classify_and_compare_samplings_share_the_test_part(spark):
     assert results["none"].n_correct == plain.n_correct
     assert results["oversampling"].n_train >= results["none"].n_train >= results["undersampling"].n_train
     assert plain.n_train + plain.n_test == N_PARCELS
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 5])
+def test_tables_of_a_few_rows_can_be_fitted(spark, n_rows):
+    # Made-up rows of one pattern.
+    schema = "a string, b string, class bigint, n bigint"
+    train = spark.createDataFrame([("u", "v", 7, 1)] * n_rows, schema)
+    fitted = fit_tree(train, ["a", "b"], "class", TreeParams(3))
+    test = spark.createDataFrame([("u", "v", 7, 4)], schema)
+    assert tuple(evaluate_patterns(fitted, test).first()) == (4, 4 if n_rows else 0)
+    assert tuple(evaluate_patterns(fitted, test.limit(0)).first()) == (0, 0)
+
+
+def test_equally_common_classes_go_to_the_smallest_number(spark):
+    rows = spark.createDataFrame([("u", 10, 3), ("u", 2, 3)], "a string, class bigint, n bigint")
+    fitted = fit_tree(rows, ["a"], "class", TreeParams(0))
+    assert {r.predicted_label for r in fitted.transform(rows).collect()} == {"2"}
