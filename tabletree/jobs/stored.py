@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.impurity import impurity_of_counts
 from ..functions.text import label_text
 from ..operators import explain, stored
-from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY
+from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY, TRIP_SOURCE_COLUMNS
 from ..operators.tree import accuracy
 from ..plans import store
 from ..session import new_run_id
@@ -40,27 +39,30 @@ def tree_node_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.check_trees(_saved_runs(spark, data_dir), _nodes(spark, data_dir), _labels(spark, data_dir))
 
 
-def default_run_id(spark: SparkSession, data_dir: str, candidates: int = 8) -> str:
+def default_run_id(spark: SparkSession, data_dir: str, at_once: int = 8) -> str:
     """The newest saved run whose stored tree is well formed.
 
-    Only the newest few saved runs that have nodes and labels are checked,
-    with the node and label tables filtered to those runs.
+    Runs that have nodes and labels are checked from the newest on, ever more
+    at a time, until a good one is found or none is left.
     """
     nodes, labels = _nodes(spark, data_dir), _labels(spark, data_dir)
     saved = _saved_runs(spark, data_dir)
     stored_runs = saved.join(nodes.select("run_id").distinct(), ["run_id"], "left_semi").join(
         labels.select("run_id").distinct(), ["run_id"], "left_semi"
     )
-    order = [r["run_id"] for r in newest_first(stored_runs).select("run_id").limit(candidates).collect()]
-    if not order:
-        raise stored.StoredModelError("the store holds no saved tree")
-    picked = F.col("run_id").isin(order)
-    checked = explain.check_trees(saved.where(picked), nodes.where(picked), labels.where(picked))
-    good = {r["run_id"] for r in checked.where(F.col("problem").isNull()).collect()}
-    for run_id in order:
-        if run_id in good:
-            return run_id
-    raise stored.StoredModelError("none of the newest saved trees is well formed")
+    tried = 0
+    while True:
+        newest = newest_first(stored_runs).select("run_id").limit(tried + at_once).collect()
+        order = [r["run_id"] for r in newest[tried:]]
+        if not order:
+            raise stored.StoredModelError("the store holds no well-formed saved tree")
+        picked = F.col("run_id").isin(order)
+        checked = explain.check_trees(saved.where(picked), nodes.where(picked), labels.where(picked))
+        good = {r["run_id"] for r in checked.where(F.col("problem").isNull()).collect()}
+        for run_id in order:
+            if run_id in good:
+                return run_id
+        tried, at_once = tried + at_once, 8 * at_once
 
 
 def _compiled(spark: SparkSession, data_dir: str, run_id: str | None) -> stored.CompiledTree:
@@ -94,27 +96,14 @@ def leaf_profile(spark: SparkSession, data_dir: str, run_id: str | None = None)
     ).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
-def _tree_depth_and_criterion(nodes: DataFrame, run_id: str) -> tuple[int | None, str]:
-    """The stored tree's own depth and the criterion its impurities were computed with."""
-    mine = nodes.where(F.col("run_id") == run_id)
-    depths = explain.depths_from(mine)
-    depth = depths.agg(F.max("depth")).collect()[0][0]
-    root = mine.where(F.col("id") == 0).select(
-        "impurity",
-        impurity_of_counts(F.col("impurityStats"), "gini").alias("g"),
-        impurity_of_counts(F.col("impurityStats"), "entropy").alias("e"),
-    ).collect()
-    criterion = "gini"
-    if root and root[0]["g"] is not None:
-        r = root[0]
-        criterion = "gini" if abs(r["impurity"] - r["g"]) <= abs(r["impurity"] - r["e"]) else "entropy"
-    return (int(depth) if depth is not None else None), criterion
-
-
 def stored_model_accuracy(
     spark: SparkSession, data_dir: str, run_id: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Accuracy of stored tree ``run_id`` on every complete decision row; logs a run row."""
+    """Accuracy of stored tree ``run_id`` on every complete decision row; logs a run row.
+
+    The logged row takes depth, criterion, seed and sampling from the row of the
+    run that saved the tree.
+    """
     run_id = run_id or default_run_id(spark, data_dir)
     routed = _routed(spark, data_dir, run_id)
     hit = F.coalesce(F.col("predicted") == label_text(F.col(LABEL)), F.lit(False))
@@ -123,10 +112,8 @@ def stored_model_accuracy(
         F.count_if(hit).cast("bigint").alias("n_correct"),
     ).select(F.lit(run_id).alias("run_id"), "n_rows", "n_correct", accuracy(F.col("n_correct"), F.col("n_rows")).alias("accuracy"))
     row = result.collect()[0]
-    depth, criterion = _tree_depth_and_criterion(_nodes(spark, data_dir), run_id)
-    seed_row = _saved_runs(spark, data_dir).where(F.col("run_id") == run_id).select("seed", "sampling").collect()
-    seed = seed_row[0]["seed"] if seed_row else 0
-    sampling = seed_row[0]["sampling"] if seed_row else "none"
+    settings = _saved_runs(spark, data_dir).where(F.col("run_id") == run_id).select("depth", "criterion", "seed", "sampling").first()
+    depth, criterion, seed, sampling = settings or (None, None, 0, "none")
     out = work(spark, "stored_model_accuracy", work_dir)
     store.append_runs(
         spark,
@@ -162,6 +149,18 @@ def tree_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.explain_trees(_nodes(spark, data_dir), _labels(spark, data_dir))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each trip trait contributes to the splits of every stored tree."""
+    found = explain.feature_importance(_nodes(spark, data_dir))
+    source = F.create_map(*[F.lit(x) for pair in zip(ATTRIBUTES, TRIP_SOURCE_COLUMNS) for x in pair])
+    return found.select("run_id", "feature", source[F.col("feature")].alias("trip_column"), "n_splits", "importance")
+
+
+def node_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of each class at every node of every stored tree."""
+    return explain.node_class_mix(_nodes(spark, data_dir), _labels(spark, data_dir))
+
+
 def leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every stored tree with its full rule from the root as text."""
     return explain.leaf_rules(_nodes(spark, data_dir), _labels(spark, data_dir))

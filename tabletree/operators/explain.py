@@ -24,7 +24,6 @@ from ..session import checkpoint_root
 FEATURE_NAMES = ("A1", "A2", "A3", "A4", "A5")
 CLASS_NAME = "class"
 UNSEEN = "<unseen>"
-MAX_JUMP_ROUNDS = 12
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
@@ -62,6 +61,12 @@ def depths_from(nodes: DataFrame) -> DataFrame:
     return _jump(linked)
 
 
+def jump_rounds(nodes: DataFrame) -> int:
+    """Rounds that resolve the longest chain a tree of the table can have; a cycle never ends by itself."""
+    largest = nodes.groupBy("run_id").count().agg(F.max("count")).first()[0]
+    return (largest or 0).bit_length()
+
+
 def _jump(linked: DataFrame) -> DataFrame:
     known_ids = linked.select("run_id", F.col("id").alias("anc"))
     cur = linked.select(
@@ -83,7 +88,7 @@ def _jump(linked: DataFrame) -> DataFrame:
     # checkpoint folder cuts the lineage so later rounds do not replay earlier ones.
     checkpoint_root(linked.sparkSession)
     cur = cur.checkpoint(eager=True)
-    for _ in range(MAX_JUMP_ROUNDS):
+    for _ in range(jump_rounds(cur)):
         if cur.where(F.col("anc").isNotNull()).isEmpty():
             break
         target = cur.select(
@@ -111,6 +116,40 @@ def _jump(linked: DataFrame) -> DataFrame:
     return result
 
 
+def feature_importance(nodes: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """(run_id, feature, n_splits, importance): each feature's share of gain times rows over a tree's splits.
+
+    Every tree has a row for every feature; the shares are 0 where no split has gained anything.
+    """
+    inner = F.col("leftChild") != -1
+    tests = [inner & (F.col("split.featureIndex") == i) for i in range(len(feature_names))]
+    weight = F.col("gain") * F.col("rawCount")
+    per_run = distinct_nodes(nodes).groupBy("run_id").agg(
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("feature"), F.count_if(test).alias("n_splits"), F.coalesce(F.sum(F.when(test, weight)), F.lit(0.0)).alias("weight"))
+                for name, test in zip(feature_names, tests)
+            ]
+        ).alias("features")
+    )
+    total = F.aggregate("features", F.lit(0.0), lambda sum_, f: sum_ + f["weight"])
+    rows = per_run.select("run_id", total.alias("total"), F.inline("features"))
+    share = F.when(F.col("total") == 0, 0.0).otherwise(F.try_divide("weight", "total"))
+    return rows.select("run_id", "feature", "n_splits", share.alias("importance"))
+
+
+def node_class_mix(nodes: DataFrame, labels: DataFrame, class_name: str = CLASS_NAME) -> DataFrame:
+    """(run_id, node_id, class_code, label, n_rows, share): the training rows of each class at each node."""
+    total = F.aggregate("impurityStats", F.lit(0.0), lambda sum_, n: sum_ + F.coalesce(n, F.lit(0.0)))
+    rows = distinct_nodes(nodes).select(
+        "run_id", F.col("id").cast("int").alias("node_id"), total.alias("total"), F.posexplode("impurityStats").alias("class_code", "n_rows")
+    )
+    names = labels.where(F.col("column_name") == class_name).groupBy("run_id", F.col("position").alias("class_code")).agg(F.min("label").alias("label"))
+    return rows.join(names, ["run_id", "class_code"], "left").select(
+        "run_id", "node_id", "class_code", "label", "n_rows", F.when(F.col("total") != 0, F.try_divide("n_rows", "total")).alias("share")
+    )
+
+
 def _feature_name(index: Column, names: Sequence[str]) -> Column:
     """Feature name of a 0-based feature index; null for -1 or out of range."""
     return F.get(F.array(*[F.lit(n) for n in names]), index)
@@ -288,7 +327,7 @@ def leaf_rules(
     )
     checkpoint_root(nodes.sparkSession)
     cur = cur.checkpoint(eager=True)
-    for _ in range(MAX_JUMP_ROUNDS):
+    for _ in range(jump_rounds(cur)):
         if cur.where(F.col("anc").isNotNull()).isEmpty():
             break
         target = cur.select("run_id", F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("conds").alias("conds2"))

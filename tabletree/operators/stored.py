@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ..functions.text import label_text
 from .explain import CLASS_NAME, FEATURE_NAMES
 
-MAX_DEPTH = 30
 # A stored tree larger than this is not broadcast.
 MAX_TREE_NODES = 1 << 20
 
@@ -102,10 +101,22 @@ def compile_tree(
         raise StoredModelError(f"run {run_id!r} has node ids that are not 0..{n_nodes - 1}")
     if n_nodes > MAX_TREE_NODES:
         raise StoredModelError(f"run {run_id!r} has {n_nodes} nodes, more than {MAX_TREE_NODES}")
-    steps = min(n_nodes - 1, MAX_DEPTH)
+    steps = _depth(mine.select("id", "leftChild", "rightChild").collect(), run_id)
     return CompiledTree(run_id, row, n_nodes, steps, feature_names)
 
 
+def _depth(nodes: Sequence[tuple[int, int, int]], run_id: str) -> int:
+    """Steps from the root to the deepest leaf, level by level."""
+    children = {node: [c for c in pair if c >= 0] for node, *pair in nodes}
+    depth, seen, level = 0, 1, children[0]
+    while level:
+        depth, seen = depth + 1, seen + len(level)
+        if seen > len(children):
+            raise StoredModelError(f"run {run_id!r} has nodes that several parents lead to")
+        level = [c for node in level for c in children.get(node, ())]
+    return depth
+
+
 def _codes(model: Column, columns: Sequence[str], feature_names: Sequence[str]) -> Column:
     return F.array(
         *[

@@ -130,3 +130,23 @@ def test_leaf_rules_agree_with_routing(spark, sf001):
             allowed = set(values.rstrip("}").split(", ")) if values != "}" else set()
             value = text[feature] if text[feature] in known[feature] else "<unseen>"
             assert (value in allowed) == (op == "in")
+
+
+def test_importance_and_class_mix_of_a_small_tree(spark):
+    nodes, labels = _tree(spark, _good_nodes("t") * 2), _labels(spark, "t")
+    importance = {r.feature: (r.n_splits, r.importance) for r in explain.feature_importance(nodes).collect()}
+    assert importance == {"A1": (1, 1.0)} | {f"A{i}": (0, 0.0) for i in range(2, 6)}
+    root = [r for r in explain.node_class_mix(nodes, labels).collect() if r.node_id == 0]
+    assert sorted((r.class_code, r.label, r.n_rows, r.share) for r in root) == [(0, "c0", 6.0, 0.6), (1, "c1", 4.0, 0.4)]
+
+
+def test_routing_follows_trees_of_any_depth(spark):
+    # Made-up chain of 40 splits that sends the known value right each time; the last leaf has class 1.
+    rows = []
+    for level in range(40):
+        rows += [("t", 2 * level, 0.0, 0.5, [1.0, 1.0], 2, 0.1, 2 * level + 1, 2 * level + 2, (0, [0.0], 3))]
+        rows += [("t", 2 * level + 1, 0.0, 0.0, [1.0, 0.0], 1, -1.0, -1, -1, (-1, [], -1))]
+    rows += [("t", 80, 1.0, 0.0, [0.0, 1.0], 1, -1.0, -1, -1, (-1, [], -1))]
+    tree = stored.compile_tree(_tree(spark, rows), _labels(spark, "t"), "t")
+    values = spark.createDataFrame([("v1", "v0", "v0", "v0", "v0")], "A1 string, A2 string, A3 string, A4 string, A5 string")
+    assert stored.route(values, tree).select("leaf_id", "predicted").collect() == [(80, "c1")]
