@@ -106,13 +106,8 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision rows followed by the rows of the rarest class again (as oversampling adds them)."""
-    rows = _decision_out(_decision_rows(spark, data_dir))
-    counts = sampling.class_histogram(rows, LABEL)
-    if not counts:
-        return rows
-    rarest = sampling.minority_of(counts)
-    return prepare.union_all(rows, prepare.filter_class(rows, LABEL, rarest))
+    """Decision rows and, once more, the rows of the rarest class (as oversampling adds them)."""
+    return sampling.repeat_rarest(_decision_out(_decision_rows(spark, data_dir)), LABEL)
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +201,8 @@ def rebalance_training_set(
     if sampling_name not in ("oversampling", "undersampling"):
         raise ValueError("sampling must be 'oversampling' or 'undersampling'")
     train = split_rows(trip_table(spark, data_dir), seed).where(F.col("part") == "train")
-    counts = sampling.class_histogram(train, LABEL)
-    copies = sampling.rebalance_copies(LABEL, TRIP_KEY, counts, seed, sampling_name, mode)
-    out = train.select(TRIP_KEY, LABEL, copies.alias("copies"))
-    return out.where(F.col("copies") >= 1)
+    out = sampling.with_copies(train, TRIP_KEY, LABEL, seed, {"copies": sampling_name}, mode)
+    return out.where(F.col("copies") >= 1).select(TRIP_KEY, LABEL, "copies")
 
 
 def _coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +235,6 @@ def encode_unseen_keep(spark: SparkSession, data_dir: str, cut: str = "2026-03-2
     cut_ts = F.to_timestamp_ntz(F.lit(cut))
     earlier = rows.where(F.col("tpep_pickup_datetime") < cut_ts)
     later = rows.where(F.col("tpep_pickup_datetime") >= cut_ts)
-    labels = encode.learn_labels(earlier, ATTRIBUTES)
-    coded = encode.index_categories(later, ATTRIBUTES, labels)
+    coded = encode.index_categories(later, ATTRIBUTES, encode.learn_codes(earlier, ATTRIBUTES))
     return coded.select(TRIP_KEY, *[f"{c}_index" for c in ATTRIBUTES])
 

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.impurity import check_criterion
-from .encode import indexers, learn_labels
+from .encode import check_bins, indexers, learn_labels
 
 DEFAULT_DEPTH = 5
 MAX_DEPTH = 30
@@ -84,21 +84,6 @@ class FittedTree:
         return self.model.transform(df)
 
 
-def bins_needed(feature_labels: Mapping[str, Sequence[str]]) -> dict[str, int]:
-    """Bins a nominal feature needs: its category count plus one for unseen values."""
-    return {c: len(v) + 1 for c, v in feature_labels.items()}
-
-
-def check_bins(feature_labels: Mapping[str, Sequence[str]], max_bins: int) -> None:
-    """Refuse a fit whose bin limit is below some feature's category count (plus one)."""
-    for column, needed in bins_needed(feature_labels).items():
-        if needed > max_bins:
-            raise ValueError(
-                f"feature {column!r} has {needed - 1} categories and needs {needed} bins, "
-                f"more than max_bins={max_bins}"
-            )
-
-
 def _pieces(patterns: DataFrame, weight: str, n_patterns: int, max_bins: int) -> DataFrame:
     """Split each pattern into equal pieces, so that there are at least ``max_bins`` rows.
 
@@ -130,7 +115,7 @@ def fit_tree(
     features = tuple(features)
     weight = weight or count
     if feature_labels is None or class_labels is None:
-        learned = learn_labels(patterns, [*features, label], weight=count, by_value=[label])
+        learned = learn_labels(patterns, [*features, label], weight=count, by_value=[label], max_bins=params.max_bins)
         feature_labels = feature_labels if feature_labels is not None else {c: learned[c] for c in features}
         class_labels = class_labels if class_labels is not None else learned[label]
     feature_labels = {c: list(feature_labels[c]) for c in features}

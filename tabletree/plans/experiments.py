@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.draws import SPLIT, uniform
-from ..operators.encode import learn_labels
+from ..operators.encode import check_bins, learn_labels
 from ..operators.sampling import with_fold
-from ..operators.tree import TreeParams, check_bins, evaluate_patterns, fit_tree
+from ..operators.tree import TreeParams, evaluate_patterns, fit_tree
 from .training import DecisionTable, Evaluation, split_rows
 
 PARALLELISM = 4
@@ -60,7 +60,7 @@ def cross_validate(
     rows = split_rows(table, seed, train_fraction).where(F.col("part") == "train")
     rows = with_fold(rows, table.key, seed, folds)
     patterns = rows.groupBy("fold", *table.features, table.label).agg(F.count(F.lit(1)).alias("n")).persist()
-    feature_labels = learn_labels(patterns, table.features, weight="n")
+    feature_labels = learn_labels(patterns, table.features, weight="n", max_bins=min(bins))
     class_labels = learn_labels(patterns, [table.label], weight="n", by_value=[table.label])[table.label]
     for b in bins:
         check_bins(feature_labels, b)
@@ -107,7 +107,7 @@ def sweep(
     )
     train = patterns.where(F.col("part") == "train").drop("part")
     test = patterns.where(F.col("part") == "test").drop("part")
-    feature_labels = learn_labels(train, table.features, weight="n")
+    feature_labels = learn_labels(train, table.features, weight="n", max_bins=min(s.max_bins for s in settings))
     class_labels = learn_labels(train, [table.label], weight="n", by_value=[table.label])[table.label]
     n_train = int(train.agg(F.sum("n")).collect()[0][0] or 0)
 

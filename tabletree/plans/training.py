@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sampling import SAMPLINGS, class_histogram, rebalance_copies, with_split
+from ..operators.sampling import SAMPLINGS, with_copies, with_split
 from ..operators.tree import FittedTree, TreeParams, evaluate_patterns, fit_tree, python_accuracy
 from . import store
 
@@ -66,20 +66,14 @@ def part(patterns: DataFrame, name: str) -> DataFrame:
 def training_weights(
     table: DecisionTable,
     train_rows: DataFrame,
-    train_counts: dict,
     seed: int,
     samplings: Sequence[str],
     mode: str = "even",
 ) -> DataFrame:
     """Training patterns with ``n`` and one summed copy count ``w_<sampling>`` per sampling."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for s in samplings:
-        if s == "none":
-            aggs.append(F.count(F.lit(1)).alias("w_none"))
-        else:
-            copies = rebalance_copies(table.label, table.key, train_counts, seed, s, mode)
-            aggs.append(F.sum(copies).cast("bigint").alias(f"w_{s}"))
-    return train_rows.groupBy(*table.features, table.label).agg(*aggs)
+    rows = with_copies(train_rows, table.key, table.label, seed, {f"w_{s}": s for s in samplings}, mode)
+    sums = [F.sum(f"w_{s}").cast("bigint").alias(f"w_{s}") for s in samplings]
+    return rows.groupBy(*table.features, table.label).agg(F.count(F.lit(1)).alias("n"), *sums)
 
 
 def fit_and_evaluate(
@@ -114,8 +108,7 @@ def compare_samplings(
         train_rows = rows.where(F.col("part") == "train")
         test = rows.where(F.col("part") == "test").groupBy(*table.features, table.label).agg(F.count(F.lit(1)).alias("n"))
         test = test.persist()
-        counts = class_histogram(train_rows, table.label)
-        weights = training_weights(table, train_rows, counts, seed, samplings, mode).persist()
+        weights = training_weights(table, train_rows, seed, samplings, mode).persist()
         try:
             from .experiments import run_parallel
 

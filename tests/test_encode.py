@@ -33,3 +33,23 @@ def test_assembled_features_are_ordered_and_nominal(spark):
     assert "nominal" in attrs
     arr = encode.assemble_features(coded, ["a_index", "b_index"]).collect()
     assert [r.features for r in arr] == [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
+
+
+def test_a_column_of_many_values_is_coded(spark):
+    import pytest
+
+    from tabletree.operators.tree import fit_tree
+
+    # 700,000 values once each, one value in a third of the rows, and a null.
+    n = 700_000
+    rows = spark.range(n).selectExpr("id", "lpad(id, 7, '0') as x", "'p' as y")
+    hot = spark.range(n, n + n // 2).selectExpr("id", "'hot' as x", "'q' as y")
+    null = spark.range(-1, 0).selectExpr("id", "cast(null as string) as x", "'q' as y")
+    df = rows.unionByName(hot).unionByName(null)
+    coded = encode.index_categories(df, ["x", "y"])
+    wrong = "x_index != case when id >= 700000 then 0 when id = -1 then 700001 else id + 1 end"
+    assert coded.where(f"x_index is null or {wrong}").count() == 0
+    assert coded.count() == n + n // 2 + 1
+    assert coded.where("y_index != if(y = 'p', 0, 1)").count() == 0
+    with pytest.raises(ValueError, match="700001 categories"):
+        fit_tree(df.selectExpr("x", "y", "1 as n"), ["x"], "y")

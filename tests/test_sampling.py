@@ -72,3 +72,28 @@ def test_rebalancing_is_narrow(spark):
     df = class_sizes(spark, {"a": 60, "b": 20})
     plan = sampling.oversample(df, "id", "class", 1)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan and "PythonUDF" not in plan
+
+
+def test_a_label_of_many_classes_is_rebalanced(spark):
+    # One class holds a third of the rows; 20,000 others have one or two each.
+    n = 20_000
+    rare = spark.range(n).selectExpr("id", "concat('c', id) as class")
+    twice = spark.range(n, n + 5000).selectExpr("id", f"concat('c', id - {n}) as class")
+    hot = spark.range(n + 5000, n + 15_000).selectExpr("id", "'hot' as class")
+    df = rare.unionByName(twice).unionByName(hot)
+    totals = sampling.oversample(df, "id", "class", 5).groupBy("class").agg(F.sum("copies").alias("n"))
+    low, high, classes = totals.agg(F.min("n"), F.max("n"), F.count("*")).first()
+    assert (low, high, classes) == (10_000, 10_000, n + 1)
+    kept = dict(sampling.undersample(df, "id", "class", 5).groupBy("class").count().collect())
+    assert all(kept[f"c{i}"] == 1 for i in range(5000, n)) and kept.get("hot", 0) <= 8
+    again = sampling.repeat_rarest(df, "class").groupBy("class").count().where("class = 'c9999' or class = 'c9998'").collect()
+    assert dict(again) == {"c9999": 2, "c9998": 1}
+
+
+def test_rows_without_a_class(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id long, class string")
+    over = {r.id: r.copies for r in sampling.oversample(df, "id", "class", 1).collect()}
+    assert over == {1: 1, 2: 1, 3: 2, 4: 1}
+    assert 4 not in {r.id for r in sampling.undersample(df, "id", "class", 1).collect()}
+    none = df.where("class is null")
+    assert sampling.undersample(none, "id", "class", 1).count() == 0 and sampling.oversample(none, "id", "class", 1).count() == 1
