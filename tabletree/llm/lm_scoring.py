@@ -130,8 +130,9 @@ def _step(texts: DataFrame, model: ClassModel) -> np.ndarray:
 
     rows = texts.mapInArrow(gradient, "slot long, " + ", ".join(f"{n} float" for n in names))
     out = np.zeros((2 * SLOTS, 2, CLASSES))
-    for slot, *sums in rows.groupBy("slot").agg(*map(F.sum, names)).collect():  # a row per slot at most
-        out[slot] = np.array(sums).reshape(2, CLASSES)
+    sums = rows.groupBy("slot").agg(*map(F.sum, names)).toArrow()  # a row per slot at most
+    slot, *sums = (c.to_numpy() for c in sums.columns)
+    out[slot] = np.stack(sums, axis=1).reshape(-1, 2, CLASSES)
     return out
 
 
@@ -140,12 +141,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
     counts = stored(count_words(texts), "word-counts")
     endings = counts.groupBy(F.col("word").bitwiseAND(0xFFFF).alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    endings = sorted(endings.collect(), key=lambda r: (r["ending"] != 0, -r["n"], r["ending"]))  # 65,536 rows at most
+    ending, n, words = (c.to_numpy() for c in endings.toArrow().columns)  # 65,536 rows at most
+    order = np.lexsort((ending, -n, ending != 0))
     class_of = np.full(1 << 16, CLASSES - 1)
-    sums = np.zeros((CLASSES, 2))
-    for rank, row in enumerate(endings):
-        class_of[row["ending"]] = c = min(rank, CLASSES - 1)
-        sums[c] += row["n"], row["words"]
+    class_of[ending[order]] = np.minimum(np.arange(len(order)), CLASSES - 1)
+    sums = np.stack([np.bincount(class_of[ending], of, CLASSES) for of in (n, words)], axis=1)
     # Unseen words have the weight of one more occurrence in each class.
     model = ClassModel(class_of, np.log(sums[:, 0] + 1).astype(np.float32), np.zeros((2 * SLOTS, CLASSES), np.float32), np.log10(sums.sum(axis=1) + 1))
     model.bias -= np.log(sums[:, 0].sum() + CLASSES).astype(np.float32)
@@ -163,8 +163,8 @@ def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
         if held > HEAD:
             break
         least = row["n"]
-    top = counts.where(F.col("n") >= least).toPandas().sort_values("word")
-    head = top.word.to_numpy().view(np.uint64), top.n.to_numpy()
+    top = counts.where(F.col("n") >= least).toArrow()
+    head = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(head[0])
     return LanguageModel(model, counts, int(sums[:, 0].sum()), int(sums[:, 1].sum()), (head[0][order], head[1][order]), least)
 
