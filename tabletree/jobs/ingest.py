@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import ingest
 from ..sources.tables import TRIPS_SCHEMA, read_trips, table_path
@@ -40,28 +40,26 @@ def ingest_trip_files(
 
     Files whose column types differ from the declared schema are rejected
     whole before any row is read.  Each run writes a new version folder
-    (``<work>/ingest-<id>``) holding the clean table partitioned by pickup
-    date and the quarantine with reasons; nothing earlier is touched, and a
-    rerun or a restart produces an equal table with one row per trip id.
+    (``<work>/ingest-<id>/trips``) holding the clean table (``part=clean``) and
+    the quarantine with reasons (``part=quarantine``), each partitioned by
+    pickup date; nothing earlier is touched, and a rerun or a restart produces
+    an equal table with one row per trip id.
     Returns the clean table of this run.
     """
-    out = f"{work(spark, 'ingest_trip_files', work_dir)}/ingest-{uuid.uuid4().hex[:12]}"
+    run = f"{work(spark, 'ingest_trip_files', work_dir)}/ingest-{uuid.uuid4().hex[:12]}"
+    out = f"{run}/trips"
     source = source or table_path(data_dir, "trips")
     good, bad = ingest.check_files(spark, source)
     if bad:
-        spark.createDataFrame([(f,) for f in bad], "file string").write.parquet(f"{out}/rejected_files")
+        spark.createDataFrame([(f,) for f in bad], "file string").write.parquet(f"{run}/rejected_files")
     if not good:
         raise ValueError(f"no trip file under {source} has the declared schema")
     trips = spark.read.schema(TRIPS_SCHEMA).parquet(*good)
-    distinct = ingest.one_per_trip(trips)
-    tagged = distinct.withColumn("reason", ingest.invalid_reason(month))
-    # Both outputs come from one de-duplicating shuffle: the tagged rows are
-    # kept (spilling to disk as needed) for the two writes, then released.
-    tagged = tagged.withColumn("pickup_date", F.to_date(F.col(ingest.PICKUP))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = tagged.where(F.col("reason").isNull()).drop("reason")
-        clean.sortWithinPartitions("pickup_date").write.partitionBy("pickup_date").parquet(f"{out}/clean")
-        tagged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    finally:
-        tagged.unpersist()
-    return spark.read.parquet(f"{out}/clean").select(*TRIP_COLUMNS, "pickup_date")
+    tagged = ingest.one_per_trip(trips).withColumn("reason", ingest.invalid_reason(month))
+    tagged = tagged.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    # Both tables come from one write. Rows of a date meet in few tasks, so that
+    # files don't multiply; Spark splits a date that is too large for one.
+    dated = tagged.withColumn("pickup_date", F.to_date(F.col(ingest.PICKUP))).hint("rebalance", "part", "pickup_date")
+    dated.write.partitionBy("part", "pickup_date").parquet(out)
+    stored = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("part", T.StringType()), T.StructField("pickup_date", T.DateType())])
+    return spark.read.schema(stored).parquet(out).where("part = 'clean'").select(*TRIP_COLUMNS, "pickup_date")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,29 +75,32 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _compatible(found: T.StructType, declared: T.StructType) -> bool:
-    have = {f.name: f.dataType for f in found}
-    return all(f.name in have and have[f.name] == f.dataType for f in declared)
+def _common_schema(spark: SparkSession, files: list[str]) -> T.StructType | None:
+    """The schema of all ``files`` together; ``None`` when two of them give a column different types."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
 
 
 def check_files(spark: SparkSession, path: str, declared: T.StructType = TRIPS_SCHEMA) -> tuple[list[str], list[str]]:
-    """Split the files under ``path`` into (accepted, rejected) by their footer schema.
+    """Split the files under ``path`` into (accepted, rejected) by the schema in their footers.
 
-    Footers are read with one parallel schema-merge job first; only when that
-    finds a conflict are the files checked one by one to name the bad ones.
+    A file is rejected when it gives a declared column another type. A column
+    that it lacks is read as null.  Spark reads the footers of many files in
+    one job; a group with a wrong type is halved until its bad files are found.
     """
-    files = list_files(spark, path)
-    if not files:
-        return [], []
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(*files).schema
-        if _compatible(merged, declared) and all(
-            merged[f.name].dataType == f.dataType for f in declared
-        ):
-            return files, []
-    except Exception:
-        pass
-    good, bad = [], []
-    for f in files:
-        (good if _compatible(spark.read.parquet(f).schema, declared) else bad).append(f)
-    return good, bad
+    types = {f.name: f.dataType for f in declared}
+    good, bad, groups = [], [], [list_files(spark, path)]
+    while groups:
+        files = groups.pop()
+        found = _common_schema(spark, files) if files else []
+        if found is not None and all(types.get(f.name, f.dataType) == f.dataType for f in found):
+            good += files
+        elif len(files) == 1:
+            bad += files
+        else:
+            groups += [files[: len(files) // 2], files[len(files) // 2 :]]
+    return sorted(good), sorted(bad)

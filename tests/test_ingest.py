@@ -63,3 +63,30 @@ def test_dedupe_counts_copies(spark, sf001):
     total = spark.read.parquet(f"{sf001}/trips.parquet").count()
     assert out.agg(F.sum("n_copies")).collect()[0][0] == total
     assert out.count() == out.select("trip_id").distinct().count()
+
+
+def test_a_file_is_judged_alike_whatever_lies_beside_it(spark, tmp_path):
+    good = spark.createDataFrame(_rows(), TRIPS_SCHEMA).coalesce(1)
+    files = {
+        "whole": good,
+        "lacking": good.drop("airport_fee"),
+        "wrong": good.withColumn("payment_type", F.col("payment_type").cast("string")),
+    }
+    for mix in (["lacking"], ["whole", "lacking"], ["whole", "lacking", "wrong"], ["wrong"]):
+        folder = tmp_path / "-".join(mix)
+        for name in mix:
+            files[name].write.parquet(str(folder / name))
+        accepted, rejected = ingest.check_files(spark, str(folder))
+        assert [f.split("/")[-2] for f in accepted] == sorted(set(mix) - {"wrong"})
+        assert [f.split("/")[-2] for f in rejected] == [n for n in mix if n == "wrong"]
+
+
+def test_ingest_writes_one_file_per_date_and_keeps_all_trips(spark, tmp_path, scratch):
+    import glob
+
+    days = [_trip(i, MARCH + dt.timedelta(days=i % 40), MARCH + dt.timedelta(days=i % 40, minutes=5)) for i in range(400)]
+    spark.createDataFrame(days, TRIPS_SCHEMA).repartition(16).write.parquet(str(tmp_path / "in"))
+    clean = ingest_jobs.ingest_trip_files(spark, str(tmp_path), source=str(tmp_path / "in"), work_dir=scratch)
+    assert clean.count() == sum(5 + i % 40 <= 31 for i in range(400))
+    files = glob.glob(f"{scratch}/ingest-*/trips/part=*/pickup_date=*/*.parquet")
+    assert len(files) == 40 and spark.read.parquet(*files).count() == 400
