@@ -44,7 +44,7 @@ def word_group_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     hashes = Stretches(data)(starts, ends)
     groups = np.zeros(len(hashes), np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         groups[: len(hashes) - k] += hashes[k:] * _ODD[k]
     groups = mix(groups)
     bounds = np.searchsorted(starts, np.cumsum([0] + [len((t or "").encode()) + 1 for t in texts])).tolist()

@@ -132,6 +132,12 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark, docs, empty):
     assert near_dedup.link_documents(empty).count() == 0
 
 
+def test_near_copies_in_partitions_of_few_words(spark):
+    texts = ["one two three four five"[:end] for end in (3, 7, 13, 18, 23)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize([*enumerate(texts)], len(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.n_shingles, r.kept) for r in near_dedup.link_documents(table, words=5).collect()} == {(i, 1, True) for i in range(5)}
+
+
 def test_language_of_held_out_texts(spark, sf01):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     models = language_id.fit(table.where("doc_id % 4 > 0"))
