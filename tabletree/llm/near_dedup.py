@@ -57,6 +57,10 @@ def word_group_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return out
 
 
+def set_key(members: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    return mix(members).sum(), np.bitwise_xor.reduce(members)
+
+
 def sketch(members: np.ndarray) -> np.ndarray:
     """One value per bin; two sets agree in a bin with the probability of their similarity."""
     bins = np.full(BINS, ~np.uint64(0))
@@ -104,52 +108,72 @@ def link_documents(
     all their members. ``component_id`` is the smallest id that links lead to.
     Texts without words, null ones too, have an empty set and no links. Ids are
     integers; rows of one id and different texts are told apart by their sets.
+    Rows without an id are linked like all others. They are kept only where
+    nothing they are linked with has an id, and then one of them.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.withColumn("mark", F.xxhash64("id", "text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = word_group_sets(batch.column(1).to_pylist(), words)
-            keys = np.array([[mix(s).sum(), np.bitwise_xor.reduce(s)] for s in sets], np.uint64).view(np.int64)
+            keys = np.array([set_key(s) for s in sets], np.uint64).view(np.int64)
             bands = [band_keys(sketch(s)).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), *map(pa.array, keys.T), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "key", "key2", "bands"])
+            columns = [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), *map(pa.array, keys.T), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n", "key", "key2", "bands"])
 
-    found = stored(rows.mapInArrow(summarise, "id long, n long, key long, key2 long, bands array<long>"), "sketches")
+    found = rows.mapInArrow(summarise, "id long, mark long, n long, key long, key2 long, bands array<long>")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
-    # Equal sets are one class, which its smallest id stands for.
-    classes = found.where("n > 0").groupBy("key", "key2", "n").agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("size"))
-    classes = stored(classes.select("key", "key2", "n", "size", "first.*"), "classes")
-    places = classes.select("id", "n", F.explode("bands").alias("bucket"))
+    # Equal sets are one class, which the number of its first row stands for: ids may be null or shared.
+    classes = found.where("n > 0").groupBy("key", "key2", "n").agg(
+        F.min(F.struct("row", "mark", "bands")).alias("first"), F.min("id").alias("id"), F.count("*").alias("size")
+    )
+    classes = stored(classes.select("key", "key2", "n", "size", "id", "first.*"), "classes")
+    places = classes.select("row", "n", F.explode("bands").alias("bucket"))
     shared = stored(places.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     members = stored(places.where(may_hold(bitmap(shared), F.col("bucket"))).join(shared, "bucket"), "members")
-    labels = _join_members(rows, members, words, percent)
+    wanted = classes.join(members.select("row").distinct(), "row", "left_semi")
+    labels = _join_members(members, _full_sets(rows, wanted, words), percent)
 
     # Only classes that stand for others or have joined some need to be looked up.
-    joined = classes.join(labels, F.col("id") == F.col("node"), "left").where("size > 1 or node is not null")
-    joined = joined.select("key", "key2", F.coalesce("label", "id").alias("component"))
-    own = F.xxhash64("id")
+    joined = classes.join(labels, F.col("row") == F.col("node"), "left").where("size > 1 or node is not null")
+    joined = stored(joined.select("key", "key2", "id", F.coalesce("label", "row").alias("label")), "joined")
+    lowest = joined.groupBy("label").agg(F.min("id").alias("component"))
+    joined = joined.select("key", "key2", "label").join(lowest, "label")
     looked_up = may_hold(bitmap(joined.select("key")), F.col("key")) & (F.col("n") > 0)
-    found = found.select("id", "n", F.when(looked_up, F.col("key")).otherwise(own).alias("key"), F.when(looked_up, F.col("key2")).alias("key2"))
-    component = F.coalesce("component", "id")
+    found = found.select("id", "n", "row", F.when(looked_up, F.col("key")).otherwise(F.xxhash64("row")).alias("key"), F.when(looked_up, F.col("key2")).alias("key2"))
+    # A label is the number of the first row of its component.
+    kept = F.when(F.col("label").isNull(), True).when(F.col("component").isNull(), F.col("row") == F.col("label"))
     return found.join(joined, ["key", "key2"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component", "id").alias("component_id"),
+        kept.otherwise(F.col("component").eqNullSafe(F.col("id"))).alias("kept"),
     )
 
 
-def _join_members(rows: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """(node, label) for the ids in ``members`` that have links within their buckets."""
+def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(id, members): the whole set of each class in ``wanted``, under the number of its first row."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [s.view(np.int64) for s in word_group_sets(batch.column(1).to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "members"])
-
-    wanted = members.select("id").distinct()
-    sets = rows.where(may_hold(bitmap(wanted), F.col("id"))).mapInArrow(full_sets, "id long, members array<long>")
-    sets = stored(sets, "sets")
-    links = rows.sparkSession.createDataFrame([], "a long, b long")
-    labels = rows.sparkSession.createDataFrame([], "node long, label long")
+            sets = word_group_sets(batch.column(1).to_pylist(), words)
+            keys = np.array([set_key(s) for s in sets], np.uint64).view(np.int64)
+            columns = [*map(pa.array, keys.T), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "key2", "members"])
+
+    sets = rows.where(may_hold(bitmap(wanted.select("mark")), F.col("mark"))).mapInArrow(full_sets, "key long, key2 long, members array<long>")
+    # Rows equal in id and text pass together; one set of each class is enough.
+    sets = sets.groupBy("key", "key2").agg(F.first("members").alias("members"))
+    return stored(sets.join(wanted.select("key", "key2", F.col("row").alias("id")), ["key", "key2"]).select("id", "members"), "sets")
+
+
+def _join_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, label) for the classes in ``members`` that have links within their buckets."""
+    members = members.withColumnRenamed("row", "id")
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    labels = members.sparkSession.createDataFrame([], "node long, label long")
     most = 1
     while True:
         open_ = members.join(labels, members.id == labels.node, "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label"))

@@ -138,6 +138,18 @@ def test_near_copies_in_partitions_of_few_words(spark):
     assert {(r.doc_id, r.n_shingles, r.kept) for r in near_dedup.link_documents(table, words=5).collect()} == {(i, 1, True) for i in range(5)}
 
 
+def test_near_copies_of_rows_without_an_id(spark):
+    base = [f"w{k}" for k in range(60)]
+    near, other = " ".join([*base, "new"]), " ".join(f"v{k}" for k in range(60))
+    rows = [*((i, " ".join(base)) for i in (None, 7, 5, 6)), (3, near), (9, near), (None, other), (None, other), (None, "alone"), (None, None)]
+    found = near_dedup.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=3).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == {
+        **{(i, 3, i == 3): 1 for i in (None, 3, 5, 6, 7, 9)},
+        (None, None, True): 3,
+        (None, None, False): 1,
+    }
+
+
 def test_language_of_held_out_texts(spark, sf01):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     models = language_id.fit(table.where("doc_id % 4 > 0"))
