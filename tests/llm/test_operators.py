@@ -206,6 +206,20 @@ def test_personal_data_by_pattern_and_by_label(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_beside_plain_words(spark):
+    # Made-up numbers.
+    rows = [(i, f"please call me at +1 (555) 555-01{i:02d} today") for i in range(20)]
+    rows += [(50, "or call me at 030 1234567, thanks"), (51, "we sold 030 1234567 of them"), (52, "call me at 10"), (53, f"phone: {'7' * 200} x")]
+    rows += [(60 + i, f"phone: +1 (555) 555-02{i:02d}") for i in range(20)]
+    rows += [(80 + i, f"paid with 411111111111{n} today") for i, n in enumerate(n for n in range(1000, 1200) if personal_data.luhn(f"411111111111{n}"))]
+    rows += [(49, "paid with 4111111111111112 today")]  # a wrong check digit
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = "ab=c&" * 20_000
+    assert personal_data.find_labels(pairs + "x@y.org", [("email", len(pairs), len(pairs) + 7)])[0][3:] == (3, len(pairs))
+    assert masked[50] == "or call me at <PHONE>, thanks" and masked[53] == "phone: <PHONE> x"
+    assert masked[51] == rows[21][1] and masked[52] == rows[22][1] and masked[49] == rows[-1][1]
+
+
 @pytest.mark.parametrize("head", [1_000_000, 3])
 def test_scores_of_texts(docs, empty, monkeypatch, head):
     monkeypatch.setattr(lm_scoring, "HEAD", head)
