@@ -136,15 +136,16 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tex
     """Learn from about ``texts_per_language`` whole texts of each language, chosen by a hash of the text.
 
     A fifth of them set the limits for rejection and take no part in the counts.
-    Rows without a text or a language are left out.
+    Copies of a text count once, so that none outweighs the others. Rows without
+    a text or a language are left out.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         raise ValueError("no labelled texts to learn from")
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.where(draw < F.element_at(share, F.col("lang"))).withColumn("calibrates", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
+    sample = rows.where(draw < F.element_at(share, F.col("lang"))).distinct().withColumn("calibrates", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

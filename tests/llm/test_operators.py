@@ -160,6 +160,15 @@ def test_language_of_held_out_texts(spark, sf01):
     assert {(r.lang_pred, r.score, r.rejected) for r in language_id.identify(odd, models).collect()} == {("und", 0.0, True)}
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    # Made-up texts.
+    draw = random.Random(8)
+    rows = [(" ".join("".join(draw.choices(letters, k=5)) for _ in range(30)), lang) for lang, letters in (("a", "abcdef"), ("b", "defghi")) for _ in range(30)]
+    once, often = (language_id.fit(spark.createDataFrame(r, "text string, lang string")) for r in (rows, rows + rows[:1] * 500))
+    assert all(np.array_equal(x, y) for a, b in zip(once.orders, often.orders, strict=True) for x, y in zip(a, b, strict=True))
+    assert np.allclose(once.limits, often.limits)
+
+
 def test_fingerprints_estimate_resemblance(docs, empty):
     texts = [t or "" for t in _texts()]
     for r in fingerprints.compare_with_edits(docs).collect():
