@@ -17,6 +17,8 @@ from . import (
     near_dedup,
     packing,
     personal_data,
+    pieces,
+    ranked_search,
     repeats,
     sharding,
 )
@@ -129,3 +131,20 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def encode_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again: token count and digests of both."""
+    path = _tokenizer(model)
+    decoded = pieces.decode_ids(pieces.encode_texts(_documents(spark, data_dir), path), path)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_search.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
