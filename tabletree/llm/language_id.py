@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bpe import slices
+from .batches import light_slices
 
 ORDER = 4
 UNKNOWN = "und"
 _BITS = np.uint64(16)
-#: Letters in lower case stay, all else separates words; 16 bits per character.
-_IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+#: Letters in lower case stay, all else separates words.
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def letter_groups(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,9 @@ def letter_groups(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     joined = gap + gap.join((t or "").lower().replace("\0", " ") + "\0" for t in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")
     text = np.cumsum(codes == 0) // ORDER
-    codes = np.where(_IS_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF) | (codes == 0), codes & 0xFFFF, 32)
+    letter = _IS_LETTER[codes]
+    codes = np.where(codes > 0xFFFF, codes & 0x7FFF | 0x8000, codes)  # 16 bits per character
+    codes = np.where(letter | (codes == 0), codes, 32)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
     codes, text = codes[keep].astype(np.uint64), text[keep]
@@ -137,18 +139,19 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tex
 
     A fifth of them set the limits for rejection and take no part in the counts.
     Copies of a text count once, so that none outweighs the others. Rows without
-    a text or a language are left out.
+    a text or a language are left out. Without any such row, or any letter in them,
+    the models know no language.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModels([], [], 0.0)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < F.element_at(share, F.col("lang"))).distinct().withColumn("calibrates", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in light_slices(batches):
             langs = np.array(batch.column(0).to_pylist(), object)
             groups, text = letter_groups(batch.column(1).to_pylist())
             for lang in {*langs}:
@@ -159,7 +162,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tex
     counts = learned.mapInArrow(count, "lang string, letters long, n long").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()
     if not len(counts):
-        raise ValueError("the labelled texts have no letters")
+        return LanguageModels([], [], 0.0)
     models = fit_counts(counts)
     shown = entropies(sample.where("calibrates").select("text", "lang"), models, "text").where("n_letters > 0")
     names = models.languages
@@ -180,7 +183,7 @@ def entropies(rows: DataFrame, models: LanguageModels, text_col: str) -> DataFra
     rows = rows.select(*others, text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in light_slices(batches):
             found, sizes = shared.value.cross_entropy(batch.column(len(others)).to_pylist())
             columns = [*batch.columns[:-1], pa.array([*found], pa.list_(pa.float64())), pa.array(sizes.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, [*others, "entropies", "n_letters"])
@@ -194,9 +197,13 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
     ``score`` is the share of the best language in the likelihood of the text.
     Texts that are null or have no letter get the language ``und``, score 0 and
-    are rejected; equal entropies go to the first language by name.
+    are rejected, and so are all texts if the models know no language. Equal
+    entropies go to the first language by name.
     """
-    rows = entropies(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), models, "text")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    if not models.languages:
+        return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    rows = entropies(rows, models, "text")
     best = F.array_min("entropies")
     place = F.array_position("entropies", best).cast("int")
     limits = F.array(*[F.lit(float(x)) for x in (models.limits if models.limits is not None else [np.inf] * len(models.languages))])

@@ -3,10 +3,13 @@
 A text's set holds its distinct groups of consecutive words. The sketch puts the
 set's members into bins, round after round with new hashes, until every bin is
 filled; a bin keeps its smallest value of the earliest round. Sets that agree on
-a band of bins meet in a bucket. There they are compared with a few leaders at a
-time instead of each with each, and a bucket is done once all its sets are
-joined or every set that isn't has been a leader. So no link is lost between
-sets that share a bucket, however large the bucket is.
+a band of bins meet in a bucket. There they are compared with a leader first,
+which joins what is alike. Sets that are left may share a bucket only for common
+content, and comparing each with each would not end. But two linked sets always
+share one of their rarest members, so those left meet anew by these. They are
+compared with ever more leaders, until all are joined or every set that isn't has
+been a leader. So no link is lost between sets that share a bucket, however large
+the bucket is.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import slices
+from .batches import light_slices
 from .hashing import Stretches, mix
 from .membership import bitmap, may_hold
 from .storage import stored
@@ -28,6 +31,8 @@ BANDS, BINS_PER_BAND = 36, 7
 BINS = BANDS * BINS_PER_BAND
 #: How many times as many leaders a bucket may have from turn to turn.
 LEADERS = 16
+#: Sets that show which members are common. They only set an order: results don't depend on it.
+SHOWN, COMMON = 2_000, 100_000
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
@@ -115,7 +120,7 @@ def link_documents(
     rows = rows.withColumn("mark", F.xxhash64("id", "text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in light_slices(batches):
             sets = word_group_sets(batch.column(1).to_pylist(), words)
             keys = np.array([set_key(s) for s in sets], np.uint64).view(np.int64)
             bands = [band_keys(sketch(s)).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
@@ -157,7 +162,7 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(id, members): the whole set of each class in ``wanted``, under the number of its first row."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in light_slices(batches):
             sets = word_group_sets(batch.column(1).to_pylist(), words)
             keys = np.array([set_key(s) for s in sets], np.uint64).view(np.int64)
             columns = [*map(pa.array, keys.T), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
@@ -169,9 +174,43 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return stored(sets.join(wanted.select("key", "key2", F.col("row").alias("id")), ["key", "key2"]).select("id", "members"), "sets")
 
 
+def _by_rare_members(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, id, n): the sets of ``open_`` under their rarest members, where others share these.
+
+    Of two sets that share ``percent`` in a hundred of all their members, each
+    lacks few of the other's. So their first common member in any one order is
+    among the first of both: those that are left when ``percent`` of the set is
+    taken away, and one more.
+    """
+    ids = stored(open_.select("id").distinct(), "open")
+    sets = stored(sets.where(may_hold(bitmap(ids), F.col("id"))).join(ids, "id", "left_semi"), "open-sets")
+    every = max(1, ids.count() // SHOWN)
+    shown = sets.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select(F.explode("members").alias("member"))
+    counts = shown.groupBy("member").count().where("count > 1").orderBy(F.desc("count"), "member").limit(COMMON).toPandas().sort_values("member")
+    common, often = counts["member"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in light_slices(batches):
+            first = []
+            for members in batch.column(1):
+                members = members.values.to_numpy()
+                seen = np.zeros(len(members), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, members), len(common) - 1)
+                    seen = np.where(common[at] == members, often[at], 0)
+                left = len(members) + percent * len(members) // -100 + 1
+                first.append(members[np.lexsort((members, seen))[:left]])
+            sizes = pa.array([len(m) for m in batch.column(1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(first, pa.list_(pa.int64()))], ["id", "n", "first"])
+
+    places = stored(sets.select("id", "members").mapInArrow(rarest, "id long, n long, first array<long>"), "rarest").select("id", "n", F.explode("first").alias("bucket"))
+    shared = stored(places.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
+    return stored(places.where(may_hold(bitmap(shared), F.col("bucket"))).join(shared, "bucket").select("bucket", "id", "n"), "members")
+
+
 def _join_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) for the classes in ``members`` that have links within their buckets."""
-    members = members.withColumnRenamed("row", "id")
+    members = members.withColumnRenamed("row", "id").select("bucket", "id", "n")
     links = members.sparkSession.createDataFrame([], "a long, b long")
     labels = members.sparkSession.createDataFrame([], "node long, label long")
     most = 1
@@ -184,22 +223,27 @@ def _join_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
             F.min(F.struct("size", "first", "label")).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high")
         )
         leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
-        met = stored(open_.join(leaders.where("low != high").select("bucket", "leaders"), "bucket"), "met")
+        leaders = stored(leaders.where("low != high").select("bucket", "leaders"), "leaders")
+        met = open_.join(leaders, "bucket")
         pairs = met.select("id", "n", "label", F.explode("leaders").alias("leader")).where("label != leader.label")
         pairs = pairs.select(F.col("leader.first.id").alias("a"), F.col("id").alias("b"), "n", F.col("leader.first.n").alias("leader_n"))
-        pairs = pairs.where(f"100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)").distinct()
+        pairs = stored(pairs.where(f"100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)").distinct(), "pairs")
+        # Only the sets of these pairs are shuffled.
+        compared = sets.where(may_hold(bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id"))), F.col("id")))
         common = F.size(F.array_intersect("a_set", "b_set"))
         checked = (
-            pairs.join(sets.select(F.col("id").alias("b"), F.col("members").alias("b_set")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("members").alias("a_set")), "a")
+            pairs.join(compared.select(F.col("id").alias("b"), F.col("members").alias("b_set")), "b")
+            .join(compared.select(F.col("id").alias("a"), F.col("members").alias("a_set")), "a")
             .where(100 * common >= percent * (F.col("n") + F.col("leader_n") - common))
             .select("a", "b")
         )
         new = stored(checked, "links")
+        members = stored(met.where("not exists(leaders, x -> x.first.id = id)").select("bucket", "id", "n"), "members")
         if new.limit(1).count():
             links = links.union(new)
             labels = components(links)
-        members = met.where("not exists(leaders, x -> x.first.id = id)").select("bucket", "id", "n")
         if not members.limit(1).count():
             return labels
+        if most == 1:
+            members = _by_rare_members(members, sets, percent)
         most *= LEADERS

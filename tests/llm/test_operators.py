@@ -150,6 +150,33 @@ def test_near_copies_of_rows_without_an_id(spark):
     }
 
 
+def test_near_copies_among_texts_of_much_common_content(spark):
+    # Made-up texts: all share 60 words, and some of them nearly all words.
+    draw = random.Random(9)
+    common = " ".join(f"c{k}" for k in range(60))
+    own = [" ".join(f"o{i}x{k}" for k in range(25)) for i in range(150)]
+    texts = [f"{common} {o}" for o in own] + [f"{common} {o} new{i}" for i, o in enumerate(own[:40])]
+    rows = [*enumerate(texts)]
+    draw.shuffle(rows)
+    found = near_dedup.link_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 150 if i >= 150 else i for i in range(190)}
+
+
+def test_letters_are_judged_by_whole_code_points(spark):
+    # Made-up texts.
+    rows = [("abc cab bca " * 9 + str(i), "a") for i in range(9)] + [("\U00020000\U00020001 " * 9 + str(i), "b") for i in range(9)]
+    models = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    odd = spark.createDataFrame([(1, "😀😀 12"), (2, "\U00020000 \U00020001"), (3, "cab")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(odd, models).collect()} == {1: "und", 2: "b", 3: "a"}
+
+
+@pytest.mark.parametrize("rows", [[], [("some text", None)], [(None, "en")], [("12 ?", "en")]])
+def test_without_labelled_letters_no_language_is_known(spark, rows):
+    models = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    table = spark.createDataFrame([(1, "some text"), (None, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.lang_pred, r.score, r.rejected) for r in language_id.identify(table, models).collect()} == {(1, "und", 0.0, True), (None, "und", 0.0, True)}
+
+
 def test_language_of_held_out_texts(spark, sf01):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     models = language_id.fit(table.where("doc_id % 4 > 0"))
