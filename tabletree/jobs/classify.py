@@ -179,3 +179,36 @@ def train_evaluate_log(
     evaluation = compare_samplings(trip_table(spark, data_dir), seed, params, [sampling], mode)[sampling]
     row = log_evaluation(spark, evaluation, seed, sampling, f"{out}/runs", f"{out}/models")
     return spark.createDataFrame([tuple(row[f.name] for f in RUNS_SCHEMA)], RUNS_SCHEMA)
+
+
+def train_pick_score(
+    spark: SparkSession,
+    data_dir: str,
+    position: int = 0,
+    seed: int = 42,
+    depth: int | None = 5,
+    criterion: str = "gini",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Train, save and log a tree, then pick a saved model from the list and score all trips with it.
+
+    Every training job that is given the same ``work_dir`` saves its models and
+    logs its runs there, so models of earlier jobs can be picked too.
+    ``position`` counts from the newest, 0 being the tree trained here; one that
+    no saved model has is an error.  The model is read back from its stored path
+    and sees the five traits only.  Returns one row per decision row: ``trip_id,
+    part`` (of this job's split), ``actual, predicted, run_id``.
+    """
+    params = TreeParams(depth, criterion)
+    out = work(spark, "train_pick_score", work_dir)
+    table = trip_table(spark, data_dir)
+    log_evaluation(spark, classify(table, seed, params), seed, "none", f"{out}/runs", f"{out}/models")
+    picked = store.pick_model(store.registered_runs(spark, out), position)
+    rows = split_rows(table, seed).select(TRIP_KEY, "part", *table.features, F.col(table.label).alias("actual"))
+    return store.load_model(picked["model_path"]).transform(rows).select(
+        TRIP_KEY,
+        "part",
+        "actual",
+        F.col(PREDICTED_LABEL).try_cast(_label_type(table)).alias("predicted"),
+        F.lit(picked["run_id"]).alias("run_id"),
+    )

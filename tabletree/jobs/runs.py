@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import runlog
+from ..plans.store import distinct_runs, newest_first, pick_model, saved_models
 from ..sources.tables import read_table
 from .common import work
 
 
-def distinct_runs(runs: DataFrame) -> DataFrame:
-    """A retried append repeats a run row exactly; keep one per run id."""
-    return runs.dropDuplicates(["run_id"])
-
-
-def newest_first(runs: DataFrame) -> DataFrame:
-    return runs.orderBy(F.col("run_ts").desc(), F.col("run_id").asc())
-
-
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_runs(read_table(spark, data_dir, "runs"))
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _runs(spark, data_dir).where(F.col("model_path").isNotNull())
+    return saved_models(read_table(spark, data_dir, "runs"))
 
 
 def model_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -46,15 +38,8 @@ def model_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def model_pick(spark: SparkSession, data_dir: str, position: int = 0) -> DataFrame:
     """The saved model at ``position`` of the newest-first list; out of range is an error."""
-    if isinstance(position, bool) or not isinstance(position, int) or position < 0:
-        raise IndexError(f"model position must be a non-negative integer, got {position!r}")
-    picked = newest_first(_saved(spark, data_dir)).offset(position).limit(1)
-    rows = picked.select("run_id", "model_path").collect()
-    if not rows:
-        raise IndexError(f"no saved model at position {position}")
-    return spark.createDataFrame(
-        [(position, rows[0]["run_id"], rows[0]["model_path"])], "position int, run_id string, model_path string"
-    )
+    picked = pick_model(read_table(spark, data_dir, "runs"), position)
+    return spark.createDataFrame([(position, picked["run_id"], picked["model_path"])], "position int, run_id string, model_path string")
 
 
 def latest_model_per_sampling(spark: SparkSession, data_dir: str) -> DataFrame:

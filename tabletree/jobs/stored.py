@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import label_text
-from ..operators import explain, stored
+from ..operators import explain, routing, stored
 from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY, TRIP_SOURCE_COLUMNS
 from ..operators.tree import accuracy
 from ..plans import store
 from ..session import new_run_id
 from ..sources.tables import read_table
 from .common import trip_table, work
-from .runs import distinct_runs, newest_first
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = distinct_runs(read_table(spark, data_dir, "runs"))
-    return runs.where(F.col("model_path").isNotNull())
+    return store.saved_models(read_table(spark, data_dir, "runs"))
 
 
 def tree_node_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +50,7 @@ def default_run_id(spark: SparkSession, data_dir: str, at_once: int = 8) -> str:
     )
     tried = 0
     while True:
-        newest = newest_first(stored_runs).select("run_id").limit(tried + at_once).collect()
+        newest = store.newest_first(stored_runs).select("run_id").limit(tried + at_once).collect()
         order = [r["run_id"] for r in newest[tried:]]
         if not order:
             raise stored.StoredModelError("the store holds no well-formed saved tree")
@@ -71,9 +69,15 @@ def _compiled(spark: SparkSession, data_dir: str, run_id: str | None) -> stored.
 
 
 def _routed(spark: SparkSession, data_dir: str, run_id: str | None, with_path: bool = False) -> DataFrame:
-    tree = _compiled(spark, data_dir, run_id)
+    run_id = run_id or default_run_id(spark, data_dir)
+    nodes, labels = (t.where(F.col("run_id") == run_id) for t in (_nodes(spark, data_dir), _labels(spark, data_dir)))
     rows = trip_table(spark, data_dir).rows
-    return stored.route(rows, tree, ATTRIBUTES, with_path=with_path)
+    if nodes.limit(stored.MAX_TREE_NODES + 1).count() > stored.MAX_TREE_NODES:
+        problem = explain.check_trees(nodes.select("run_id").limit(1), nodes, labels).first()["problem"]
+        if problem:
+            raise stored.StoredModelError(f"run {run_id!r} can't be used: {problem}")
+        return routing.route_rows(rows, nodes, labels, ATTRIBUTES, with_path=with_path)
+    return stored.route(rows, _compiled(spark, data_dir, run_id), ATTRIBUTES, with_path=with_path)
 
 
 def model_load_score(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -123,6 +127,32 @@ def stored_model_accuracy(
     return spark.createDataFrame([row], result.schema)
 
 
+def rank_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's accuracy on the current decision rows, best first.
+
+    Each distinct pattern of traits passes each tree once, whatever the number
+    of trips.  Equally good models go by the newest run, then by run id.  A
+    saved run whose tree or labels are missing or malformed keeps its row, with
+    null counts and rank.
+    """
+    saved = _saved_runs(spark, data_dir).select("run_id", "run_ts", F.col("accuracy").alias("logged_accuracy"))
+    nodes, labels = _nodes(spark, data_dir), _labels(spark, data_dir)
+    good = explain.check_trees(saved, nodes, labels).where("problem is null").select("run_id").checkpoint()
+    rows = trip_table(spark, data_dir).rows
+    patterns = rows.groupBy(routing.pattern_of(ATTRIBUTES).alias("pattern"), label_text(F.col(LABEL)).alias("actual"))
+    patterns = patterns.agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n_rows = patterns.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).first()[0]
+    routed = routing.route_patterns(patterns, nodes.join(good, "run_id", "left_semi"), labels.join(good, "run_id", "left_semi"))
+    right = routed.join(patterns.withColumnRenamed("actual", "predicted"), ["pattern", "predicted"])
+    right = right.groupBy("run_id").agg(F.sum("n").cast("bigint").alias("n_correct"))
+    scored = good.join(right, "run_id", "left").select("run_id", F.coalesce("n_correct", F.lit(0).cast("bigint")).alias("n_correct"))
+    scored = scored.join(saved.select("run_id", "run_ts"), "run_id")
+    ranked = routing.numbered(scored, [F.col("n_correct").desc(), F.col("run_ts").desc(), F.col("run_id").asc()], "rank")
+    out = saved.select("run_id", "logged_accuracy").join(ranked.drop("run_ts"), "run_id", "left")
+    total = F.when(F.col("rank").isNotNull(), F.lit(n_rows))
+    return out.select("run_id", total.alias("n_rows"), "n_correct", accuracy(F.col("n_correct"), total).alias("accuracy"), "logged_accuracy", "rank")
+
+
 def unseen_categories(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Decision values that stored model ``run_id`` has no label for, with their row counts."""
     run_id = run_id or default_run_id(spark, data_dir)

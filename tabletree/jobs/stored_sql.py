@@ -136,6 +136,41 @@ SELECT (SELECT run_id FROM ({DEFAULT_RUN}) p) AS run_id, CAST(count(*) AS BIGINT
 FROM ({ROUTED}) r
 """
 
+RANK_STORED_MODELS = f"""
+WITH RECURSIVE
+saved AS (SELECT DISTINCT ON (run_id) run_id, run_ts, accuracy FROM runs WHERE model_path IS NOT NULL),
+good AS (SELECT run_id FROM ({TREE_NODE_CHECK}) c WHERE problem IS NULL),
+n AS (SELECT * FROM {_NODES} x WHERE run_id IN (SELECT run_id FROM good)),
+lab AS (SELECT DISTINCT ON (run_id, column_name, position) run_id, column_name, position, label FROM index_labels),
+code AS (SELECT run_id, column_name, label, min(position) AS position FROM lab GROUP BY run_id, column_name, label),
+k AS (SELECT run_id, column_name, count(*) AS k FROM lab GROUP BY run_id, column_name),
+p AS (SELECT [CAST(A1 AS VARCHAR), CAST(A2 AS VARCHAR), CAST(A3 AS VARCHAR), CAST(A4 AS VARCHAR), CAST(A5 AS VARCHAR)] AS v,
+             CAST(class AS VARCHAR) AS actual, count(*) AS n FROM ({DECISION_ROWS}) d GROUP BY ALL),
+walk(run_id, v, node) AS (
+  SELECT good.run_id, q.v, 0 FROM good, (SELECT DISTINCT v FROM p) q
+  UNION ALL
+  SELECT w.run_id, w.v,
+         CASE WHEN list_contains(n.split.leftCategoriesOrThreshold, CAST(coalesce(c.position, k.k, 0) AS DOUBLE))
+              THEN n.leftChild ELSE n.rightChild END
+  FROM walk w JOIN n ON n.run_id = w.run_id AND n.id = w.node AND n.leftChild <> -1
+       LEFT JOIN code c ON c.run_id = w.run_id AND c.column_name = {_FEATURE} AND c.label = w.v[n.split.featureIndex + 1]
+       LEFT JOIN k ON k.run_id = w.run_id AND k.column_name = {_FEATURE}),
+hits AS (
+  SELECT w.run_id, CAST(sum(p.n) AS BIGINT) AS n_correct
+  FROM walk w JOIN n ON n.run_id = w.run_id AND n.id = w.node AND n.leftChild = -1
+       JOIN lab cl ON cl.run_id = w.run_id AND cl.column_name = 'class' AND cl.position = CAST(n.prediction AS INTEGER)
+       JOIN p ON p.v = w.v AND p.actual = cl.label
+  GROUP BY w.run_id),
+scored AS (
+  SELECT s.run_id, (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM p) AS n_rows, coalesce(h.n_correct, 0) AS n_correct,
+         CAST(row_number() OVER (ORDER BY coalesce(h.n_correct, 0) DESC, s.run_ts DESC, s.run_id) AS INTEGER) AS rank
+  FROM saved s JOIN good USING (run_id) LEFT JOIN hits h USING (run_id))
+SELECT s.run_id, x.n_rows, x.n_correct,
+       CASE WHEN x.n_rows > 0 THEN CAST(round(CAST(x.n_correct AS DECIMAL(38, 10)) / x.n_rows, 5) AS DOUBLE) END AS accuracy,
+       s.accuracy AS logged_accuracy, x.rank
+FROM saved s LEFT JOIN scored x USING (run_id)
+"""
+
 UNSEEN_CATEGORIES = f"""
 WITH pick AS ({DEFAULT_RUN}),
 d AS ({DECISION_ROWS}),

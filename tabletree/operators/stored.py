@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.text import label_text
 from .explain import CLASS_NAME, FEATURE_NAMES
 
-# A stored tree larger than this is not broadcast.
+# A stored tree larger than this doesn't travel with the tasks; ``routing`` serves it level by level.
 MAX_TREE_NODES = 1 << 20
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.prepare import LABEL
@@ -22,8 +22,8 @@ from ..sources.tables import INDEX_LABELS_SCHEMA, RUNS_SCHEMA, TREE_NODES_SCHEMA
 
 
 def now_utc() -> dt.datetime:
-    """Current UTC time to the second, without a zone (the run table's clock)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """Current UTC time without a zone (the run table's clock); its fraction keeps runs of one second in order."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def save_model(fitted: FittedTree, models_dir: str, run_id: str) -> str:
@@ -65,6 +65,35 @@ def append_runs(spark: SparkSession, runs_path: str, rows: list[dict]) -> DataFr
     return frame
 
 
+def distinct_runs(runs: DataFrame) -> DataFrame:
+    """A retried append repeats a run row exactly; keep one per run id."""
+    return runs.dropDuplicates(["run_id"])
+
+
+def newest_first(runs: DataFrame) -> DataFrame:
+    return runs.orderBy(F.col("run_ts").desc(), F.col("run_id").asc())
+
+
+def saved_models(runs: DataFrame) -> DataFrame:
+    """The runs that saved their model, one row each."""
+    return distinct_runs(runs).where(F.col("model_path").isNotNull())
+
+
+def pick_model(runs: DataFrame, position: int) -> Row:
+    """The run row of the saved model at ``position`` of the newest-first list; out of range is an error."""
+    if isinstance(position, bool) or not isinstance(position, int) or position < 0:
+        raise IndexError(f"model position must be a non-negative integer, got {position!r}")
+    picked = newest_first(saved_models(runs)).offset(position).first()
+    if picked is None:
+        raise IndexError(f"no saved model at position {position}")
+    return picked
+
+
+def registered_runs(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The run table that all jobs given the folder ``work_dir`` append to."""
+    return spark.read.schema(RUNS_SCHEMA).parquet(f"{work_dir.rstrip('/')}/runs")
+
+
 def saved_tree_nodes(spark: SparkSession, model_path: str, run_id: str) -> DataFrame:
     """The saved tree's nodes in the store layout; ``rawCount`` counts training rows.
 

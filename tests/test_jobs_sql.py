@@ -57,6 +57,7 @@ PAIRS = {
     "load_cases_table": (cases.load_cases_table, cases_sql.LOAD_CASES_TABLE),
     "upsert_cases": (cases.upsert_cases, cases_sql.UPSERT_CASES),
     "model_top_n": (runs.model_top_n, runs_sql.MODEL_TOP_N),
+    "rank_stored_models": (stored.rank_stored_models, stored_sql.RANK_STORED_MODELS),
     "model_pick": (runs.model_pick, runs_sql.MODEL_PICK),
     "latest_model_per_sampling": (runs.latest_model_per_sampling, runs_sql.LATEST_MODEL_PER_SAMPLING),
     "run_summary": (runs.run_summary, runs_sql.RUN_SUMMARY),
