@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cases as case_ops
-from ..operators import catalog, prepare
-from ..operators.tree import TreeParams
+from ..operators import catalog, explain, prepare
+from ..operators.encode import learn_labels
+from ..operators.tree import TreeParams, exact_search, fit_tree
+from ..plans import store as model_store
 from ..plans.training import DecisionTable, classify, log_evaluation
+from ..session import new_run_id
 from ..sources.tables import CASES_SCHEMA, read_table
 from .common import METRICS_SCHEMA, frame, work
 
 CASE_ATTRIBUTES = ("A1", "A2", "A3", "A4", "A5")
+QUESTION_TREE_SCHEMA = (
+    "node_id int, parent_id int, answers array<string>, field string, question string, prediction string, n_rows bigint, n_predicted bigint"
+)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,3 +187,35 @@ def classify_cases(
     evaluation = classify(case_decision_table(spark, data_dir), seed, params)
     log_evaluation(spark, evaluation, seed, "none", f"{out}/runs", f"{out}/models")
     return frame(spark, [(evaluation.n_train, evaluation.n_test, evaluation.n_correct, evaluation.accuracy)], METRICS_SCHEMA)
+
+
+def case_question_tree(spark: SparkSession, data_dir: str, depth: int | None = 5, work_dir: str | None = None) -> DataFrame:
+    """The case table as a readable tree: what to ask next, where each answer leads, and the class predicted there.
+
+    All complete cases train one Gini tree whose every split is the best of all
+    two-way splits of one attribute.  One row per node, numbered in preorder from
+    0: the answers to the parent's question that lead there, the attribute asked
+    about next with its question (null at a leaf), the predicted class, the cases
+    at the node and those of that class.  Without complete cases there is no tree
+    and no row.
+    """
+    table = case_decision_table(spark, data_dir)
+    patterns = table.rows.groupBy(*table.features, table.label).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        labels = learn_labels(patterns, [*table.features, table.label], weight="n", by_value=[table.label])
+        classes = labels.pop(table.label)
+        if not classes:
+            return frame(spark, [], QUESTION_TREE_SCHEMA)
+        max_bins, classes = exact_search(labels, classes)
+        fitted = fit_tree(patterns, table.features, table.label, TreeParams(depth, "gini", max_bins), feature_labels=labels, class_labels=classes)
+    finally:
+        patterns.unpersist()
+    run_id = new_run_id()
+    path = model_store.save_model(fitted, f"{work(spark, 'case_question_tree', work_dir)}/models", run_id)
+    nodes = model_store.saved_tree_nodes(spark, path, run_id)
+    index_labels = model_store.fitted_index_labels(spark, fitted, run_id)
+    questions = explain.question_tree(
+        explain.explain_trees(nodes, index_labels, feature_names=table.features), index_labels, read_table(spark, data_dir, "attribute_dictionary")
+    )
+    predicted = nodes.select(F.col("id").alias("node_id"), F.round(F.get("impurityStats", F.col("prediction").cast("int"))).cast("bigint").alias("n_predicted"))
+    return questions.join(predicted, "node_id").select("node_id", "parent_id", "answers", "field", "question", "prediction", "n_rows", "n_predicted")

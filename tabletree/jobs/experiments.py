@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.impurity import CRITERIA
+from ..operators.ingest import PICKUP, invalid_reason, month_bounds
+from ..operators.prepare import ATTRIBUTES, LABEL, trip_decision_rows
 from ..operators.sampling import SAMPLINGS
 from ..operators.tree import TreeParams, evaluate_patterns, fit_tree
 from ..plans import experiments, store
 from ..plans.training import Evaluation, compare_samplings, log_evaluation, part, split_patterns
 from ..session import new_run_id
+from ..sources.tables import read_trips
 from .common import frame, trip_table, work
+from .ingest import DATA_MONTH
 
 
 def compare_sampling(
@@ -146,3 +152,25 @@ def compare_sampling_extremes(
     dropped (undersampling).
     """
     return compare_sampling(spark, data_dir, seed, depth, criterion, "extremes", work_dir)
+
+
+def retrain_by_week(spark: SparkSession, data_dir: str, month: str = DATA_MONTH, depth: int | None = 5, criterion: str = "gini") -> DataFrame:
+    """Does weekly retraining pay? Each week's trips, scored by a tree of all earlier weeks and by the first week's.
+
+    Weeks are seven days from the first of ``month``, by pickup; the last may be
+    shorter.  Only valid trips of the month count.  One row for every week after
+    the first: ``week_start, n_train, n_test, n_correct, n_correct_first``; a
+    count is null where its tree had nothing to learn from.
+    """
+    start, end = month_bounds(month)
+    trips = read_trips(spark, data_dir).where(invalid_reason(month).isNull())
+    rows = trip_decision_rows(trips, extra=(PICKUP,))
+    week = F.floor(F.date_diff(F.to_date(PICKUP), F.to_date(F.lit(start.date().isoformat()))) / 7).cast("int")
+    patterns = rows.groupBy(week.alias("period"), *ATTRIBUTES, LABEL).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        weeks = -(-(end - start).days // 7)
+        results = experiments.retrain_each_period(patterns, weeks, ATTRIBUTES, LABEL, TreeParams(depth, criterion))
+    finally:
+        patterns.unpersist()
+    out = [(start.date() + dt.timedelta(weeks=w), r.n_train, r.n_test, r.n_correct, r.n_correct_first) for w, r in enumerate(results, 1)]
+    return frame(spark, out, "week_start date, n_train bigint, n_test bigint, n_correct bigint, n_correct_first bigint")

@@ -201,6 +201,24 @@ def explain_trees(
     )
 
 
+def question_tree(explained: DataFrame, labels: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One tree's explained nodes as questions: what each asks, and which answers lead to it.
+
+    ``dictionary`` names columns (``attribute_field_name``, ``attribute_name``);
+    of several rows for one column the smallest id counts.
+    """
+    names = dictionary.groupBy(F.col("attribute_field_name").alias("feature")).agg(F.min(F.struct("id", "attribute_name")).alias("name"))
+    values = labels.groupBy(F.col("column_name").alias("asked")).agg(F.array_sort(F.collect_set("label")).alias("values"))
+    parents = explained.where(~F.col("is_leaf")).select(F.col("node_id").alias("parent_id"), F.col("feature").alias("asked"), "left_values")
+    # Nodes are numbered in preorder: the left child follows its parent.
+    left = F.col("node_id") == F.col("parent_id") + 1
+    answers = F.filter("values", lambda v: F.array_contains("left_values", v) == left)
+    joined = explained.drop("left_values").join(parents, "parent_id", "left").join(values, "asked", "left").join(names, "feature", "left")
+    return joined.select(
+        "node_id", "parent_id", answers.alias("answers"), F.col("feature").alias("field"), F.col("name.attribute_name").alias("question"), "prediction", "n_rows"
+    )
+
+
 def check_trees(
     saved_runs: DataFrame,
     nodes: DataFrame,

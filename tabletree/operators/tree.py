@@ -43,6 +43,8 @@ DEFAULT_DEPTH = 5
 MAX_DEPTH = 30
 FEATURES_COL = "features"
 PATTERNS_PER_PARTITION = 20_000
+# Values of a feature, the unseen one included, whose splits can all be tried.
+MAX_VALUES_EXACT = 14
 PREDICTED_LABEL = "predicted_label"
 # What a tree without training rows predicts; no label equals it.
 NO_CLASS = ""
@@ -66,6 +68,20 @@ class TreeParams:
             raise ValueError("max_bins must be an integer of at least 2")
 
 
+def exact_search(feature_labels: Mapping[str, Sequence[str]], class_labels: Sequence[str]) -> tuple[int, list[str]]:
+    """(max_bins, class labels) with which MLlib tries every two-way split of each feature at each node.
+
+    It does so with three or more classes only, if there are bins for all splits;
+    their number doubles with every value.  With two classes it tries the cuts in
+    the order of one class's rows, which can miss the best split, so a third
+    class without rows is declared.
+    """
+    column, values = max(((c, len(v) + 1) for c, v in feature_labels.items()), key=lambda x: x[1])
+    if values > MAX_VALUES_EXACT:
+        raise ValueError(f"feature {column!r} has {values - 1} values, too many to try every split of them")
+    return max(TreeParams.max_bins, 2**values), [*class_labels, NO_CLASS] if len(class_labels) == 2 else [*class_labels]
+
+
 @dataclass
 class FittedTree:
     model: PipelineModel

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.draws import SPLIT, uniform
 from ..operators.encode import check_bins, learn_labels
 from ..operators.sampling import with_fold
-from ..operators.tree import TreeParams, evaluate_patterns, fit_tree
+from ..operators.tree import TreeParams, correct, evaluate_patterns, fit_tree
 from .training import DecisionTable, Evaluation, split_rows
 
 PARALLELISM = 4
@@ -167,3 +167,45 @@ def seed_repeats(
         return dict(zip(seeds, results))
     finally:
         patterns.unpersist()
+
+
+@dataclass
+class PeriodResult:
+    """A period's rows, those of all earlier ones, and how many the retrained and the first tree predict."""
+
+    n_train: int
+    n_test: int
+    n_correct: int | None
+    n_correct_first: int | None
+
+
+def retrain_each_period(
+    patterns: DataFrame, periods: int, features: Sequence[str], label: str, params: TreeParams, parallelism: int = PARALLELISM
+) -> list[PeriodResult]:
+    """Fit a tree on all rows before each period but the first, and score the period with it and with the first tree.
+
+    ``patterns`` holds (period from 0, features, label, n): every fit sums up
+    what it needs from this one aggregate, so the rows are read once.
+    """
+    sizes = {r["period"]: int(r["n"]) for r in patterns.groupBy("period").agg(F.sum("n").alias("n")).collect()}
+    before = [sum(sizes.get(p, 0) for p in range(period)) for period in range(periods)]
+
+    def hits(period: int) -> dict[int, int]:
+        """Rows that the tree of all earlier periods predicts: by period for the first tree, else in ``period``."""
+        if not before[period]:
+            return {}
+        train = patterns.where(F.col("period") < period).groupBy(*features, label).agg(F.sum("n").alias("n"))
+        fitted = fit_tree(train, features, label, params)
+        scored = fitted.transform(patterns.where(F.col("period") >= 1 if period == 1 else F.col("period") == period))
+        return {r["period"]: int(r["n"]) for r in scored.groupBy("period").agg(F.sum(F.when(correct(label), F.col("n")).otherwise(0)).alias("n")).collect()}
+
+    found = run_parallel([lambda p=p: hits(p) for p in range(1, periods)], parallelism)
+    return [
+        PeriodResult(
+            before[p],
+            sizes.get(p, 0),
+            found[p - 1].get(p, 0) if before[p] else None,
+            found[0].get(p, 0) if before[1] else None,
+        )
+        for p in range(1, periods)
+    ]
