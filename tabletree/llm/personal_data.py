@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .bpe import slices
 from .membership import bitmap, may_hold
-from .storage import stored
+from .storage import free_name, stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Different seeds that a label needs, its lowest score, and the turns of scoring.
@@ -66,7 +66,8 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then kind in the order of ``KINDS``; a match that fails its check is dropped."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
     for match in _IP.finditer(text):
-        if all(int(part) <= 255 for part in match.group().split(".") if len(part) < 50) and max(map(len, match.group().split("."))) < 50:
+        parts = [part.lstrip("0") for part in match.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = match.group().replace(" ", "").replace("-", "")
@@ -250,8 +251,9 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     added = stored(found.select("row_key", "added").dropDuplicates(["row_key"]), "added-spans")
     key = F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
     has_more = may_hold(bitmap(added.select("row_key")), key)
-    more = docs.where(has_more).withColumn("row_key", key).join(added, "row_key", "left").drop("row_key")
-    rows = docs.where(~has_more).withColumn("added", F.lit(None).cast(_SPANS)).unionByName(more)
+    row_key, spans = free_name(docs, "row_key"), free_name(docs, "added")
+    more = docs.where(has_more).withColumn(row_key, key).join(added.toDF(row_key, spans), row_key, "left").drop(row_key)
+    rows = docs.where(~has_more).withColumn(spans, F.lit(None).cast(_SPANS)).unionByName(more)
     names, at = docs.columns, docs.columns.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import free_name
+
 #: Bytes of text meant for one bucket.
 BUCKET_BYTES = 16 << 20
 #: Buckets of a shard at least, so that small tables are dealt to several tasks too.
@@ -29,13 +31,13 @@ def shard_of(key: Column, shards: int) -> Column:
     return best["shard"]
 
 
-def shuffle_buckets(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def shuffle_buckets(batches: Iterator[pa.RecordBatch], seed: int, bucket_col: str = "bucket", first_col: str = "first_slot") -> Iterator[pa.RecordBatch]:
     """Shuffle each bucket of a partition sorted by bucket; a bucket's first row holds its first slot."""
 
     def shuffled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(parts)
-        shard, bucket, first = (rows.column(n)[0].as_py() for n in ("shard", "bucket", "first_slot"))
-        rows = rows.slice(1).drop(["bucket", "first_slot"])
+        shard, bucket, first = (rows.column(n)[0].as_py() for n in ("shard", bucket_col, first_col))
+        rows = rows.slice(1).drop([bucket_col, first_col])
         order = np.arange(len(rows))
         np.random.default_rng([seed, shard, bucket]).shuffle(order)  # Fisher-Yates
         slots = pa.array(np.arange(first, first + len(rows)), pa.int64())
@@ -43,7 +45,7 @@ def shuffle_buckets(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        starts = np.flatnonzero(batch.column("first_slot").is_valid().to_numpy(zero_copy_only=False))
+        starts = np.flatnonzero(batch.column(first_col).is_valid().to_numpy(zero_copy_only=False))
         begin = 0
         for start in starts.tolist():
             if start > begin:
@@ -65,37 +67,32 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
     rows without an id share a shard. An empty table gives an empty one.
     """
     spark: SparkSession = docs.sparkSession
-    docs = docs.drop("shard", "slot", "bucket", "first_slot")
+    docs = docs.drop("shard", "slot")
+    bucket, first_slot = free_name(docs, "bucket"), free_name(docs, "first_slot")
     total = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, -(-total // (shards * BUCKET_BYTES)))
     places = docs.withColumns(
         {
             "shard": shard_of(F.col(id_col), shards),
-            "bucket": F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col(id_col).cast("string"), F.col(text_col).cast("string"))), F.lit(buckets)),
+            bucket: F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col(id_col).cast("string"), F.col(text_col).cast("string"))), F.lit(buckets)),
         }
     )
     # Where each bucket starts in its shard: one row per bucket, sent along as the bucket's first row.
-    counts = places.groupBy("shard", "bucket").count()
-    before = F.sum("count").over(_before()) - F.col("count")
-    first = counts.select("shard", "bucket", before.alias("first_slot"))
+    counts = places.groupBy("shard", bucket).count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(bucket)) - F.col("count")
+    first = counts.select("shard", bucket, before.alias(first_slot))
     rows = (
-        places.withColumn("first_slot", F.lit(None).cast("long"))
+        places.withColumn(first_slot, F.lit(None).cast("long"))
         .unionByName(first, allowMissingColumns=True)
-        .repartition(_tasks(spark, shards * buckets), "shard", "bucket")
-        .sortWithinPartitions("shard", "bucket", F.col("first_slot").asc_nulls_last(), id_col)
+        .repartition(_tasks(spark, shards * buckets), "shard", bucket)
+        .sortWithinPartitions("shard", bucket, F.col(first_slot).asc_nulls_last(), id_col)
     )
-    kept = [f for f in rows.schema if f.name not in ("bucket", "first_slot")]
+    kept = [f for f in rows.schema if f.name not in (bucket, first_slot)]
     schema = T.StructType([*kept, T.StructField("slot", T.LongType())])
-    written = rows.mapInArrow(lambda batches: shuffle_buckets(batches, seed), schema)
+    written = rows.mapInArrow(lambda batches: shuffle_buckets(batches, seed, bucket, first_slot), schema)
     written.write.partitionBy("shard").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def _before():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("shard").orderBy("bucket")
-
-
 def _tasks(spark: SparkSession, buckets: int) -> int:
     return max(1, min(buckets, max(buckets // 2, int(spark.conf.get("spark.sql.shuffle.partitions")))))
