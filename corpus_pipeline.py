@@ -10,48 +10,51 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletree.llm import exact_dedup, language_id, near_dedup, packing, personal_data
 from tabletree.llm.membership import bitmap, may_hold
-from tabletree.llm.storage import stored
+from tabletree.llm.storage import free_name, stored
+
+
+def _key() -> Column:
+    """Tells rows apart by id and text: either may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in ``dropped``; only rows that may be dropped are looked up."""
-    key = F.xxhash64("doc_id", "text")
     dropped = stored(dropped.select("row_key").distinct(), "dropped")
-    suspect = may_hold(bitmap(dropped), key)
-    checked = docs.where(suspect).withColumn("row_key", key).join(dropped, "row_key", "left_anti").drop("row_key")
+    suspect, name = may_hold(bitmap(dropped), _key()), free_name(docs, "row_key")
+    checked = docs.where(suspect).withColumn(name, _key()).join(dropped.toDF(name), name, "left_anti").drop(name)
     return docs.where(~suspect).unionByName(checked)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in none of the languages that the labelled documents show."""
-    if not docs.where("lang is not null and text is not null").limit(1).count():
-        return docs
+    """Drop texts that are in none of the languages that the labelled documents show; without labels all stay."""
     models = language_id.fit(docs)
-    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = language_id.identify(docs, models, id_col="row_key")
-    return _without(docs.drop("row_key"), found.where("rejected"))
+    if not models.languages:
+        return docs
+    found = language_id.identify(docs.select(_key().alias("row_key"), "text"), models, id_col="row_key")
+    return _without(docs, found.where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    copies = exact_dedup.find_copies(docs, carry={"row_key": F.xxhash64("doc_id", "text")})
+    copies = exact_dedup.find_copies(docs, carry={"row_key": _key()})
     # Rows alike in id and text share a key: one of them stays.
     twice = copies.groupBy("row_key").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
     gone = _without(docs, copies.where("not kept").select("row_key"))
     again = twice.where("n > 1 and kept").select("row_key")
-    single = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(again, "row_key", "left_semi")
-    return gone.unionByName(single.dropDuplicates(["row_key"]).drop("row_key"))
+    name = free_name(docs, "row_key")
+    single = docs.withColumn(name, _key()).join(again.toDF(name), name, "left_semi")
+    return gone.unionByName(single.dropDuplicates([name]).drop(name))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of texts linked by 80 % common groups of five words."""
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = near_dedup.link_documents(keyed, id_col="row_key")
+    found = near_dedup.link_documents(docs.select(_key().alias("row_key"), "text"), id_col="row_key")
     return _without(docs, found.where("not kept"))
 
 
