@@ -126,7 +126,8 @@ def _codes(model: Column, columns: Sequence[str], feature_names: Sequence[str])
     )
 
 
-def _walk(codes: Column, nodes: Column, steps: int, with_path: bool) -> Column:
+def walk(codes: Column, nodes: Column, steps: int, with_path: bool) -> Column:
+    """The node a row reaches in ``steps`` steps from the root or before, and optionally all on its way."""
     if with_path:
         start = F.struct(F.lit(0).alias("node"), F.array(F.lit(0)).alias("path"))
     else:
@@ -166,7 +167,7 @@ def route(
     model = model_column(tree)
     staged = rows.withColumn("__model", model)
     m = F.col("__model")
-    walked = _walk(_codes(m, columns, tree.feature_names), m["nodes"], tree.steps, with_path)
+    walked = walk(_codes(m, columns, tree.feature_names), m["nodes"], tree.steps, with_path)
     out = staged.withColumn("__walk", walked)
     leaf = F.get(m["nodes"], F.col("__walk.node"))
     out = out.withColumn("leaf_id", F.when(leaf["left"] < 0, F.col("__walk.node")).cast("int")).withColumn(

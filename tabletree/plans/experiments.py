@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.draws import SPLIT, uniform
+from ..operators.depths import evaluate_depths
 from ..operators.encode import check_bins, learn_labels
 from ..operators.sampling import with_fold
 from ..operators.tree import TreeParams, correct, evaluate_patterns, fit_tree
@@ -64,25 +65,22 @@ def cross_validate(
     class_labels = learn_labels(patterns, [table.label], weight="n", by_value=[table.label])[table.label]
     for b in bins:
         check_bins(feature_labels, b)
-    grid = [(d, b) for d in depths for b in bins]
-
-    def one(d: int, b: int, k: int) -> float | None:
+    def one(b: int, k: int) -> dict[int, float | None]:
+        """Accuracy on fold ``k`` by depth, from one fit."""
         fitted = fit_tree(
             patterns.where(F.col("fold") != k).drop("fold"),
             table.features,
             table.label,
-            TreeParams(d, criterion, b),
+            TreeParams(max(depths), criterion, b),
             feature_labels=feature_labels,
             class_labels=class_labels,
         )
-        r = evaluate_patterns(fitted, patterns.where(F.col("fold") == k).drop("fold")).collect()[0]
-        return r["n_correct"] / r["n_test"] if r["n_test"] else None
+        found = evaluate_depths(fitted, patterns.where(F.col("fold") == k).drop("fold"), depths)
+        return {d: n_correct / n if n else None for d, (n, n_correct) in found.items()}
 
-    tasks = [lambda d=d, b=b, k=k: one(d, b, k) for d, b in grid for k in range(folds)]
-    scores = run_parallel(tasks, parallelism)
-    results = [
-        GridResult(d, b, scores[i * folds : (i + 1) * folds]) for i, (d, b) in enumerate(grid)
-    ]
+    scores = run_parallel([lambda b=b, k=k: one(b, k) for b in bins for k in range(folds)], parallelism)
+    by_bins = {b: scores[i * folds : (i + 1) * folds] for i, b in enumerate(bins)}
+    results = [GridResult(d, b, [of_fold[d] for of_fold in by_bins[b]]) for d in depths for b in bins]
     return results, patterns, feature_labels, class_labels
 
 
@@ -98,7 +96,7 @@ def sweep(
     train_fraction: float = 0.7,
     parallelism: int = PARALLELISM,
 ) -> list[Evaluation]:
-    """One split shared by every setting; one fit and one test evaluation per setting."""
+    """One split shared by every setting; settings that differ in depth alone share one fit, their deepest."""
     patterns = (
         split_rows(table, seed, train_fraction)
         .groupBy("part", *table.features, table.label)
@@ -111,13 +109,20 @@ def sweep(
     class_labels = learn_labels(train, [table.label], weight="n", by_value=[table.label])[table.label]
     n_train = int(train.agg(F.sum("n")).collect()[0][0] or 0)
 
-    def one(params: TreeParams) -> Evaluation:
+    depths: dict[tuple[str, int], list[int]] = {}
+    for s in settings:
+        depths.setdefault((s.criterion, s.max_bins), []).append(s.depth)
+
+    def one(kind: tuple[str, int]) -> dict[TreeParams, Evaluation]:
+        params = TreeParams(max(depths[kind]), *kind)
         fitted = fit_tree(train, table.features, table.label, params, feature_labels=feature_labels, class_labels=class_labels)
-        r = evaluate_patterns(fitted, test).collect()[0]
-        return Evaluation(fitted, n_train, int(r["n_test"]), int(r["n_correct"]))
+        found = evaluate_depths(fitted, test, depths[kind])
+        return {TreeParams(d, *kind): Evaluation(fitted, n_train, *counts) for d, counts in found.items()}
 
     try:
-        return run_parallel([lambda p=p: one(p) for p in settings], parallelism)
+        results = run_parallel([lambda kind=kind: one(kind) for kind in depths], parallelism)
+        found = {params: evaluation for of_kind in results for params, evaluation in of_kind.items()}
+        return [found[s] for s in settings]
     finally:
         patterns.unpersist()
 
