@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import cases as case_ops
 from ..operators import catalog, explain, prepare
 from ..operators.encode import learn_labels
+from ..operators.runlog import path_exists
 from ..operators.tree import TreeParams, exact_search, fit_tree
 from ..plans import store as model_store
 from ..plans.training import DecisionTable, classify, log_evaluation
@@ -18,6 +19,7 @@ from ..sources.tables import CASES_SCHEMA, read_table
 from .common import METRICS_SCHEMA, frame, work
 
 CASE_ATTRIBUTES = ("A1", "A2", "A3", "A4", "A5")
+MANIFEST_SCHEMA = "version long, buckets int, bucket int, folder string"
 QUESTION_TREE_SCHEMA = (
     "node_id int, parent_id int, answers array<string>, field string, question string, prediction string, n_rows bigint, n_predicted bigint"
 )
@@ -73,31 +75,56 @@ def upsert_cases(spark: SparkSession, data_dir: str, batches: int = 3, work_dir:
 class CaseStore:
     """A case table keyed by id whose merges replace older versions of a case.
 
-    Each merge writes the merged table to a new folder and then points the
-    table at it, so a failed merge leaves the previous version in place and a
-    repeated merge is a no-op.  Null-id rows are left out; ``reject`` reports rows.
+    The ids are dealt to buckets, each a folder of its own, and a manifest names
+    every bucket's current folder.  A merge reads and writes only the buckets of
+    its ids, in new folders, and then adds their names to the manifest in one
+    append.  So a failed merge leaves the table as it was, and a repeated one
+    changes nothing.  A store opened on a folder that holds one goes on with it.
+    Null-id rows are left out; ``reject`` reports rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        namespace = f"tabletree_{uuid.uuid4().hex[:12]}"
-        catalog.create_namespace(spark, namespace, self.root)
-        self.table = f"{namespace}.cases"
-        first = f"{self.root}/cases/v-{uuid.uuid4().hex[:12]}"
-        spark.createDataFrame([], CASES_SCHEMA).write.parquet(first)
-        spark.sql(f"CREATE TABLE {self.table} USING parquet LOCATION '{first}'")
+        self.manifest = f"{self.root}/cases/manifest"
+        self.table = f"cases_{uuid.uuid4().hex[:12]}"
+        self.buckets, self.version, self.folders = buckets, 0, {}
+        if path_exists(spark, self.manifest):
+            for r in spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest).orderBy("version").collect():
+                self.buckets, self.version = r["buckets"], r["version"]
+                self.folders[r["bucket"]] = r["folder"]
+        self.read().createOrReplaceTempView(self.table)
+
+    def read(self) -> DataFrame:
+        """The table as of the last merge; also the temporary view ``table``."""
+        if not self.folders:
+            return self.spark.createDataFrame([], CASES_SCHEMA)
+        return self.spark.read.schema(CASES_SCHEMA).parquet(*self.folders.values())
 
     def reject(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/rejected")
 
     def merge(self, batch: DataFrame) -> None:
-        current = self.spark.table(self.table)
-        merged = case_ops.latest_per_id(current.unionByName(batch.select(*current.columns)))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
+        batch = batch.select(*CASES_SCHEMA.names).where(F.col("id").isNotNull())
+        touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        held = [self.folders[b] for b in touched if b in self.folders]
+        if held:
+            batch = self.spark.read.schema(CASES_SCHEMA).parquet(*held).unionByName(batch)
         target = f"{self.root}/cases/v-{uuid.uuid4().hex[:12]}"
-        merged.select(*current.columns).write.parquet(target)
-        self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{target}'")
-        self.spark.catalog.refreshTable(self.table)
+        merged = case_ops.latest_per_id(batch).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        merged.write.partitionBy("bucket").parquet(target)
+        self._publish({b: f"{target}/bucket={b}" for b in touched})
+
+    def _publish(self, folders: dict[int, str]) -> None:
+        named = F.explode(F.create_map(*[F.lit(x) for b, folder in folders.items() for x in (b, folder)])).alias("bucket", "folder")
+        rows = self.spark.range(1, numPartitions=1).select(F.lit(self.version + 1).cast("long").alias("version"), F.lit(self.buckets).alias("buckets"), named)
+        rows.write.mode("append").parquet(self.manifest)
+        self.version += 1
+        self.folders |= folders
+        self.read().createOrReplaceTempView(self.table)
 
 
 def table_create(spark: SparkSession, data_dir: str, namespace: str | None = None, work_dir: str | None = None) -> DataFrame:

@@ -87,7 +87,7 @@ def format_line(run_ts: Column, accuracy: Column, depth: Column, criterion: Colu
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -106,7 +106,7 @@ def append_log_lines(runs: DataFrame, log_dir: str) -> int:
         "run_id",
         format_line(F.col("run_ts"), F.col("accuracy"), F.col("depth"), F.col("criterion"), F.col("seed"), F.col("sampling")).alias("line"),
     ).dropDuplicates(["run_id"])
-    if _exists(spark, records_path):
+    if path_exists(spark, records_path):
         known = spark.read.parquet(records_path).select("run_id")
         lines = lines.join(known, ["run_id"], "left_anti")
     batch = uuid.uuid4().hex[:12]

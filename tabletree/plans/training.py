@@ -103,22 +103,18 @@ def compare_samplings(
     train_fraction: float = 0.7,
 ) -> dict[str, Evaluation]:
     """One split; the training part rebalanced each way; all scored on one test part."""
-    rows = split_rows(table, seed, train_fraction).persist()
+    # The rows are read again for the copy counts, rather than kept: only patterns are cached.
+    rows = split_rows(table, seed, train_fraction)
+    test = part(split_patterns(table, seed, train_fraction), "test").persist()
+    weights = training_weights(table, rows.where(F.col("part") == "train"), seed, samplings, mode).persist()
     try:
-        train_rows = rows.where(F.col("part") == "train")
-        test = rows.where(F.col("part") == "test").groupBy(*table.features, table.label).agg(F.count(F.lit(1)).alias("n"))
-        test = test.persist()
-        weights = training_weights(table, train_rows, seed, samplings, mode).persist()
-        try:
-            from .experiments import run_parallel
-
-            results = run_parallel([lambda s=s: fit_and_evaluate(weights, test, table, params, weight=f"w_{s}") for s in samplings])
-            return dict(zip(samplings, results))
-        finally:
-            weights.unpersist()
-            test.unpersist()
+        from .experiments import run_parallel
+
+        results = run_parallel([lambda s=s: fit_and_evaluate(weights, test, table, params, weight=f"w_{s}") for s in samplings])
+        return dict(zip(samplings, results))
     finally:
-        rows.unpersist()
+        weights.unpersist()
+        test.unpersist()
 
 
 def log_evaluation(

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabletree.jobs import cases as case_jobs
@@ -104,3 +105,34 @@ def test_attribute_lookup_gives_five_rows_per_id(spark, sf001):
     out = case_jobs.attribute_lookup(spark, sf001)
     n_ids = spark.read.parquet(f"{sf001}/cases.parquet").where(F.col("id").isNotNull()).select("id").distinct().count()
     assert out.count() == 5 * n_ids
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_ids(spark, scratch, monkeypatch):
+    store = case_jobs.CaseStore(spark, scratch, buckets=50)
+    store.merge(_cases(spark, [(i, "young", "male", "slow", "normal", "normal", "absent", T0) for i in range(500)]))
+    before = dict(store.folders)
+    later = [(i, "old", "male", "slow", "normal", "normal", "present", T0 + dt.timedelta(days=1)) for i in range(10)]
+    store.merge(_cases(spark, later))
+    changed = [b for b in before if store.folders[b] != before[b]]
+    assert 0 < len(changed) <= 10 and store.folders.keys() == before.keys()
+    rows = {r.id: r.A1 for r in spark.table(store.table).collect()}
+    assert rows == {i: "old" if i < 10 else "young" for i in range(500)}
+    store.merge(_cases(spark, [(None, "old", "male", "slow", "normal", "normal", "present", T0)]))
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(store, "_publish", fail)
+    with pytest.raises(RuntimeError):
+        store.merge(_cases(spark, [(1, "new", "male", "slow", "normal", "normal", "present", T0 + dt.timedelta(days=9))]))
+    assert {r.id: r.A1 for r in spark.table(store.table).collect()} == rows
+    again = case_jobs.CaseStore(spark, scratch)
+    assert again.folders == store.folders and {r.id: r.A1 for r in again.read().collect()} == rows
+
+
+def test_attribute_rows_too_wide_or_without_an_id_are_reported(spark, tmp_path, scratch):
+    rows = [(1, "x" * 25, "A1"), (2, "x" * 26, "A2"), (7, "ok", "y" * 26), (9, None, "A3"), (None, "no id", "A4")]
+    spark.createDataFrame(rows, "id long, attribute_name string, attribute_field_name string").write.parquet(f"{tmp_path}/attribute_dictionary.parquet")
+    assert {tuple(r) for r in case_jobs.table_insert(spark, str(tmp_path), scratch).collect()} == {(1, "x" * 25, "A1"), (9, None, "A3")}
+    rejected = {(r.id, r.column_name) for r in spark.read.parquet(f"{scratch}/rejected").collect()}
+    assert rejected >= {(2, "attribute_name"), (7, "attribute_field_name")}

@@ -115,3 +115,9 @@ def test_single_valued_feature_has_no_split(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "y")], "f string, cls string")
     r = splits.best_first_splits(df, ["f"], "cls").collect()
     assert all(x.left_values is None and x.gain == 0.0 for x in r) and len(r) == 2
+
+
+def test_rows_are_counted_three_ways(spark):
+    df = spark.createDataFrame([(1.0, "a"), (None, "a"), (float("nan"), "b"), (2.0, None)], "A1 double, class string")
+    assert tuple(profile.row_count(df, "A1", "class", "a").first()) == (4, 3, 2)
+    assert tuple(profile.row_count(df.limit(0), "A1", "class", "a").first()) == (0, 0, 0)
