@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from ..operators.encode import learn_labels
 from ..operators.runlog import path_exists
 from ..operators.tree import TreeParams, exact_search, fit_tree
 from ..plans import store as model_store
+from ..plans.keyed_table import KeyedTable
 from ..plans.training import DecisionTable, classify, log_evaluation
-from ..session import new_run_id
+from ..session import checkpoint_root, new_run_id
 from ..sources.tables import CASES_SCHEMA, read_table
 from .common import METRICS_SCHEMA, frame, work
 
@@ -192,6 +194,26 @@ def load_cases_table(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.table(table).select(*columns)
 
 
+def load_cases_by_month(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the raw cases month by month into one table with unique ids, and report each load.
+
+    One row per month with cases: how many rows came, were stored, or were
+    rejected for a null id, a value wider than declared or an id that is taken,
+    and the size of the table afterwards.  Given the same ``work_dir`` again,
+    months that are loaded stay as they are and missing ones are added.
+    """
+    raw, out = _cases(spark, data_dir), work(spark, "load_cases_by_month", work_dir)
+    table = KeyedTable(spark, f"{out}/cases")
+    months = raw.select(F.trunc(F.to_date("recorded_at"), "month").alias("month")).distinct().where("month is not null")
+    report = []
+    for month in sorted(r["month"] for r in months.collect()):
+        after = (month + dt.timedelta(days=31)).replace(day=1)
+        start, end = (F.to_timestamp_ntz(F.lit(f"{day} 00:00:00")) for day in (month, after))
+        done = table.load(month.isoformat(), raw.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end)))
+        report.append((month, *(done[n] for n in ("n_rows", "n_stored", "n_null_id", "n_too_long", "n_taken", "n_total"))))
+    return frame(spark, report, "month date, n_rows bigint, n_stored bigint, n_null_id bigint, n_too_long bigint, n_taken bigint, n_total bigint")
+
+
 def case_decision_table(spark: SparkSession, data_dir: str) -> DecisionTable:
     """Cleaned cases, the latest row per id, complete rows only."""
     cleaned = case_ops.clean_case_values(_cases(spark, data_dir))
@@ -246,3 +268,38 @@ def case_question_tree(spark: SparkSession, data_dir: str, depth: int | None = 5
     )
     predicted = nodes.select(F.col("id").alias("node_id"), F.round(F.get("impurityStats", F.col("prediction").cast("int"))).cast("bigint").alias("n_predicted"))
     return questions.join(predicted, "node_id").select("node_id", "parent_id", "answers", "field", "question", "prediction", "n_rows", "n_predicted")
+
+
+def predict_open_cases(spark: SparkSession, data_dir: str, depth: int | None = 5, work_dir: str | None = None) -> DataFrame:
+    """Predict every case without an outcome, and name the question that would take it further.
+
+    An open case follows the question tree of the complete cases as far as its
+    answers lead.  One row per open case: the node where it stopped, that node's
+    prediction and counts, and the trait to ask for next with its question, both
+    null at a leaf.  Without complete cases all but the id is null.
+    """
+    checkpoint_root(spark)
+    latest = case_ops.latest_per_id(case_ops.clean_case_values(_cases(spark, data_dir)))
+    open_cases = latest.where(F.col("class").isNull()).select("id", F.array(*CASE_ATTRIBUTES).alias("traits"))
+    tree = case_question_tree(spark, data_dir, depth, work_dir).checkpoint()
+    place = F.array_position(F.array(*map(F.lit, CASE_ATTRIBUTES)), F.col("field")).cast("int")
+    at = tree.select("node_id", (place - 1).alias("place"))
+    answers = tree.select(F.col("parent_id").alias("node_id"), F.explode("answers").alias("answer"), F.col("node_id").alias("next"))
+    # Cases with equal traits take the same way.
+    moving = open_cases.select("traits").distinct().withColumn("node_id", F.lit(0))
+    stopped = moving.limit(0)
+    while not moving.isEmpty():
+        asked = moving.join(at, "node_id").withColumn("answer", F.get("traits", F.col("place")))
+        moved = asked.join(answers, ["node_id", "answer"], "left").select("traits", "node_id", "next").checkpoint()
+        stopped = stopped.unionByName(moved.where("next is null").drop("next"))
+        moving = moved.where("next is not null").select("traits", F.col("next").alias("node_id"))
+    found = stopped.join(tree, "node_id").select(
+        "traits",
+        "node_id",
+        F.col("prediction").alias("predicted"),
+        "n_rows",
+        "n_predicted",
+        F.col("field").alias("next_field"),
+        F.col("question").alias("next_question"),
+    )
+    return open_cases.join(found, "traits", "left").drop("traits")
