@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.impurity import CRITERIA
+from ..functions.text import label_text
 from ..operators.ingest import PICKUP, invalid_reason, month_bounds
-from ..operators.prepare import ATTRIBUTES, LABEL, trip_decision_rows
+from ..operators.nominal_tree import grow
+from ..operators.prepare import ATTRIBUTES, LABEL, TIP_COLUMN, TRIP_KEY, binarize, drop_incomplete, trip_decision_rows
 from ..operators.sampling import SAMPLINGS
 from ..operators.tree import TreeParams, evaluate_patterns, fit_tree
 from ..plans import experiments, store
@@ -19,6 +22,8 @@ from ..sources.tables import read_trips
 from .common import frame, trip_table, work
 from .ingest import DATA_MONTH
 
+TIP_TRAITS = ("passenger_count", "RatecodeID", "payment_type", "airport_fee", "VendorID", "PULocationID", "DOLocationID")
+
 
 def compare_sampling(
     spark: SparkSession,
@@ -174,3 +179,49 @@ def retrain_by_week(spark: SparkSession, data_dir: str, month: str = DATA_MONTH,
         patterns.unpersist()
     out = [(start.date() + dt.timedelta(weeks=w), r.n_train, r.n_test, r.n_correct, r.n_correct_first) for w, r in enumerate(results, 1)]
     return frame(spark, out, "week_start date, n_train bigint, n_test bigint, n_correct bigint, n_correct_first bigint")
+
+
+def choose_traits(spark: SparkSession, data_dir: str, seed: int = 42, depth: int | None = 5, criterion: str = "gini") -> DataFrame:
+    """Which traits can be left out? A tree on every set of the trip traits, scored on one test part.
+
+    One row per set: its test rows, those predicted correctly, and the most rows
+    of both parts that any rule on these traits could get right.
+    """
+    table = trip_table(spark, data_dir)
+    patterns = split_patterns(table, seed).persist()
+    sets = [traits for size in range(1, len(ATTRIBUTES) + 1) for traits in combinations(ATTRIBUTES, size)]
+    try:
+        listed = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in sets])).alias("traits")
+        value = F.array(*[F.when(F.array_contains("traits", a), label_text(F.col(a))) for a in ATTRIBUTES])
+        counts = patterns.select("*", listed).groupBy("traits", value.alias("values"), LABEL).agg(F.sum("n").alias("n"))
+        ceilings = counts.groupBy("traits", "values").agg(F.max("n").alias("n")).groupBy("traits").agg(F.sum("n").alias("n"))
+        ceiling = {tuple(r["traits"]): r["n"] for r in ceilings.collect()}
+
+        def evaluate(traits: tuple[str, ...]) -> tuple[int, int]:
+            merged = patterns.groupBy("part", *traits, LABEL).agg(F.sum("n").alias("n")).persist()
+            try:
+                fitted = fit_tree(part(merged, "train"), traits, LABEL, TreeParams(depth, criterion))
+                r = evaluate_patterns(fitted, part(merged, "test")).first()
+                return int(r["n_test"]), int(r["n_correct"])
+            finally:
+                merged.unpersist()
+
+        results = experiments.run_parallel([lambda s=s: evaluate(s) for s in sets])
+    finally:
+        patterns.unpersist()
+    rows = [(",".join(s), *r, ceiling.get(s, 0)) for s, r in zip(sets, results)]
+    return frame(spark, rows, "traits string, n_test bigint, n_correct bigint, n_ceiling bigint")
+
+
+def explain_tips(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
+    """Which trips are tipped? A readable tree over nominal traits, zones with hundreds of values among them.
+
+    All trips without a missing trait train it.  One row per node: the answers
+    to the parent's question that lead there, the trait asked about next, the
+    trips at the node and how many of them were tipped.
+    """
+    trips = drop_incomplete(read_trips(spark, data_dir).select(TRIP_KEY, TIP_COLUMN, *TIP_TRAITS), TIP_TRAITS).dropDuplicates([TRIP_KEY])
+    patterns = trips.groupBy(*[label_text(F.col(t)).alias(t) for t in TIP_TRAITS]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(binarize(F.col(TIP_COLUMN))).alias("yes")
+    )
+    return grow(patterns, TIP_TRAITS, depth).withColumnRenamed("n_yes", "n_tipped")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import label_text
-from ..operators import explain, routing, stored
-from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY, TRIP_SOURCE_COLUMNS
+from ..operators import explain, pruning, routing, stored
+from ..operators.ingest import PICKUP
+from ..operators.prepare import ATTRIBUTES, DECISION_COLUMNS, LABEL, TRIP_KEY, TRIP_SOURCE_COLUMNS, is_missing, trip_attributes, trip_decision_rows
 from ..operators.tree import accuracy
 from ..plans import store
 from ..session import new_run_id
-from ..sources.tables import read_table
+from ..sources.tables import read_table, read_trips, table_path
 from .common import trip_table, work
 
 
@@ -153,6 +154,74 @@ def rank_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("run_id", total.alias("n_rows"), "n_correct", accuracy(F.col("n_correct"), total).alias("accuracy"), "logged_accuracy", "rank")
 
 
+def _good_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The saved runs whose trees are well formed, and the nodes and labels of these."""
+    saved, nodes, labels = _saved_runs(spark, data_dir), _nodes(spark, data_dir), _labels(spark, data_dir)
+    good = explain.check_trees(saved, nodes, labels).where("problem is null").select("run_id")
+    good = saved.select("run_id", "run_ts").join(good, "run_id").checkpoint()
+    return good, nodes.join(good, "run_id", "left_semi"), labels.join(good, "run_id", "left_semi")
+
+
+def replay_model_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did each new model predict its trips better than the one it replaced?
+
+    A trip belongs to the newest saved model at its pickup.  One row per model
+    with trips: how many, how many it predicts correctly, the model before it and
+    how many of the same trips that one does; the oldest has none before it.
+    """
+    good, nodes, labels = _good_runs(spark, data_dir)
+    models = routing.numbered(good, [F.col("run_ts").desc(), F.col("run_id").asc()], "place").select("place", "run_id", "run_ts").checkpoint()
+    rows = routing.newest_at(trip_decision_rows(read_trips(spark, data_dir), extra=(PICKUP,)), PICKUP, models)
+    patterns = rows.groupBy("place", routing.pattern_of(ATTRIBUTES).alias("pattern"), label_text(F.col(LABEL)).alias("actual"))
+    patterns = patterns.agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    asked = patterns.select("pattern", F.explode(F.array("place", F.col("place") + 1)).alias("place")).distinct()
+    said = routing.route_patterns(asked.join(models, "place"), nodes, labels).join(models, "run_id")
+    own = said.select("place", "pattern", F.col("predicted").alias("own"))
+    older = said.select((F.col("place") - 1).alias("place"), "pattern", F.col("predicted").alias("older"))
+    scored = patterns.join(own, ["place", "pattern"]).join(older, ["place", "pattern"], "left")
+
+    def hits(by: str):
+        return F.sum(F.when(F.col(by) == F.col("actual"), F.col("n")).otherwise(0)).cast("bigint")
+
+    counts = scored.groupBy("place").agg(F.sum("n").cast("bigint").alias("n_rows"), hits("own").alias("n_correct"), hits("older").alias("n_correct_replaced"))
+    before = models.select((F.col("place") - 1).alias("place"), F.col("run_id").alias("replaced_run_id"))
+    return counts.join(models, "place").join(before, "place", "left").select(
+        "run_id", "run_ts", "n_rows", "n_correct", "replaced_run_id", F.when(F.col("replaced_run_id").isNotNull(), F.col("n_correct_replaced")).alias("n_correct_replaced")
+    )
+
+
+def prune_stored_trees(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cut each stored tree back to the branches that still pay on current trips.
+
+    Of all trees that cutting can leave, each run gets the one that predicts most
+    trips correctly, and of equally good ones the smallest.  One row per node left:
+    whether it is a leaf now, its label, the trips that reach it and those it
+    predicts correctly.  The pruned trees are written with their labels as tables
+    ``tree_nodes`` and ``index_labels``, numbered anew; the stored ones stay.
+    """
+    _, nodes, labels = _good_runs(spark, data_dir)
+    rows = trip_table(spark, data_dir).rows
+    patterns = rows.groupBy(routing.pattern_of(ATTRIBUTES).alias("pattern"), label_text(F.col(LABEL)).alias("actual"))
+    kept = pruning.prune(patterns.agg(F.count(F.lit(1)).alias("n")).checkpoint(), nodes, labels).checkpoint()
+    out = work(spark, "prune_stored_trees", work_dir)
+    pruning.renumbered(kept, nodes).write.parquet(table_path(out, "tree_nodes"))
+    labels.write.parquet(table_path(out, "index_labels"))
+    return kept
+
+
+def score_incomplete_trips(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Predict the company of the trips that cleaning drops for a missing trait, with stored tree ``run_id``."""
+    run_id = run_id or default_run_id(spark, data_dir)
+    nodes, labels = (t.where(F.col("run_id") == run_id) for t in (_nodes(spark, data_dir), _labels(spark, data_dir)))
+    trips = trip_attributes(read_trips(spark, data_dir))
+    missing = {c: is_missing(trips, c) for c in ATTRIBUTES}
+    pattern = F.array(*[F.when(~gone, label_text(F.col(c))) for c, gone in missing.items()])
+    rows = trips.select(TRIP_KEY, label_text(F.col(LABEL)).alias("actual"), pattern.alias("pattern"))
+    rows = rows.where(F.exists("pattern", lambda v: v.isNull())).dropDuplicates([TRIP_KEY])
+    scored = routing.score_with_gaps(rows, nodes, labels)
+    return rows.join(scored, "pattern").select(TRIP_KEY, "predicted", "score", "actual")
+
+
 def unseen_categories(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Decision values that stored model ``run_id`` has no label for, with their row counts."""
     run_id = run_id or default_run_id(spark, data_dir)

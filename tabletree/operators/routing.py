@@ -49,13 +49,17 @@ def route_patterns(
 ) -> DataFrame:
     """(run_id, pattern, leaf_id, predicted, path) of each of ``patterns`` in each tree of ``nodes``.
 
-    ``patterns`` holds ``pattern``, an array of the features' texts in order.
+    ``patterns`` holds ``pattern``, an array of the features' texts in order.  If
+    it has a ``run_id`` too, each pattern passes only the trees it is listed with.
     The trees must be well formed: each child's id is larger than its parent's.
     """
     checkpoint_root(nodes.sparkSession)
     tests = _tests(distinct_nodes(nodes), labels, feature_names).checkpoint()
-    # Every tree scores every pattern, so the pairs are as many as the result has rows.
-    open_ = tests.where("node = 0").select("run_id").crossJoin(patterns.select("pattern").distinct())
+    roots = tests.where("node = 0").select("run_id")
+    if "run_id" in patterns.columns:
+        open_ = patterns.select("run_id", "pattern").distinct().join(roots, "run_id")
+    else:  # every tree scores every pattern, so the pairs are as many as the result has rows
+        open_ = roots.crossJoin(patterns.select("pattern").distinct())
     open_ = open_.select("run_id", "pattern", F.lit(0).alias("node"), F.array().cast("array<int>").alias("path"))
     code = F.coalesce(F.try_element_at("codes", F.get("pattern", F.col("index"))).cast("double"), F.col("unseen").cast("double"), F.lit(0.0))
     next_ = F.when(F.col("left") >= 0, F.when(F.array_contains("goes_left", code), F.col("left")).otherwise(F.col("right")))
@@ -74,6 +78,61 @@ def route_patterns(
     return at_leaf.join(classes, ["run_id", "prediction"], "left").select("run_id", "pattern", F.col("node").alias("leaf_id"), "predicted", "path")
 
 
+def score_with_gaps(patterns: DataFrame, nodes: DataFrame, labels: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES, class_name: str = CLASS_NAME) -> DataFrame:
+    """(pattern, predicted, score): classes of patterns with missing features, in the one tree of ``nodes``.
+
+    A missing feature is null in ``pattern``.  Where it is tested, the pattern
+    goes both ways, weighted by the training rows of either child.  A class's
+    score is its share of the leaves reached, by weight.  Scores within 1e-9 are
+    equal, and the class that comes first in the labels wins.
+    """
+    checkpoint_root(nodes.sparkSession)
+    distinct = distinct_nodes(nodes)
+    sizes = distinct.select(F.col("id").alias("child"), F.col("rawCount").alias("rows"))
+    tests = _tests(distinct, labels, feature_names)
+    for side in ("left", "right"):
+        tests = tests.join(sizes.select(F.col("child").alias(side), F.col("rows").alias(f"{side}_rows")), side, "left")
+    tests = tests.drop("run_id", "prediction").checkpoint()
+    value = F.get("pattern", F.col("index"))
+    code = F.coalesce(F.try_element_at("codes", value).cast("double"), F.col("unseen").cast("double"), F.lit(0.0))
+    both = F.col("left_rows") + F.col("right_rows")
+    to_left = F.when(value.isNull(), F.when(both > 0, F.col("left_rows") / both).otherwise(0.5)).otherwise(F.array_contains("goes_left", code).cast("double"))
+    ways = F.array(F.struct(F.col("left").alias("node"), to_left.alias("part")), F.struct(F.col("right").alias("node"), (1 - to_left).alias("part")))
+    open_ = patterns.select("pattern").distinct().select("pattern", F.lit(0).alias("node"), F.lit(1.0).alias("weight"))
+    at_leaf = open_.limit(0)
+    while not open_.isEmpty():
+        met = open_.join(tests, "node").select("pattern", "node", "weight", F.when(F.col("left") >= 0, ways).alias("ways")).checkpoint()
+        at_leaf = at_leaf.unionByName(met.where("ways is null").drop("ways"))
+        moved = met.where("ways is not null").select("pattern", "weight", F.inline("ways")).where("part > 0")
+        open_ = moved.select("pattern", "node", (F.col("weight") * F.col("part")).alias("weight"))
+    total = F.aggregate("impurityStats", F.lit(0.0), lambda sum_, n: sum_ + n)
+    shares = distinct.select(F.col("id").alias("node"), total.alias("total"), F.posexplode("impurityStats").alias("position", "n"))
+    shares = shares.select("node", "position", F.when(F.col("total") > 0, F.col("n") / F.col("total")).otherwise(0.0).alias("share"))
+    scores = at_leaf.join(shares, "node").groupBy("pattern", "position").agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
+    # One entry per class of the tree.
+    ranked = scores.groupBy("pattern").agg(F.array_sort(F.collect_list(F.struct("position", "score"))).alias("scores"), F.max("score").alias("top"))
+    winner = ranked.select("pattern", F.get(F.filter("scores", lambda s: s["score"] >= F.col("top") - 1e-9), F.lit(0)).alias("best"))
+    classes = labels.where(F.col("column_name") == class_name).groupBy("position").agg(F.min("label").alias("predicted"))
+    return winner.select("pattern", "best.*").join(classes, "position", "left").select("pattern", "predicted", "score")
+
+
+def newest_at(rows: DataFrame, at: str, models: DataFrame) -> DataFrame:
+    """``rows`` with ``place``: that of the newest of ``models`` at time ``at``; rows older than all models go.
+
+    ``models`` has ``run_ts`` and ``place``, counted from the newest.  Rows meet
+    the models of their own day, and the last model of any earlier day.
+    """
+    switches = models.groupBy("run_ts").agg(F.min("place").alias("place"))
+    by_day = switches.groupBy(F.to_date("run_ts").alias("day")).agg(F.min("place").alias("last"), F.collect_list(F.struct("run_ts", "place")).alias("switches"))
+    days = by_day.join(rows.select(F.to_date(at).alias("day")).distinct(), "day", "full")
+    # One row for each day of the calendar.
+    earlier = F.last("last", ignorenulls=True).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("day", "switches", earlier.alias("earlier"))
+    met = rows.withColumn("day", F.to_date(at)).join(days, "day")
+    same_day = F.array_min(F.transform(F.filter("switches", lambda s: s["run_ts"] <= F.col(at)), lambda s: s["place"]))
+    return met.withColumn("place", F.coalesce(same_day, "earlier")).where("place is not null").drop("day", "switches", "earlier")
+
+
 def pattern_of(columns: Sequence[str]):
     """The texts of a row's features, as ``route_patterns`` takes them."""
     return F.array(*[label_text(F.col(c)) for c in columns])
