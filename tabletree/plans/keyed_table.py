@@ -5,7 +5,7 @@ rejected.  It counts once its row stands in the manifest, which is written last:
 a load that stopped halfway leaves the table as it was, and one that is repeated
 changes nothing.
 
-Each version of the table keeps a filter of its keys, one bit or more for each.
+Each version of the table keeps a filter of its keys, with a bit set for each.
 Most new keys miss it, so they are known to be free without a look at the table;
 only the others are looked up.  The filter grows with the table.  One load runs
 at a time.
@@ -28,6 +28,7 @@ MANIFEST_SCHEMA = (
     "position int, name string, folder string, filter string, slices long, "
     "n_rows long, n_stored long, n_null_id long, n_too_long long, n_taken long, n_total long"
 )
+FILTER_SCHEMA = "slice long, bits binary"
 #: Bits of one row of a filter, and how many bits a key has at least.
 SLICE_BITS, BITS_PER_KEY = 32768, 8
 
@@ -99,14 +100,13 @@ class KeyedTable:
         folder = f"{self.root}/loads/{uuid.uuid4().hex}"
         marked.select(*self.names, reason.alias("reason")).write.partitionBy("reason").parquet(folder)
         counts = dict.fromkeys(("stored", "null_id", "too_long", "taken"), 0)
-        if not arrived.isEmpty():
-            counts |= dict(self.spark.read.parquet(folder).groupBy("reason").count().collect())
+        counts |= dict(self.spark.read.schema(f"{self.schema}, reason string").parquet(folder).groupBy("reason").count().collect())
         total = counts["stored"] + (self.loads[-1]["n_total"] if self.loads else 0)
         filter_, slices = self._extend_filter(folder, counts["stored"], total)
         done = (len(self.loads), name, folder, filter_, slices, sum(counts.values()), *counts.values(), total)
         entry = self.spark.createDataFrame([done], MANIFEST_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(self.manifest)
-        self.loads.append(entry.first())
+        self.loads.append(Row(*entry.columns)(*done))
         return self.loads[-1]
 
     def _held(self, keys: DataFrame) -> DataFrame | None:
@@ -115,7 +115,7 @@ class KeyedTable:
             return None
         last = self.loads[-1]
         asked = keys.select(self.key, *_place(self.key, last["slices"]))
-        suspects = asked.join(self.spark.read.parquet(last["filter"]), "slice").where(_has("bits", "bit")).select(self.key).checkpoint()
+        suspects = asked.join(self.spark.read.schema(FILTER_SCHEMA).parquet(last["filter"]), "slice").where(_has("bits", "bit")).select(self.key).checkpoint()
         return None if suspects.isEmpty() else self.read().select(self.key).join(suspects, self.key, "left_semi")
 
     def _extend_filter(self, folder: str, n_new: int, total: int) -> tuple[str | None, int]:
@@ -131,7 +131,7 @@ class KeyedTable:
             keys = self.read().select(self.key).unionByName(keys)
         bits = keys.select(*_place(self.key, slices)).groupBy("slice").agg(F.bitmap_construct_agg("bit").alias("bits"))
         if not grown:
-            bits = bits.unionByName(self.spark.read.parquet(last["filter"])).groupBy("slice").agg(F.bitmap_or_agg("bits").alias("bits"))
+            bits = bits.unionByName(self.spark.read.schema(FILTER_SCHEMA).parquet(last["filter"])).groupBy("slice").agg(F.bitmap_or_agg("bits").alias("bits"))
         path = f"{self.root}/filters/{uuid.uuid4().hex}"
         bits.write.parquet(path)
         return path, slices
