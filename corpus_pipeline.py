@@ -46,9 +46,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     # Rows alike in id and text share a key: one of them stays.
     twice = copies.groupBy("row_key").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
     gone = _without(docs, copies.where("not kept").select("row_key"))
-    again = twice.where("n > 1 and kept").select("row_key")
+    again = stored(twice.where("n > 1 and kept").select("row_key"), "repeated")
     name = free_name(docs, "row_key")
-    single = docs.withColumn(name, _key()).join(again.toDF(name), name, "left_semi")
+    # Such rows are few, so only those that may be among them are shuffled.
+    single = docs.where(may_hold(bitmap(again), _key())).withColumn(name, _key()).join(again.toDF(name), name, "left_semi")
     return gone.unionByName(single.dropDuplicates([name]).drop(name))
 
 
