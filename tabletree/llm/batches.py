@@ -11,7 +11,11 @@ ROWS, BYTES = 512, 1 << 20
 
 
 def light_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of few rows and few bytes."""
+    """The same rows in slices of few rows and few bytes.
+
+    At the end, Arrow's unused memory goes back to the system: a Python worker
+    that waits for its next task would keep it from the executor.
+    """
     for batch in batches:
         waiting = [batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS)][::-1]
         while waiting:
@@ -21,3 +25,4 @@ def light_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting += [part.slice(half), part.slice(0, half)]
             else:
                 yield part
+    pa.default_memory_pool().release_unused()
