@@ -15,6 +15,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+#: Bytes of files that a micro-batch reads. Each batch has a fixed cost, also for every part of the state, so small files go together.
+BATCH_BYTES = 4 << 30
+
 
 def _commits(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, prepare, stored
 from ..sources.tables import TRIPS_SCHEMA
-from .sinks import batch_writer, latest_epoch, read_output, run_to_end, stream_path, write_epoch
+from .sinks import BATCH_BYTES, batch_writer, latest_epoch, read_output, run_to_end, stream_path, write_epoch
 
 CLEAN_COLUMNS = ("trip_id", "VendorID", "tpep_pickup_datetime", "PULocationID", "payment_type", "total_amount")
 
 
-def trip_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def trip_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(TRIPS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def ingest_stream(
-    spark: SparkSession, source: str, out: str, month: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, source: str, out: str, month: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True
 ):
     """Start the ingest stream: clean rows to ``<out>/clean``, invalid ones to ``<out>/quarantine``."""
-    tagged = ingest.one_per_trip(trip_stream(spark, source, files_per_batch)).withColumn(
+    tagged = ingest.one_per_trip(trip_stream(spark, source, batch_bytes)).withColumn(
         "reason", ingest.invalid_reason(month)
     )
     writer = batch_writer(
@@ -50,10 +50,10 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, out: str, month: str
     return read_output(spark, f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
-def class_count_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1, available_now: bool = True):
+def class_count_stream(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the hourly counts stream; each batch writes the (small) complete result of its epoch."""
     counts = (
-        ingest.one_per_trip(trip_stream(spark, source, files_per_batch))
+        ingest.one_per_trip(trip_stream(spark, source, batch_bytes))
         .groupBy(F.window(F.col(ingest.PICKUP), "1 hour").start.alias("hour_start"), "VendorID")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"))
     )
@@ -82,11 +82,11 @@ def score_stream(
     out: str,
     tree: stored.CompiledTree,
     month: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ):
     """Start the scoring stream: valid, complete, first-seen trips routed through the stored tree."""
-    fresh = ingest.one_per_trip(trip_stream(spark, source, files_per_batch))
+    fresh = ingest.one_per_trip(trip_stream(spark, source, batch_bytes))
     valid = fresh.where(ingest.invalid_reason(month).isNull())
     rows = prepare.drop_incomplete(prepare.trip_attributes(valid), prepare.DECISION_COLUMNS)
     routed = stored.route(rows, tree, prepare.ATTRIBUTES)

@@ -6,7 +6,7 @@ from tabletree.jobs import ingest as ingest_jobs
 from tabletree.operators import runlog
 from tabletree.streaming import runlog as runlog_stream
 from tabletree.streaming import trips as trip_streams
-from tabletree.streaming.sinks import latest_epoch, read_output, run_to_end, write_epoch
+from tabletree.streaming.sinks import latest_epoch, read_output, recorded, run_to_end, write_epoch
 
 
 def _split_into_files(spark, df, folder, parts, order):
@@ -77,3 +77,12 @@ def test_replayed_epochs_count_once(spark, scratch):
     write_epoch(spark.range(5, 10), table, 1)
     assert sorted(r.id for r in read_output(spark, table).collect()) == list(range(10))
     assert sorted(r.id for r in latest_epoch(spark, table).collect()) == list(range(5, 10))
+
+
+def test_small_files_are_scored_in_one_batch(spark, sf001, scratch):
+    from tabletree.jobs import stored as stored_jobs
+
+    spark.read.parquet(f"{sf001}/trips.parquet").limit(90).repartition(3).write.parquet(f"{scratch}/trips.parquet")
+    tree = stored_jobs._compiled(spark, sf001, None)
+    trip_streams.stream_score_trips(spark, scratch, f"{scratch}/out", tree)
+    assert len(recorded(spark, f"{scratch}/out/predictions")) == 1
