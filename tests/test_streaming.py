@@ -86,3 +86,9 @@ def test_small_files_are_scored_in_one_batch(spark, sf001, scratch):
     tree = stored_jobs._compiled(spark, sf001, None)
     trip_streams.stream_score_trips(spark, scratch, f"{scratch}/out", tree)
     assert len(recorded(spark, f"{scratch}/out/predictions")) == 1
+
+
+def test_small_files_are_ingested_in_one_batch(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/trips.parquet").limit(90).repartition(3).write.parquet(f"{scratch}/trips.parquet")
+    trip_streams.stream_trip_ingest(spark, scratch, f"{scratch}/out")
+    assert len(recorded(spark, f"{scratch}/out/clean")) == 1
