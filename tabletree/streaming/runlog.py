@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ..operators import runlog
 from ..sources.tables import RUN_LOG_LINES_SCHEMA
-from .sinks import batch_writer, read_output, run_to_end, stream_path
+from .sinks import BATCH_BYTES, batch_writer, read_output, run_to_end, stream_path
 
 
-def run_log_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1, available_now: bool = True):
+def run_log_stream(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the parse stream: parsed rows to ``<out>/parsed``, the rest to ``<out>/quarantine``."""
-    lines = spark.readStream.schema(RUN_LOG_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    lines = spark.readStream.schema(RUN_LOG_LINES_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
     parsed = runlog.parse_lines(lines)
     writer = batch_writer(
         {

@@ -92,3 +92,9 @@ def test_small_files_are_ingested_in_one_batch(spark, sf001, scratch):
     spark.read.parquet(f"{sf001}/trips.parquet").limit(90).repartition(3).write.parquet(f"{scratch}/trips.parquet")
     trip_streams.stream_trip_ingest(spark, scratch, f"{scratch}/out")
     assert len(recorded(spark, f"{scratch}/out/clean")) == 1
+
+
+def test_small_files_are_counted_in_one_batch(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/trips.parquet").limit(90).repartition(3).write.parquet(f"{scratch}/trips.parquet")
+    trip_streams.stream_class_counts(spark, scratch, f"{scratch}/out")
+    assert len(recorded(spark, f"{scratch}/out/counts")) == 1
