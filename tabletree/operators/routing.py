@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import label_text
@@ -120,17 +120,22 @@ def newest_at(rows: DataFrame, at: str, models: DataFrame) -> DataFrame:
     """``rows`` with ``place``: that of the newest of ``models`` at time ``at``; rows older than all models go.
 
     ``models`` has ``run_ts`` and ``place``, counted from the newest.  Rows meet
-    the models of their own day, and the last model of any earlier day.
+    the models of their own minute, and the last model of any earlier minute.
     """
+
+    def minute(time: str) -> Column:  # as text, which no time zone changes
+        return F.substring(F.col(time).cast("string"), 1, 16)
+
     switches = models.groupBy("run_ts").agg(F.min("place").alias("place"))
-    by_day = switches.groupBy(F.to_date("run_ts").alias("day")).agg(F.min("place").alias("last"), F.collect_list(F.struct("run_ts", "place")).alias("switches"))
-    days = by_day.join(rows.select(F.to_date(at).alias("day")).distinct(), "day", "full")
-    # One row for each day of the calendar.
-    earlier = F.last("last", ignorenulls=True).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select("day", "switches", earlier.alias("earlier"))
-    met = rows.withColumn("day", F.to_date(at)).join(days, "day")
-    same_day = F.array_min(F.transform(F.filter("switches", lambda s: s["run_ts"] <= F.col(at)), lambda s: s["place"]))
-    return met.withColumn("place", F.coalesce(same_day, "earlier")).where("place is not null").drop("day", "switches", "earlier")
+    by_minute = switches.groupBy(minute("run_ts").alias("minute")).agg(F.min("place").alias("last"), F.collect_list(F.struct("run_ts", "place")).alias("switches"))
+    minutes = by_minute.join(rows.select(minute(at).alias("minute")).distinct(), "minute", "full")
+    # One row for each minute of the calendar.
+    earlier = F.last("last", ignorenulls=True).over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    minutes = minutes.select("minute", "switches", earlier.alias("earlier"))
+    # The rows stay where they are: shuffled, those of a busy time would meet in one task.
+    met = rows.withColumn("minute", minute(at)).join(F.broadcast(minutes), "minute")
+    same_minute = F.array_min(F.transform(F.filter("switches", lambda s: s["run_ts"] <= F.col(at)), lambda s: s["place"]))
+    return met.withColumn("place", F.coalesce(same_minute, "earlier")).where("place is not null").drop("minute", "switches", "earlier")
 
 
 def pattern_of(columns: Sequence[str]):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabletree.jobs import stored as jobs
+from tabletree.operators import routing
 from tabletree.operators.ingest import PICKUP
 from tabletree.operators.prepare import ATTRIBUTES, trip_attributes, trip_decision_rows
 
@@ -140,3 +141,20 @@ def test_missing_traits_go_both_ways(spark, sf001, trees):
     for r in got:
         predicted, score, actual = want[r.trip_id]
         assert (r.predicted, r.actual) == (predicted, actual) and math.isclose(r.score, score, abs_tol=1e-9)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_find_their_model_without_a_shuffle(spark):
+    models = spark.sql("select timestamp_ntz'2026-03-01 10:00:30' run_ts, 2 place union all select timestamp_ntz'2026-03-01 10:00:50', 1")
+    times = ["09:59:59", "10:00:29", "10:00:30", "10:00:50", "23:00:00"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("t", "cast('2026-03-01 ' || t as timestamp_ntz) at")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = routing.newest_at(rows, "at", models)
+        assert "BroadcastHashJoin" in _plan(found)
+        assert sorted((r.t, r.place) for r in found.collect()) == [("10:00:30", 2), ("10:00:50", 1), ("23:00:00", 1)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
