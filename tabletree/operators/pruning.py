@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .explain import CLASS_NAME, distinct_nodes
-from .routing import numbered, route_patterns
+from .routing import numbered, route_patterns, with_counts
 
 
 def prune(patterns: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def prune(patterns: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame
     tree = distinct_nodes(nodes).select("run_id", F.col("id").cast("int").alias("node_id"), "leftChild", "rightChild", F.col("prediction").cast("int").alias("code"))
     tree = tree.join(classes, ["run_id", "code"], "left").drop("code").checkpoint()
 
-    routed = route_patterns(patterns, nodes, labels).select("run_id", "pattern", "path").join(patterns, "pattern")
+    routed = route_patterns(with_counts(patterns, "pattern"), nodes, labels, carry=["counts"]).select("run_id", "path", F.inline("counts"))
     ways = routed.groupBy("run_id", "path", "actual").agg(F.sum("n").alias("n"))  # a leaf has one path
     passed = ways.select("run_id", "actual", "n", F.posexplode("path").alias("depth", "node_id"), "path")
     passed = passed.withColumn("parent", F.when(F.col("depth") > 0, F.get("path", F.col("depth") - 1)))

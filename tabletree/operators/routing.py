@@ -1,15 +1,16 @@
 """Routing rows through many stored trees at once, or through one of any size.
 
-Rows are reduced to their distinct feature patterns first.  Each pattern then
-stands at the root of each tree, and all of them move down one level at a time:
-a join with the node table on (run id, node id) tells where each goes next.  A
-tree is never held whole by a task, so neither the number of trees nor the size
-of one is limited.  What every level leaves is kept in the shared folder.
+Rows are reduced to their distinct feature patterns first.  A tree of up to
+``WHOLE`` nodes is one row, and each pattern that meets it goes from the root to a
+leaf at once, without a shuffle.  In larger trees the patterns move down one level
+at a time: a join with the node table on (run id, node id) tells where each goes
+next.  So neither the number of trees nor the size of one is limited.  What every
+such level leaves is kept in the shared folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from ..session import checkpoint_root
 from .explain import CLASS_NAME, FEATURE_NAMES, distinct_nodes
 
 
+#: Nodes of a tree that is held as one row.
+WHOLE = 512
+
+
 def _tests(nodes: DataFrame, labels: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Every node with its children, the feature it tests and the code of each of that feature's labels."""
     distinct = labels.dropDuplicates(["run_id", "column_name", "position"])
@@ -40,42 +45,81 @@ def _tests(nodes: DataFrame, labels: DataFrame, feature_names: Sequence[str]) ->
     return split.join(codes, ["run_id", "feature"], "left").drop("feature")
 
 
+def _decided(nodes: DataFrame, labels: DataFrame, feature_names: Sequence[str], class_name: str) -> DataFrame:
+    """Every node with its children, its class and the ``values`` that go left, or those that don't if unknown ones do."""
+    classes = labels.where(F.col("column_name") == class_name).groupBy("run_id", F.col("position").alias("prediction")).agg(F.min("label").alias("predicted"))
+    unknown_left = F.array_contains("goes_left", F.coalesce("unseen", F.lit(0)).cast("double"))
+    tests = _tests(distinct_nodes(nodes), labels, feature_names).withColumn("unknown_left", F.coalesce(unknown_left, F.lit(False)))
+    apart = F.map_filter("codes", lambda _, code: F.array_contains("goes_left", code.cast("double")) != F.col("unknown_left"))
+    values = F.coalesce(F.map_keys(apart), F.array().cast("array<string>"))
+    return tests.join(classes, ["run_id", "prediction"], "left").select("run_id", "node", "left", "right", "index", values.alias("values"), "unknown_left", "predicted")
+
+
+def _child(value: Callable[[str], Column]) -> Column:
+    """Where the column ``pattern`` goes from a node whose fields ``value`` gives; null at a leaf."""
+    listed = F.coalesce(F.array_contains(value("values"), F.get("pattern", value("index"))), F.lit(False))
+    return F.when(value("left") >= 0, F.when(listed != value("unknown_left"), value("left")).otherwise(value("right")))
+
+
 def route_patterns(
     patterns: DataFrame,
     nodes: DataFrame,
     labels: DataFrame,
     feature_names: Sequence[str] = FEATURE_NAMES,
     class_name: str = CLASS_NAME,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """(run_id, pattern, leaf_id, predicted, path) of each of ``patterns`` in each tree of ``nodes``.
 
     ``patterns`` holds ``pattern``, an array of the features' texts in order.  If
     it has a ``run_id`` too, each pattern passes only the trees it is listed with.
+    Columns named in ``carry`` stay with their pattern, which has one value of each.
     The trees must be well formed: each child's id is larger than its parent's.
     """
-    checkpoint_root(nodes.sparkSession)
-    tests = _tests(distinct_nodes(nodes), labels, feature_names).checkpoint()
+    spark = nodes.sparkSession
+    checkpoint_root(spark)
+    tests = _decided(nodes, labels, feature_names, class_name).checkpoint()
+    listed = "run_id" in patterns.columns
+    asked = patterns.select(*(["run_id"] if listed else []), "pattern", *carry).distinct().checkpoint()
+    sizes = tests.groupBy("run_id").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    large = sizes.where(F.col("size") > WHOLE).select("run_id")
+
+    fields = F.struct("node", "left", "right", "index", "values", "unknown_left", "predicted")
+    trees = tests.join(sizes.where(F.col("size") <= WHOLE), "run_id").groupBy("run_id").agg(F.array_sort(F.collect_list(fields)).alias("tests"))
+    if listed:
+        met = asked.join(trees, "run_id")
+    else:  # every tree scores every pattern, so the trees are dealt over all tasks
+        met = trees.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id").checkpoint().crossJoin(asked)
+
+    def step(at: Column, test: Column) -> Column:
+        child = _child(lambda name: test[name])
+        path = F.when(child.isNull(), at["path"]).otherwise(F.array_append(at["path"], child))
+        moved = F.struct(F.coalesce(child, at["node"]).alias("node"), path.alias("path"), test["predicted"].alias("predicted"))
+        return F.when(at["node"] == test["node"], moved).otherwise(at)
+
+    # A child comes after its parent, so one pass over the nodes ends at the leaf.
+    root = F.struct(F.lit(0).alias("node"), F.array(F.lit(0)).alias("path"), F.lit(None).cast("string").alias("predicted"))
+    at_leaf = met.select("run_id", "pattern", *carry, F.aggregate("tests", root, step).alias("end")).select("run_id", "pattern", "end.*", *carry)
+    if not large.isEmpty():
+        at_leaf = at_leaf.unionByName(_by_level(asked, tests.join(large, "run_id", "left_semi"), carry))
+    return at_leaf.select("run_id", "pattern", F.col("node").alias("leaf_id"), "predicted", "path", *carry)
+
+
+def _by_level(asked: DataFrame, tests: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """(run_id, pattern, node, path, predicted) and ``carry``: all patterns move down all trees together."""
     roots = tests.where("node = 0").select("run_id")
-    if "run_id" in patterns.columns:
-        open_ = patterns.select("run_id", "pattern").distinct().join(roots, "run_id")
-    else:  # every tree scores every pattern, so the pairs are as many as the result has rows
-        open_ = roots.crossJoin(patterns.select("pattern").distinct())
-    open_ = open_.select("run_id", "pattern", F.lit(0).alias("node"), F.array().cast("array<int>").alias("path"))
-    code = F.coalesce(F.try_element_at("codes", F.get("pattern", F.col("index"))).cast("double"), F.col("unseen").cast("double"), F.lit(0.0))
-    next_ = F.when(F.col("left") >= 0, F.when(F.array_contains("goes_left", code), F.col("left")).otherwise(F.col("right")))
+    open_ = asked.join(roots, "run_id") if "run_id" in asked.columns else roots.crossJoin(asked)
+    open_ = open_.select("run_id", "pattern", *carry, F.lit(0).alias("node"), F.array().cast("array<int>").alias("path"))
     at_leaf = None
     while True:
-        moved = open_.join(tests, ["run_id", "node"]).select(
-            "run_id", "pattern", "node", F.array_append("path", F.col("node")).alias("path"), "prediction", next_.alias("next")
-        )
+        path = F.array_append("path", F.col("node"))
+        moved = open_.join(tests, ["run_id", "node"]).select("run_id", "pattern", *carry, "node", path.alias("path"), "predicted", _child(F.col).alias("next"))
         moved = moved.checkpoint()
         done = moved.where("next is null").drop("next")
         at_leaf = done if at_leaf is None else at_leaf.unionByName(done)
-        open_ = moved.where("next is not null").select("run_id", "pattern", F.col("next").alias("node"), "path")
+        open_ = moved.where("next is not null").select("run_id", "pattern", *carry, F.col("next").alias("node"), "path")
         if open_.isEmpty():
-            break
-    classes = labels.where(F.col("column_name") == class_name).groupBy("run_id", F.col("position").alias("prediction")).agg(F.min("label").alias("predicted"))
-    return at_leaf.join(classes, ["run_id", "prediction"], "left").select("run_id", "pattern", F.col("node").alias("leaf_id"), "predicted", "path")
+            return at_leaf
 
 
 def score_with_gaps(patterns: DataFrame, nodes: DataFrame, labels: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES, class_name: str = CLASS_NAME) -> DataFrame:
@@ -138,6 +182,11 @@ def newest_at(rows: DataFrame, at: str, models: DataFrame) -> DataFrame:
     return met.withColumn("place", F.coalesce(same_minute, "earlier")).where("place is not null").drop("minute", "switches", "earlier")
 
 
+def with_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, counts) from rows of (keys, actual, n): each key's classes and their rows, to carry along a tree."""
+    return rows.groupBy(*keys).agg(F.collect_list(F.struct("actual", "n")).alias("counts"))
+
+
 def pattern_of(columns: Sequence[str]):
     """The texts of a row's features, as ``route_patterns`` takes them."""
     return F.array(*[label_text(F.col(c)) for c in columns])

@@ -158,3 +158,18 @@ def test_rows_find_their_model_without_a_shuffle(spark):
         assert sorted((r.t, r.place) for r in found.collect()) == [("10:00:30", 2), ("10:00:50", 1), ("23:00:00", 1)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_patterns_pass_whole_trees_without_a_shuffle(spark, sf001, trees, rows, monkeypatch):
+    runs = sorted(trees)[:5]
+    nodes, labels = (spark.read.parquet(f"{sf001}/{t}.parquet").where(F.col("run_id").isin(runs)) for t in ("tree_nodes", "index_labels"))
+    patterns = sorted({values for _, _, values, _ in rows})[:40] + [("unknown",) * 5]
+    asked = spark.createDataFrame([(list(p),) for p in patterns], "pattern array<string>")
+    want = {(run, p): trees[run].path(p) for run in runs for p in patterns}
+    whole = routing.route_patterns(asked, nodes, labels)
+    assert "Exchange hashpartitioning" not in _plan(whole)
+    monkeypatch.setattr(routing, "WHOLE", 0)
+    for found in (whole, routing.route_patterns(asked, nodes, labels)):
+        got = {(r.run_id, tuple(r.pattern)): r for r in found.collect()}
+        assert {k: r.path for k, r in got.items()} == want
+        assert all(r.leaf_id == r.path[-1] and r.predicted == trees[run].label(r.leaf_id) for (run, _), r in got.items())
