@@ -143,8 +143,9 @@ def rank_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = rows.groupBy(routing.pattern_of(ATTRIBUTES).alias("pattern"), label_text(F.col(LABEL)).alias("actual"))
     patterns = patterns.agg(F.count(F.lit(1)).alias("n")).checkpoint()
     n_rows = patterns.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).first()[0]
-    routed = routing.route_patterns(patterns, nodes.join(good, "run_id", "left_semi"), labels.join(good, "run_id", "left_semi"))
-    right = routed.join(patterns.withColumnRenamed("actual", "predicted"), ["pattern", "predicted"])
+    counted = routing.with_counts(patterns, "pattern")
+    routed = routing.route_patterns(counted, nodes.join(good, "run_id", "left_semi"), labels.join(good, "run_id", "left_semi"), carry=["counts"])
+    right = routed.select("run_id", "predicted", F.inline("counts")).where("actual = predicted")
     right = right.groupBy("run_id").agg(F.sum("n").cast("bigint").alias("n_correct"))
     scored = good.join(right, "run_id", "left").select("run_id", F.coalesce("n_correct", F.lit(0).cast("bigint")).alias("n_correct"))
     scored = scored.join(saved.select("run_id", "run_ts"), "run_id")
@@ -175,7 +176,7 @@ def replay_model_use(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = rows.groupBy("place", routing.pattern_of(ATTRIBUTES).alias("pattern"), label_text(F.col(LABEL)).alias("actual"))
     patterns = patterns.agg(F.count(F.lit(1)).alias("n")).checkpoint()
     asked = patterns.select("pattern", F.explode(F.array("place", F.col("place") + 1)).alias("place")).distinct()
-    said = routing.route_patterns(asked.join(models, "place"), nodes, labels).join(models, "run_id")
+    said = routing.route_patterns(asked.join(models, "place"), nodes, labels).join(models, "run_id").checkpoint()
     own = said.select("place", "pattern", F.col("predicted").alias("own"))
     older = said.select((F.col("place") - 1).alias("place"), "pattern", F.col("predicted").alias("older"))
     scored = patterns.join(own, ["place", "pattern"]).join(older, ["place", "pattern"], "left")
