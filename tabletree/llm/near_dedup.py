@@ -3,13 +3,12 @@
 A text's set holds its distinct groups of consecutive words. The sketch puts the
 set's members into bins, round after round with new hashes, until every bin is
 filled; a bin keeps its smallest value of the earliest round. Sets that agree on
-a band of bins meet in a bucket. There they are compared with a leader first,
-which joins what is alike. Sets that are left may share a bucket only for common
-content, and comparing each with each would not end. But two linked sets always
-share one of their rarest members, so those left meet anew by these. They are
-compared with ever more leaders, until all are joined or every set that isn't has
-been a leader. So no link is lost between sets that share a bucket, however large
-the bucket is.
+a band of bins meet in a bucket. There they are compared with one leader only,
+which joins what is alike. Comparing all others with each other would not end in
+a large bucket. But two linked sets that the leader doesn't join differ from it
+in the same members, in part. So they meet anew by their differences from the
+leader, which edits made at random seldom share. No link is lost between sets
+that share a bucket, however large the bucket is.
 """
 
 from __future__ import annotations
@@ -29,10 +28,8 @@ from .storage import stored
 #: Two sets of similarity 0.85 miss each other in all bands once in a million times, those of 0.8 once in 16,000.
 BANDS, BINS_PER_BAND = 36, 7
 BINS = BANDS * BINS_PER_BAND
-#: How many times as many leaders a bucket may have from turn to turn.
-LEADERS = 16
-#: Sets that show which members are common. They only set an order: results don't depend on it.
-SHOWN, COMMON = 2_000, 100_000
+#: Sets far from the leader that a bucket may have for them to meet all others there; so many times more from turn to turn.
+FEW = 16
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
@@ -136,9 +133,12 @@ def link_documents(
     )
     classes = stored(classes.select("key", "key2", "n", "size", "id", "first.*"), "classes")
     places = classes.select("row", "n", F.explode("bands").alias("bucket"))
-    shared = stored(places.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    members = stored(places.where(may_hold(bitmap(shared), F.col("bucket"))).join(shared, "bucket"), "members")
-    wanted = classes.join(members.select("row").distinct(), "row", "left_semi")
+    shared = stored(places.groupBy("bucket").count().where("count > 1"), "buckets")
+    members = stored(places.where(may_hold(bitmap(shared.select("bucket")), F.col("bucket"))).join(shared, "bucket"), "members")
+    # The set that meets most others is the most central one of its kind: it leads.
+    weights = stored(members.groupBy("row").agg(F.sum("count").alias("weight")), "weights")
+    members = members.join(weights, "row").select("bucket", F.col("row").alias("id"), "n", "weight")
+    wanted = classes.join(weights, "row", "left_semi")
     labels = _join_members(members, _full_sets(rows, wanted, words), percent)
 
     # Only classes that stand for others or have joined some need to be looked up.
@@ -174,76 +174,79 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return stored(sets.join(wanted.select("key", "key2", F.col("row").alias("id")), ["key", "key2"]).select("id", "members"), "sets")
 
 
-def _by_rare_members(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(bucket, id, n): the sets of ``open_`` under their rarest members, where others share these.
-
-    Of two sets that share ``percent`` in a hundred of all their members, each
-    lacks few of the other's. So their first common member in any one order is
-    among the first of both: those that are left when ``percent`` of the set is
-    taken away, and one more.
-    """
-    ids = stored(open_.select("id").distinct(), "open")
-    sets = stored(sets.where(may_hold(bitmap(ids), F.col("id"))).join(ids, "id", "left_semi"), "open-sets")
-    every = max(1, ids.count() // SHOWN)
-    shown = sets.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select(F.explode("members").alias("member"))
-    counts = shown.groupBy("member").count().where("count > 1").orderBy(F.desc("count"), "member").limit(COMMON).toPandas().sort_values("member")
-    common, often = counts["member"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in light_slices(batches):
-            first = []
-            for members in batch.column(1):
-                members = members.values.to_numpy()
-                seen = np.zeros(len(members), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, members), len(common) - 1)
-                    seen = np.where(common[at] == members, often[at], 0)
-                left = len(members) + percent * len(members) // -100 + 1
-                first.append(members[np.lexsort((members, seen))[:left]])
-            sizes = pa.array([len(m) for m in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(first, pa.list_(pa.int64()))], ["id", "n", "first"])
-
-    places = stored(sets.select("id", "members").mapInArrow(rarest, "id long, n long, first array<long>"), "rarest").select("id", "n", F.explode("first").alias("bucket"))
-    shared = stored(places.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    return stored(places.where(may_hold(bitmap(shared), F.col("bucket"))).join(shared, "bucket").select("bucket", "id", "n"), "members")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with what each set of b has and lacks beside that of a, the count of both (``apart``) and whether they are linked."""
+    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared")
+    sets = sets.where(may_hold(bitmap(ids), F.col("id")))  # only the sets of these pairs are shuffled
+    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("members").alias("b_set")), "b")
+    both = both.join(sets.select(F.col("id").alias("a"), F.col("members").alias("a_set")), "a")
+    both = both.withColumn("more", F.array_except("b_set", "a_set")).withColumn("less", F.array_except("a_set", "b_set")).drop("a_set", "b_set")
+    both = both.withColumn("apart", F.size("more") + F.size("less"))
+    return both.withColumn("linked", F.expr(f"apart * {100 + percent} <= (n + a_n) * {100 - percent}"))
+
+
+def _places(found: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, id, n, weight, label, far, core, left, over): each set under the first of its differences from its leader."""
+    rows = found.join(labels, found.b == labels.node, "left").withColumn("label", F.coalesce("label", "b"))
+    rows = rows.select("a", "b", "n", "weight", "label", (~F.col("linked")).alias("far"), "apart", "core", "over", F.posexplode("first").alias("place", "member"))
+    return rows.select(
+        F.xxhash64("a", "member").alias("bucket"), F.col("b").alias("id"), "n", "weight", "label", "far",
+        (F.col("place") < F.col("core")).alias("core"), (F.col("apart") - F.col("place")).alias("left"), "over",
+    )
 
 
 def _join_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, label) for the classes in ``members`` that have links within their buckets."""
-    members = members.withColumnRenamed("row", "id").select("bucket", "id", "n")
-    links = members.sparkSession.createDataFrame([], "a long, b long")
-    labels = members.sparkSession.createDataFrame([], "node long, label long")
-    most = 1
+    """(node, label) for the classes in ``members`` (bucket, id, n, weight) that have links within their buckets.
+
+    Let a and b differ from their leader in d(a) and d(b) members, s of them the
+    same. Then a and b differ in d(a) + d(b) - 2 s members, and are linked if
+    that is at most r (n(a) + n(b)), r being (100 - percent) / (100 + percent).
+    Where one of them isn't linked with the leader, s is more than half of
+    d(b) + r (n(leader) - n(b)), and at least d(a) - r (n(a) + n(b)). So in any
+    one order of the differences the first that they share is among the first
+    of both.
+    """
+    spark, whole, part = members.sparkSession, 100 + percent, 100 - percent
+    links = spark.createDataFrame([], "a long, b long")
+    labels = spark.createDataFrame([], "node long, label long")
+    most_far = FEW
     while True:
-        open_ = members.join(labels, members.id == labels.node, "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label"))
-        # Leaders come from the smallest groups of a bucket: one at first, which joins what is alike, then ever more.
-        groups = open_.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("first"))
-        part = F.pmod(F.xxhash64("label"), F.lit(most))
-        leaders = groups.groupBy("bucket", part.alias("part")).agg(
-            F.min(F.struct("size", "first", "label")).alias("leader"), F.min("label").alias("low"), F.max("label").alias("high")
-        )
-        leaders = leaders.groupBy("bucket").agg(F.collect_list("leader").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
-        leaders = stored(leaders.where("low != high").select("bucket", "leaders"), "leaders")
-        met = open_.join(leaders, "bucket")
-        pairs = met.select("id", "n", "label", F.explode("leaders").alias("leader")).where("label != leader.label")
-        pairs = pairs.select(F.col("leader.first.id").alias("a"), F.col("id").alias("b"), "n", F.col("leader.first.n").alias("leader_n"))
-        pairs = stored(pairs.where(f"100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)").distinct(), "pairs")
-        # Only the sets of these pairs are shuffled.
-        compared = sets.where(may_hold(bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id"))), F.col("id")))
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        checked = (
-            pairs.join(compared.select(F.col("id").alias("b"), F.col("members").alias("b_set")), "b")
-            .join(compared.select(F.col("id").alias("a"), F.col("members").alias("a_set")), "a")
-            .where(100 * common >= percent * (F.col("n") + F.col("leader_n") - common))
-            .select("a", "b")
-        )
-        new = stored(checked, "links")
-        members = stored(met.where("not exists(leaders, x -> x.first.id = id)").select("bucket", "id", "n"), "members")
+        # Leaders come in order of their weight: those of later turns have less, so that no two sets are compared for ever.
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "id", "n")).alias("leader"))
+        pairs = members.join(leaders, "bucket").where("id != leader.id")
+        pairs = stored(pairs.select(F.col("leader.id").alias("a"), F.col("leader.n").alias("a_n"), F.col("id").alias("b"), "n", "weight").distinct(), "pairs")
+        found = _compared(pairs, sets, percent)
+        core = F.expr(f"apart - (apart * {whole} + (a_n - n) * {part}) div {2 * whole}")
+        most = F.expr(f"(n + n * 100 div {percent}) * {part} div {whole} + 1")
+        found = found.withColumn("core", F.least(core, most)).withColumn("over", F.expr(f"apart * {whole} - n * {part}"))
+        first = F.slice(F.concat("more", "less"), F.lit(1), F.when(F.col("linked"), F.col("core")).otherwise(F.least(most, "apart")).cast("int"))
+        found = stored(found.select("a", "b", "n", "weight", "linked", "apart", "core", "over", first.alias("first")), "differences")
+        new = found.where("linked").select("a", "b")
         if new.limit(1).count():
             links = links.union(new)
             labels = components(links)
+
+        places = _places(found, labels)
+        shared = places.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.count_if("far").alias("n_far"), F.max("core").alias("any"), F.min("label").alias("low"), F.max("label").alias("high")
+        )
+        shared = stored(shared.where("size > 1 and n_far > 0 and any and low != high").select("bucket", "n_far"), "buckets")
+        places = stored(places.where(may_hold(bitmap(shared.select("bucket")), F.col("bucket"))).join(shared, "bucket"), "members")
+        # Where few sets are far from the leader, these meet all others; elsewhere a new leader joins what is alike.
+        few = places.where(F.col("n_far") <= most_far)
+        one, other = few.where("far").alias("one"), few.alias("other")
+        meet = F.expr(
+            "one.bucket = other.bucket and one.label != other.label and (not other.far or one.id < other.id)"
+            f" and 100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
+            f" and {2 * whole} * least(one.left, other.left) >= one.over + other.over"
+        )
+        pairs = one.join(other, meet).select(F.col("one.id").alias("a"), F.col("one.n").alias("a_n"), F.col("other.id").alias("b"), F.col("other.n").alias("n"))
+        pairs = stored(pairs.distinct(), "pairs")
+        last = stored(_compared(pairs, sets, percent).where("linked").select("a", "b"), "links")
+        members = places.where(F.col("n_far") > most_far).select("bucket", "id", "n", "weight")
+        if last.limit(1).count():
+            links = links.union(last)
+            labels = components(links)
         if not members.limit(1).count():
             return labels
-        if most == 1:
-            members = _by_rare_members(members, sets, percent)
-        most *= LEADERS
+        most_far *= FEW

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -150,6 +151,40 @@ def test_near_copies_of_rows_without_an_id(spark):
     }
 
 
+def test_near_copies_meet_few_others_in_a_large_group(spark, monkeypatch):
+    # Made-up texts: copies of one text with some words replaced, of which some are linked by a text between them.
+    rng, texts = np.random.default_rng(4), []
+    for k in range(600):
+        words = [f"w{i}" for i in range(150)]
+        for i in rng.choice(150, rng.integers(1, 16), replace=False):
+            words[i] = f"x{k}-{i}"
+        texts.append(words)
+        if k % 40 == 0:
+            texts.append([*words[:75], f"y{k}", *words[76:]])
+    sets = [{*zip(t, t[1:], t[2:])} for t in texts]
+    column = {group: k for k, group in enumerate({*chain(*sets)})}
+    holds = np.zeros((len(sets), len(column)), np.float32)
+    for i, members in enumerate(sets):
+        holds[i, [column[m] for m in members]] = 1
+    common, sizes = holds @ holds.T, holds.sum(1)
+    linked = 100 * common >= 85 * (sizes[:, None] + sizes - common)
+    lowest = np.arange(len(sets))
+    for _ in sets:
+        lowest = np.where(linked, lowest, len(sets)).min(1)
+    written, keep = [], near_dedup.stored
+
+    def counted(df, name):
+        table = keep(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_dedup.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(lowest.tolist()))
+    assert len({*lowest.tolist()}) > 100 and max(written) < len(texts) ** 2 / 8  # a quarter of all pairs
+
+
 def test_near_copies_among_texts_of_much_common_content(spark):
     # Made-up texts: all share 60 words, and some of them nearly all words.
     draw = random.Random(9)
