@@ -10,6 +10,8 @@ store provider.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,18 @@ from .sinks import BATCH_BYTES, batch_writer, latest_epoch, read_output, run_to_
 CLEAN_COLUMNS = ("trip_id", "VendorID", "tpep_pickup_datetime", "PULocationID", "payment_type", "total_amount")
 
 
-def trip_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    return spark.readStream.schema(TRIPS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+def trip_stream(spark: SparkSession, source: str, columns: Iterable[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The given columns only: a stream shuffles and keeps whatever it has read."""
+    trips = spark.readStream.schema(TRIPS_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+    return trips.select(*dict.fromkeys(columns))
 
 
 def ingest_stream(
     spark: SparkSession, source: str, out: str, month: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True
 ):
     """Start the ingest stream: clean rows to ``<out>/clean``, invalid ones to ``<out>/quarantine``."""
-    tagged = ingest.one_per_trip(trip_stream(spark, source, batch_bytes)).withColumn(
+    trips = trip_stream(spark, source, (*CLEAN_COLUMNS, ingest.DROPOFF), batch_bytes)
+    tagged = ingest.one_per_trip(trips).withColumn(
         "reason", ingest.invalid_reason(month)
     )
     writer = batch_writer(
@@ -53,7 +58,7 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, out: str, month: str
 def class_count_stream(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the hourly counts stream; each batch writes the (small) complete result of its epoch."""
     counts = (
-        ingest.one_per_trip(trip_stream(spark, source, batch_bytes))
+        ingest.one_per_trip(trip_stream(spark, source, ("trip_id", "VendorID", ingest.PICKUP), batch_bytes))
         .groupBy(F.window(F.col(ingest.PICKUP), "1 hour").start.alias("hour_start"), "VendorID")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"))
     )
@@ -86,7 +91,8 @@ def score_stream(
     available_now: bool = True,
 ):
     """Start the scoring stream: valid, complete, first-seen trips routed through the stored tree."""
-    fresh = ingest.one_per_trip(trip_stream(spark, source, batch_bytes))
+    columns = (prepare.TRIP_KEY, *prepare.TRIP_SOURCE_COLUMNS, ingest.PICKUP, ingest.DROPOFF)
+    fresh = ingest.one_per_trip(trip_stream(spark, source, columns, batch_bytes))
     valid = fresh.where(ingest.invalid_reason(month).isNull())
     rows = prepare.drop_incomplete(prepare.trip_attributes(valid), prepare.DECISION_COLUMNS)
     routed = stored.route(rows, tree, prepare.ATTRIBUTES)

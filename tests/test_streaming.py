@@ -98,3 +98,15 @@ def test_small_files_are_counted_in_one_batch(spark, sf001, scratch):
     spark.read.parquet(f"{sf001}/trips.parquet").limit(90).repartition(3).write.parquet(f"{scratch}/trips.parquet")
     trip_streams.stream_class_counts(spark, scratch, f"{scratch}/out")
     assert len(recorded(spark, f"{scratch}/out/counts")) == 1
+
+
+def test_ingest_reads_only_the_columns_it_keeps(spark, sf001, scratch, monkeypatch):
+    seen = []
+
+    def write(batch, epoch_id):
+        batch.count()
+        seen.append({*batch.columns})
+
+    monkeypatch.setattr(trip_streams, "batch_writer", lambda outputs: write)
+    run_to_end(trip_streams.ingest_stream(spark, f"{sf001}/trips.parque[t]", scratch, "2026-03"))
+    assert seen == [{*trip_streams.CLEAN_COLUMNS, "tpep_dropoff_datetime", "reason"}]
