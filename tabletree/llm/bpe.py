@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .batches import give_back, keep
 from .hashing import Stretches
 
 WORD_END = "</w>"
 #: Remembered words per Python worker; the memory starts anew beyond it.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Bytes of a word that is searched alone.
 LONG = 48
 #: Rows given back to Spark at a time.
@@ -296,16 +297,9 @@ def read_definition(tokenizer: str) -> str:
         return f.read()
 
 
-_compiled: dict[int, Automaton] = {}
-
-
 def automaton(definition: str) -> Automaton:
-    """The automaton of a definition, compiled once per Python process."""
-    key = hash(definition)
-    if key not in _compiled:
-        _compiled.clear()
-        _compiled[key] = Automaton(definition)
-    return _compiled[key]
+    """The automaton of a definition, compiled once for tasks that follow each other in a Python process."""
+    return keep(("automaton", hash(definition)), lambda: Automaton(definition))
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,6 +307,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             yield batch.slice(start, ROWS)
+    give_back()
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
