@@ -9,6 +9,8 @@ each step returns in the cluster's shared folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,22 @@ from tabletree.llm import exact_dedup, language_id, near_dedup, packing, persona
 from tabletree.llm.membership import bitmap, may_hold
 from tabletree.llm.storage import free_name, stored
 
+#: Rows that Spark hands to Python at a time; its own 10,000 whole texts take each task some 100 MB.
+BATCH_ROWS = 1024
+
+
+@contextmanager
+def light_batches(spark: SparkSession) -> Iterator[None]:
+    """Python steps that run inside get at most ``BATCH_ROWS`` rows at a time; the session's own setting comes back at the end."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def _key() -> Column:
     """Tells rows apart by id and text: either may be null or repeated."""
@@ -33,11 +51,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages that the labelled documents show; without labels all stay."""
-    models = language_id.fit(docs)
-    if not models.languages:
-        return docs
-    found = language_id.identify(docs.select(_key().alias("row_key"), "text"), models, id_col="row_key")
-    return _without(docs, found.where("rejected"))
+    with light_batches(spark):
+        models = language_id.fit(docs)
+        if not models.languages:
+            return docs
+        found = language_id.identify(docs.select(_key().alias("row_key"), "text"), models, id_col="row_key")
+        return _without(docs, found.where("rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,18 +74,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of texts linked by 80 % common groups of five words."""
-    found = near_dedup.link_documents(docs.select(_key().alias("row_key"), "text"), id_col="row_key")
+    with light_batches(spark):
+        found = near_dedup.link_documents(docs.select(_key().alias("row_key"), "text"), id_col="row_key")
     return _without(docs, found.where("not kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask e-mail addresses, IP addresses, card and phone numbers; every document stays."""
-    return personal_data.mask_personal_data(docs)
+    with light_batches(spark):
+        return stored(personal_data.mask_personal_data(docs), "masked")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of up to 2048 tokens; ids are little-endian unsigned 32-bit integers."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    with light_batches(spark):
+        return stored(packing.pack_documents(docs, os.environ["TOKENIZER_DIR"]), "packed")
 
 
 STAGES = [
@@ -82,5 +104,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        docs = stage(spark, docs, data_dir)
+        if stage not in (mask_personal_data, pack):  # these have stored it
+            docs = stored(docs, name)
     return docs

@@ -19,6 +19,8 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from .hashing import Stretches
 WORD_END = "</w>"
 #: Remembered words per Python worker; the memory starts anew beyond it.
 REMEMBERED = 200_000
+#: Words learned at a time: the tables for them take some 300 bytes a word.
+LEARNED = 32_768
 #: Bytes of a word that is searched alone.
 LONG = 48
 #: Rows given back to Spark at a time.
@@ -67,7 +71,10 @@ class Automaton:
         model = spec["model"]
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END:
             raise ValueError("needs a BPE tokenizer with word ends")
-        self.library = Tokenizer.from_str(definition)
+        self._definition = definition
+        # Normalising and splitting need no vocabulary, which would take memory a second time.
+        rules = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "post_processor": None, "model": {**model, "vocab": {}, "merges": []}}))
+        self._normalizer, self._pre_tokenizer = rules.normalizer, rules.pre_tokenizer
         vocabulary = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -87,6 +94,13 @@ class Automaton:
         self._tabulate()
         self._words: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Any:
+        """The whole tokenizer as its own library has it, loaded when first asked for."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self._definition)
+
     def _add_gadget(self, step: int, a: str, b: str, vocabulary: dict[str, int]) -> None:
         x, y = self._tokens.get(a), self._tokens.get(b)
         if x is None or y is None or not self._follows(x, y, step):
@@ -237,6 +251,10 @@ class Automaton:
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the tokens of texts without white space, in lower case."""
+        for start in range(0, len(chunks), LEARNED):
+            self._learn(chunks[start : start + LEARNED])
+
+    def _learn(self, chunks: list[str]) -> None:
         text = " ".join(chunks)
         data, starts, ends = _stretches_of(" ".join(_PIECES.findall(text)))
         token, counts = self.words(data, starts, ends)
@@ -250,7 +268,7 @@ class Automaton:
 
     def _part(self, text: str) -> bytes:
         if _OTHER.search(text):
-            pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+            pieces = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(text))
             return np.array([t for piece, _ in pieces for t in self.word(piece)], "<u4").tobytes()
         chunks = text.lower().split()
         try:

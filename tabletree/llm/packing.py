@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .batches import give_back
 from .bpe import automaton, read_definition, slices
 
 #: Context sizes, longest first; each is a power of two.
 TIERS = (2048, 1024, 512, 256)
 #: Tokens packed together by one task.
 BLOCK_TOKENS = 2_000_000
+#: Windows given back to Spark at a time.
+SENT_WINDOWS = 64
 #: Windows in a step group.
 STEP_WINDOWS = 32
 #: A gap of fewer tokens in a longest window is padded rather than filled with a scrap.
@@ -136,39 +139,43 @@ def pack_documents(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     end = np.array([end_token], "<u4").tobytes()
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "step"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton(definition)
         sequence = step = TaskContext.get().partitionId() << 40
         doc_ids, tokens, held = [], [], 0
 
-        def block() -> pa.RecordBatch:
+        def block() -> Iterator[pa.RecordBatch]:
             nonlocal sequence, step
             windows = pack_lengths([len(t) // 4 for t in tokens])
             groups = step_groups(windows)
-            out = []
-            for number, window in enumerate(windows):
-                offset = 0
-                for doc, start, length in window:
-                    ids = tokens[doc][4 * start : 4 * (start + length)]
-                    total = len(tokens[doc]) // 4
-                    out.append((doc, start, length, ids, total, sequence + number, offset, step + groups[number]))
-                    offset += length
+            ids = pa.concat_arrays(doc_ids)
+            for first in range(0, len(windows), SENT_WINDOWS):
+                out = []
+                for number, window in enumerate(windows[first : first + SENT_WINDOWS], first):
+                    offset = 0
+                    for doc, start, length in window:
+                        piece = tokens[doc][4 * start : 4 * (start + length)]
+                        total = len(tokens[doc]) // 4
+                        out.append((doc, start, length, piece, total, sequence + number, offset, step + groups[number]))
+                        offset += length
+                doc, *columns = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), *map(pa.array, columns, kinds)], names)
             sequence, step = sequence + len(windows), step + max(groups) + 1
-            doc, *columns = zip(*out, strict=True)
-            ids = pa.concat_arrays(doc_ids).take(pa.array(doc))
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, kinds)], names)
 
         for batch in slices(batches):
             doc_ids.append(batch.column(0))
             tokens += [t + end for t in known.encode_all(batch.column(1).to_pylist())]
             held = held + sum(len(t) for t in tokens[-batch.num_rows :]) // 4
             if held >= BLOCK_TOKENS:
-                yield block()
+                yield from block()
                 doc_ids, tokens, held = [], [], 0
+                give_back()
         if tokens:
-            yield block()
+            yield from block()
+            doc_ids, tokens = [], []
+        give_back()
 
     long = T.LongType()
     schema = T.StructType([rows.schema["id"], *(T.StructField(n, T.BinaryType() if n == "ids" else long) for n in names[1:])])

@@ -61,6 +61,18 @@ def test_automaton_on_random_letters(tokenizer):
     assert [np.frombuffer(i, "<u4").tolist() for i in known.encode_all(texts)] == expected
 
 
+def test_words_are_learned_in_small_parts(tokenizer, monkeypatch):
+    known = bpe.Automaton(bpe.read_definition(tokenizer))
+    monkeypatch.setattr(bpe, "LEARNED", 3)
+    learned, learn = [], known._learn
+    monkeypatch.setattr(known, "_learn", lambda chunks: (learned.append(len(chunks)), learn(chunks)))
+    texts = ["made-up words, it's one two", "Three 4 FIVE six, seven!", "東京 \u0130stanbul e\u0301"]
+    ids = known.encode_all(texts)
+    assert max(learned) == 3
+    assert "library" not in vars(known)  # the vocabulary is in memory once
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [e.ids for e in known.library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_holds_every_token_once():
     draw = random.Random(1)
     lengths = [draw.choice([1, 2047, 2048, 2049, 9000, draw.randint(1, 3000)]) for _ in range(400)]

@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for the test.
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -43,6 +44,21 @@ def test_each_stage_keeps_what_it_should(spark, docs):
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
 
 
+def test_python_steps_get_few_rows_at_a_time(spark, docs, monkeypatch):
+    def count_rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    counted = spark.range(0, 5000, 1, 1).mapInArrow(count_rows, "n long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr(corpus_pipeline.packing, "pack_documents", lambda *_: counted)
+    monkeypatch.setattr(corpus_pipeline.personal_data, "mask_personal_data", lambda *_: counted)
+    for stage in (corpus_pipeline.pack, corpus_pipeline.mask_personal_data):
+        sizes = [r.n for r in stage(spark, docs, "").collect()]
+        assert sum(sizes) == 5000 and max(sizes) <= 1024
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
 def test_stages_of_empty_and_unlabelled_tables(spark, docs, name):
     stage = dict(corpus_pipeline.STAGES)[name]
